@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docsync.operators import changes
 from docsync.operators import documents as docs_ops
-from docsync.sources.catalog import Catalogue
+from docsync.sources.catalog import Catalogue, read_table
 
 
 def film_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +37,70 @@ def genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film documents with empty name lists and a placeholder description filled in."""
     return docs_ops.apply_field_defaults(film_documents(spark, data_dir))
+
+
+# ---------------------------------------------------------------- change capture
+
+def _cursors(spark: SparkSession, data_dir: str) -> dict:
+    return changes.read_cursors(read_table(spark, data_dir, "sync_state"))
+
+
+def changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film, person and genre rows newer than their source's cursor."""
+    return changes.changed_rows(Catalogue.from_parquet(spark, data_dir), _cursors(spark, data_dir))
+
+
+def change_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first page of 100 new films after the film cursor, oldest first."""
+    cat = Catalogue.from_parquet(spark, data_dir)
+    return changes.change_page(cat.film_work, _cursors(spark, data_dir).get("film_work"))
+
+
+def change_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All new films, numbered into pages of 100 as a page-by-page read would deliver them."""
+    cat = Catalogue.from_parquet(spark, data_dir)
+    return changes.change_drain(cat.film_work, _cursors(spark, data_dir).get("film_work"))
+
+
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next cursor of each source after reading all its new rows."""
+    return changes.high_water_mark(Catalogue.from_parquet(spark, data_dir),
+                                   read_table(spark, data_dir, "sync_state"))
+
+
+def person_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films linked in any role to people changed since the person cursor."""
+    return changes.person_fanout(Catalogue.from_parquet(spark, data_dir), _cursors(spark, data_dir).get("person"))
+
+
+def genre_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films linked to genres changed since the genre cursor."""
+    return changes.genre_fanout(Catalogue.from_parquet(spark, data_dir), _cursors(spark, data_dir).get("genre"))
+
+
+def affected_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films to rebuild in one cycle, each once with its causes."""
+    return changes.affected_films(Catalogue.from_parquet(spark, data_dir), _cursors(spark, data_dir))
+
+
+def ordered_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Affected films in updated_at order, cut into consecutive batches of 100."""
+    cat = Catalogue.from_parquet(spark, data_dir)
+    return changes.ordered_batches(cat, changes.affected_films(cat, _cursors(spark, data_dir)))
+
+
+def skip_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film ids whose logged change is neither handled already nor a repeat."""
+    return changes.skip_processed(read_table(spark, data_dir, "change_log"),
+                                  _cursors(spark, data_dir).get("film_work"))
+
+
+def restrict_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """film_work rows whose id the change log names."""
+    return changes.restrict_by_keys(read_table(spark, data_dir, "film_work"),
+                                    read_table(spark, data_dir, "change_log"))
+
+
+def fanout_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many films each changed person and genre reaches."""
+    return changes.fanout_sizes(Catalogue.from_parquet(spark, data_dir), _cursors(spark, data_dir))

@@ -13,6 +13,20 @@ _ROOT = Path(__file__).parent
 # Job name -> SQL file, relative to the package.
 SQL_FILES = {
     "film_documents": "operators/film_documents.sql",
+    "role_names": "operators/role_names.sql",
+    "role_objects": "operators/role_objects.sql",
+    "genre_names": "operators/genre_names.sql",
+    "changed_rows": "operators/changed_rows.sql",
+    "change_page": "operators/change_page.sql",
+    "change_drain": "operators/change_drain.sql",
+    "high_water_mark": "operators/high_water_mark.sql",
+    "person_fanout": "operators/person_fanout.sql",
+    "genre_fanout": "operators/genre_fanout.sql",
+    "affected_films": "operators/affected_films.sql",
+    "ordered_batches": "operators/ordered_batches.sql",
+    "fanout_sizes": "operators/fanout_sizes.sql",
+    "skip_processed": "operators/skip_processed.sql",
+    "restrict_by_keys": "operators/restrict_by_keys.sql",
 }
 
 
