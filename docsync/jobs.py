@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docsync.operators import changes
+from docsync.operators import changelog, changes, checks, search
 from docsync.operators import documents as docs_ops
 from docsync.sources.catalog import Catalogue, read_table
 
@@ -104,3 +104,88 @@ def restrict_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def fanout_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many films each changed person and genre reaches."""
     return changes.fanout_sizes(Catalogue.from_parquet(spark, data_dir), _cursors(spark, data_dir))
+
+
+# ---------------------------------------------------------------- change log
+
+def change_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log with redelivered rows removed."""
+    return changelog.dedup(read_table(spark, data_dir, "change_log"))
+
+
+def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest logged version of each catalogue row."""
+    return changelog.latest_per_key(read_table(spark, data_dir, "change_log"))
+
+
+def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes a (updated_at, id) cursor would miss because a newer one committed first."""
+    return changelog.late_changes(read_table(spark, data_dir, "change_log"))
+
+
+def sync_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50/p90/p99 commit lag per source."""
+    return changelog.lag_quantiles(read_table(spark, data_dir, "change_log"))
+
+
+def approx_affected_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct films each commit day's changes require to rebuild."""
+    cat = Catalogue.from_parquet(spark, data_dir)
+    return changelog.approx_affected_per_day(read_table(spark, data_dir, "change_log"), cat.film_work,
+                                             cat.person_film_work, cat.genre_film_work)
+
+
+# ---------------------------------------------------------------- checks
+
+def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names shared by several people."""
+    return checks.namesakes(read_table(spark, data_dir, "person"))
+
+
+def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link rows pointing to a missing film, person or genre."""
+    return checks.dangling_links(Catalogue.from_parquet(spark, data_dir))
+
+
+def duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link rows occurring more than once."""
+    return checks.duplicate_links(Catalogue.from_parquet(spark, data_dir))
+
+
+def unlisted_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role values that documents leave out."""
+    return checks.unlisted_roles(read_table(spark, data_dir, "person_film_work"))
+
+
+def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films missing from the index and index documents without a film."""
+    return checks.index_coverage(read_table(spark, data_dir, "movie_index"), read_table(spark, data_dir, "film_work"))
+
+
+def stale_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index documents that no longer match the catalogue, with the differing fields."""
+    return checks.stale_documents(read_table(spark, data_dir, "movie_index"), film_documents(spark, data_dir))
+
+
+# ---------------------------------------------------------------- lookups
+
+def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drama documents rated 7.0 to 9.0."""
+    docs = docs_ops.build_documents(Catalogue.from_parquet(spark, data_dir), with_people=False)
+    return search.keyword_filter(docs)
+
+
+def title_exact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films whose raw title equals a search request exactly."""
+    return search.title_exact_lookup(read_table(spark, data_dir, "search_request"),
+                                     read_table(spark, data_dir, "film_work"))
+
+
+def sort_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents ranked by raw title."""
+    return search.sort_by_title(read_table(spark, data_dir, "film_work").select("id", "title"))
+
+
+def genre_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of documents per genre name."""
+    return search.genre_facets(docs_ops.genre_name_rows(Catalogue.from_parquet(spark, data_dir)))

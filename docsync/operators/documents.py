@@ -104,20 +104,28 @@ def aggregate_genres(links: DataFrame) -> DataFrame:
     return grouped.select("film_work_id", sort_names(F.transform("gs", lambda s: s["g"])).alias("genres"))
 
 
-def build_documents(catalogue: Catalogue, films: DataFrame | None = None) -> DataFrame:
+def build_documents(catalogue: Catalogue, films: DataFrame | None = None,
+                    with_people: bool = True) -> DataFrame:
     """The document of every film row (or of the films whose ``id`` is in ``films``).
 
     Genres of a film without genre links are ``[null]``; a role without links is null,
     never ``[]``. Names sort in code point order with nulls last, people by id then name.
+    ``with_people=False`` skips the person side for jobs that read only the scalars and
+    genres; the six people fields are then null.
     """
     root = catalogue.film_work.select("id", "rating", "title", "description")
     if films is not None:
         root = restrict_to_keys(root, films, "id")
-    roles = aggregate_roles(role_links(catalogue, films))
     genres = aggregate_genres(genre_links(catalogue, films))
-    docs = (root
-            .join(genres, root["id"] == genres["film_work_id"], "left").drop("film_work_id")
-            .join(roles, root["id"] == roles["film_work_id"], "left").drop("film_work_id"))
+    docs = root.join(genres, root["id"] == genres["film_work_id"], "left").drop("film_work_id")
+    if with_people:
+        roles = aggregate_roles(role_links(catalogue, films))
+        docs = docs.join(roles, docs["id"] == roles["film_work_id"], "left").drop("film_work_id")
+    else:
+        none_names = F.lit(None).cast("array<string>")
+        none_people = F.lit(None).cast(f"array<{PERSON_STRUCT}>")
+        docs = docs.select("*", *[none_names.alias(f"{f}_names") for f in ROLES.values()],
+                           *[none_people.alias(f) for f in ROLES.values()])
     return docs.select(
         "id",
         F.col("rating").alias("imdb_rating"),

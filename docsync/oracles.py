@@ -27,6 +27,18 @@ SQL_FILES = {
     "fanout_sizes": "operators/fanout_sizes.sql",
     "skip_processed": "operators/skip_processed.sql",
     "restrict_by_keys": "operators/restrict_by_keys.sql",
+    "change_log_dedup": "operators/change_log_dedup.sql",
+    "latest_change_per_key": "operators/latest_change_per_key.sql",
+    "late_changes": "operators/late_changes.sql",
+    "namesakes": "operators/namesakes.sql",
+    "duplicate_links": "operators/duplicate_links.sql",
+    "dangling_links": "operators/dangling_links.sql",
+    "unlisted_roles": "operators/unlisted_roles.sql",
+    "index_coverage": "operators/index_coverage.sql",
+    "title_exact_lookup": "operators/title_exact_lookup.sql",
+    "sort_by_title": "operators/sort_by_title.sql",
+    "genre_facets": "operators/genre_facets.sql",
+    "keyword_filter": "operators/keyword_filter.sql",
 }
 
 
