@@ -7,10 +7,16 @@ write it below the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docsync.operators import changelog, changes, checks, search
+from docsync.operators import bulk, changelog, changes, checks, search, validation
 from docsync.operators import documents as docs_ops
+from docsync.plans import maintenance, sync
+from docsync.plans.store import IndexStore, index_documents
+from docsync.session import new_work_dir
 from docsync.sources.catalog import Catalogue, read_table
 
 
@@ -189,3 +195,149 @@ def sort_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of documents per genre name."""
     return search.genre_facets(docs_ops.genre_name_rows(Catalogue.from_parquet(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- bulk payloads
+
+def bulk_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action and source lines of every film document."""
+    return bulk.encode(film_documents(spark, data_dir))
+
+
+def bulk_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every document as NDJSON bulk files in batches of 100; return what was written."""
+    out_dir = out_dir or new_work_dir(spark, "bulk_export")
+    return bulk.export(film_documents(spark, data_dir), out_dir)
+
+
+def bulk_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the documents as NDJSON, then parse the files back into documents."""
+    out_dir = new_work_dir(spark, "bulk_readback")
+    bulk.export(film_documents(spark, data_dir), out_dir)
+    return bulk.read_back(spark, out_dir)
+
+
+def bulk_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed items by error type, and wholly failed responses."""
+    return bulk.error_report(read_table(spark, data_dir, "bulk_response"))
+
+
+# ---------------------------------------------------------------- validation
+
+def strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict and reason for every submitted document."""
+    return validation.verdicts(read_table(spark, data_dir, "doc_submission"))
+
+
+def validation_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions and distinct documents per validation outcome."""
+    return validation.reject_summary(strict_validation(spark, data_dir))
+
+
+# ---------------------------------------------------------------- sync jobs
+
+def _store(spark: SparkSession, data_dir: str, name: str, seed_index: bool = True) -> IndexStore:
+    """A fresh index store seeded from the index export and the sync state."""
+    store = IndexStore(spark, new_work_dir(spark, name))
+    docs = index_documents(read_table(spark, data_dir, "movie_index")) if seed_index else None
+    store.seed(docs, read_table(spark, data_dir, "sync_state"))
+    return store
+
+
+def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cycle: changes since the cursors, rebuild affected documents, upsert, new cursors."""
+    store = _store(spark, data_dir, "incremental_sync")
+    return sync.run_cycle(store, Catalogue.from_parquet(spark, data_dir))
+
+
+def lookback_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cycle that also re-reads the hour before each cursor, for late commits."""
+    store = _store(spark, data_dir, "lookback_sync")
+    return sync.run_cycle(store, Catalogue.from_parquet(spark, data_dir), lookback=dt.timedelta(hours=1))
+
+
+def sync_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cycle stopped while writing its documents, then run again from the stored state."""
+    store = _store(spark, data_dir, "sync_restart")
+    catalogue = Catalogue.from_parquet(spark, data_dir)
+    try:
+        sync.run_cycle(store, catalogue, stop_at="during_documents")
+    except sync.StopRequested:
+        pass
+    return sync.run_cycle(store, catalogue)
+
+
+def periodic_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service loop, here stopped after two cycles with no pause between them."""
+    store = _store(spark, data_dir, "periodic_sync")
+    return sync.run_periodic(store, lambda: Catalogue.from_parquet(spark, data_dir),
+                             interval_seconds=0, max_cycles=2)
+
+
+def person_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the films of changed people, upsert, advance the person cursor."""
+    store = _store(spark, data_dir, "person_pass")
+    return sync.run_pass(store, Catalogue.from_parquet(spark, data_dir), "person")
+
+
+def genre_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the films of changed genres, delivered in batches of 100, then the genre cursor."""
+    store = _store(spark, data_dir, "genre_pass")
+    return sync.run_pass(store, Catalogue.from_parquet(spark, data_dir), "genre",
+                         deliver_dir=f"{store.root}/delivered")
+
+
+def film_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild changed films page by page of 100, moving the film cursor after each page."""
+    store = _store(spark, data_dir, "film_pass")
+    return sync.run_film_pass(store, Catalogue.from_parquet(spark, data_dir))
+
+
+def full_reindex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every document, write the table and the NDJSON export, then the cursors."""
+    store = IndexStore(spark, new_work_dir(spark, "full_reindex"))
+    return sync.full_reindex(store, Catalogue.from_parquet(spark, data_dir), f"{store.root}/export")
+
+
+def cursor_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read all new rows in pages with a saved cursor, stopping once and resuming."""
+    root = new_work_dir(spark, "cursor_resume")
+    cat = Catalogue.from_parquet(spark, data_dir)
+    tables = {s: cat.table(s) for s in ("film_work", "person", "genre")}
+    state = read_table(spark, data_dir, "sync_state")
+    sync.read_pages(root, spark, tables, state, stop_after_pages=1)
+    sync.read_pages(root, spark, tables, state)
+    return sync.pages_read(spark, root)
+
+
+def document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index documents after replacing those of films changed since the film cursor."""
+    cat = Catalogue.from_parquet(spark, data_dir)
+    return maintenance.document_upsert(read_table(spark, data_dir, "movie_index"), cat,
+                                       _cursors(spark, data_dir).get("film_work"))
+
+
+def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index without the documents of films the log reports deleted."""
+    store = _store(spark, data_dir, "apply_deletes")
+    return maintenance.apply_deletes(store, read_table(spark, data_dir, "change_log"),
+                                     read_table(spark, data_dir, "film_work"))
+
+
+def submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate submissions, quarantine rejects, upsert the latest valid document per id."""
+    store = _store(spark, data_dir, "submission_intake")
+    return maintenance.submission_intake(store, read_table(spark, data_dir, "doc_submission"),
+                                         f"{store.root}/quarantine")
+
+
+def relational_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the five catalogue tables read with their fixed schemas."""
+    from docsync.sources.catalog import CATALOGUE_TABLES
+    parts = [read_table(spark, data_dir, t).groupBy().count().select(
+        F.lit(t).alias("table_name"), F.col("count").cast("bigint").alias("row_count"))
+        for t in CATALOGUE_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

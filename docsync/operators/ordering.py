@@ -21,12 +21,16 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """``df`` plus a 1-based ``rank_col`` following ``order``, which must be total."""
     spark = df.sparkSession
-    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    return global_index(df.repartitionByRange(n, *order).sortWithinPartitions(*order), rank_col)
+
+
+def global_index(df: DataFrame, index_col: str = "rank") -> DataFrame:
+    """``df`` plus consecutive 1-based numbers in its current partition order."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    rank_col = index_col
+    staged = df.withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftrightunsigned(F.col("__mid"), _LOCAL_BITS)
     local = F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     counts = staged.groupBy(part.alias("__part")).count()

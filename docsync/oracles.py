@@ -39,6 +39,19 @@ SQL_FILES = {
     "sort_by_title": "operators/sort_by_title.sql",
     "genre_facets": "operators/genre_facets.sql",
     "keyword_filter": "operators/keyword_filter.sql",
+    "incremental_sync": "plans/incremental_sync.sql",
+    "sync_restart": "plans/incremental_sync.sql",
+    "periodic_sync": "plans/incremental_sync.sql",
+    "lookback_sync": "plans/lookback_sync.sql",
+    "person_pass": "plans/person_pass.sql",
+    "genre_pass": "plans/genre_pass.sql",
+    "film_pass": "plans/film_pass.sql",
+    "document_upsert": "plans/document_upsert.sql",
+    "apply_deletes": "plans/apply_deletes.sql",
+    "relational_scan": "plans/relational_scan.sql",
+    "full_reindex": "operators/film_documents.sql",
+    "bulk_readback": "operators/film_documents.sql",
+    "cursor_resume": "operators/changed_rows.sql",
 }
 
 
