@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.operators import bulk, changelog, changes, checks, search, validation
+from docsync.operators import analysis, bulk, changelog, changes, checks, search, textsearch, topk, validation
 from docsync.operators import documents as docs_ops
 from docsync.plans import maintenance, sync
 from docsync.plans.store import IndexStore, index_documents
@@ -341,3 +341,97 @@ def relational_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- text analysis and search
+
+def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowercase word tokens of film titles and descriptions, with positions."""
+    return analysis.film_tokens(read_table(spark, data_dir, "film_work"))
+
+
+def stopword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film tokens without English and Russian stop words, positions kept."""
+    tokens = analysis.film_tokens(read_table(spark, data_dir, "film_work"))
+    return tokens.where(analysis.drop_english_stop(F.col("token")) & analysis.drop_russian_stop(F.col("token")))
+
+
+def stem_english(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct film-text token with its Porter stem."""
+    vocab = analysis.distinct_tokens(read_table(spark, data_dir, "film_work"))
+    return vocab.select("token", analysis.porter_stem("token").alias("stem"))
+
+
+def strip_possessive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct film-text token without a final possessive 's."""
+    vocab = analysis.distinct_tokens(read_table(spark, data_dir, "film_work"))
+    return vocab.select("token", analysis.strip_possessive(F.col("token")).alias("stripped"))
+
+
+def stem_russian(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct film-text token with its Snowball Russian stem."""
+    vocab = analysis.distinct_tokens(read_table(spark, data_dir, "film_work"))
+    return vocab.select("token", analysis.russian_stem("token").alias("stem"))
+
+
+def _term_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.term_table(film_documents(spark, data_dir))
+
+
+def term_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Term frequencies per field, term and document over the eight analysed fields."""
+    return _term_table(spark, data_dir)
+
+
+def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and total occurrences per field and term."""
+    return _term_table(spark, data_dir).groupBy("field", "term").agg(
+        F.count("*").alias("df"), F.sum("tf").alias("cf"))
+
+
+def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 terms of each field found in the most documents."""
+    dfs = _term_table(spark, data_dir).groupBy("field", "term").agg(F.count("*").cast("double").alias("df"))
+    top = topk.top_k(dfs, ["field"], [F.col("df").desc(), F.col("term")], 100, "r", ["term"])
+    return top.select("field", "term", "df")
+
+
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct terms per field."""
+    return _term_table(spark, data_dir).groupBy("field").agg(
+        F.approx_count_distinct("term", 0.004).cast("double").alias("terms"))
+
+
+def query_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms of every search request, in order."""
+    return analysis.query_terms(read_table(spark, data_dir, "search_request"))
+
+
+def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.query_terms(read_table(spark, data_dir, "search_request"))
+
+
+def text_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best title matches per search request by BM25."""
+    return textsearch.text_match(_queries(spark, data_dir), _term_table(spark, data_dir))
+
+
+def multi_field_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best documents per request, each scored by its best field."""
+    return textsearch.multi_field_match(_queries(spark, data_dir), _term_table(spark, data_dir))
+
+
+def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First 20 Drama title matches per request, by rating."""
+    docs = film_documents(spark, data_dir)
+    return textsearch.search_page(_queries(spark, data_dir), analysis.term_table(docs), docs)
+
+
+def phrase_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose description holds a request's words as a phrase."""
+    return textsearch.phrase_match(_queries(spark, data_dir), read_table(spark, data_dir, "film_work"))
+
+
+def nested_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents where one actor's name holds every term of a request."""
+    return textsearch.nested_match(_queries(spark, data_dir), film_documents(spark, data_dir))
