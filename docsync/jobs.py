@@ -17,7 +17,8 @@ from docsync.operators import documents as docs_ops
 from docsync.plans import maintenance, sync
 from docsync.plans.store import IndexStore, index_documents
 from docsync.session import new_work_dir
-from docsync.sources.catalog import Catalogue, read_table
+from docsync.sources.catalog import Catalogue, read_table, table_path
+from docsync.streaming import changes as stream_changes
 
 
 def film_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,3 +436,35 @@ def phrase_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents where one actor's name holds every term of a request."""
     return textsearch.nested_match(_queries(spark, data_dir), film_documents(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _log_path(data_dir: str) -> str:
+    return table_path(data_dir, "change_log")
+
+
+def streaming_latest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest version of each catalogue row, maintained from the change log as a stream."""
+    w = new_work_dir(spark, "streaming_latest_changes")
+    return stream_changes.latest_changes(spark, _log_path(data_dir), f"{w}/out", f"{w}/checkpoint")
+
+
+def streaming_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-water mark of each source, maintained from the change log as a stream."""
+    w = new_work_dir(spark, "streaming_cursor")
+    return stream_changes.stream_cursor(spark, _log_path(data_dir), f"{w}/out", f"{w}/checkpoint")
+
+
+def streaming_affected_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every film the streamed changes require to rebuild, with causes."""
+    w = new_work_dir(spark, "streaming_affected_films")
+    return stream_changes.affected_films(spark, _log_path(data_dir), Catalogue.from_parquet(spark, data_dir),
+                                         f"{w}/out", f"{w}/checkpoint")
+
+
+def streaming_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index kept current from the change log read as a stream."""
+    store = _store(spark, data_dir, "streaming_sync")
+    return stream_changes.sync(spark, _log_path(data_dir), lambda: Catalogue.from_parquet(spark, data_dir),
+                               store, f"{store.root}/checkpoint")
