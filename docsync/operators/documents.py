@@ -126,14 +126,25 @@ def build_documents(catalogue: Catalogue, films: DataFrame | None = None,
         none_people = F.lit(None).cast(f"array<{PERSON_STRUCT}>")
         docs = docs.select("*", *[none_names.alias(f"{f}_names") for f in ROLES.values()],
                            *[none_people.alias(f) for f in ROLES.values()])
-    return docs.select(
+    return to_document_schema(docs.select(
         "id",
         F.col("rating").alias("imdb_rating"),
         F.coalesce(F.col("genres"), F.array(F.lit(None).cast("string"))).alias("genres"),
         "title", "description",
         "directors_names", "actors_names", "writers_names",
         "directors", "actors", "writers",
-    )
+    ))
+
+
+def document_types() -> dict[str, str]:
+    """Field name -> Spark SQL type of the document."""
+    from pyspark.sql.types import _parse_datatype_string
+    return {f.name: f.dataType.simpleString() for f in _parse_datatype_string(DOCUMENT_SCHEMA).fields}
+
+
+def to_document_schema(docs: DataFrame) -> DataFrame:
+    """The document columns in order, cast to the declared types (nullable elements)."""
+    return docs.select(*[F.col(c).cast(t).alias(c) for c, t in document_types().items()])
 
 
 def apply_field_defaults(docs: DataFrame) -> DataFrame:

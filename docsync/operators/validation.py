@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsync.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
+from docsync.operators.documents import DOCUMENT_COLUMNS, document_types
 
 TEXT_FIELDS = ("id", "title", "description")
 LIST_FIELDS = ("genres", "directors_names", "actors_names", "writers_names")
@@ -156,13 +156,7 @@ def coerce_documents(valid: DataFrame) -> DataFrame:
         cols[f] = _people_list(_get(v, f"$.{f}"))
     out = valid.select("submission_id", "received_at", *[cols[c].alias(c) for c in DOCUMENT_COLUMNS])
     return out.select("submission_id", "received_at",
-                      *[F.col(c).cast(t) for c, t in _document_types().items()])
-
-
-def _document_types() -> dict[str, str]:
-    from pyspark.sql.types import _parse_datatype_string
-    schema = _parse_datatype_string(DOCUMENT_SCHEMA)
-    return {f.name: f.dataType.simpleString() for f in schema.fields}
+                      *[F.col(c).cast(t) for c, t in document_types().items()])
 
 
 def latest_valid_documents(judged: DataFrame) -> DataFrame:
