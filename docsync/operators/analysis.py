@@ -16,9 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from docsync.functions import porter, russian
+import sys
+
+from pyspark import cloudpickle
+
+from docsync.functions.porter import stem as porter_word
+from docsync.functions.russian import stem as russian_word
 from docsync.functions.stopwords import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS
 
+# The UDFs below ship with their helper functions, so Python workers need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules["docsync"])
+
 # A token: a run of letters, combining marks and decimal digits; one apostrophe or period
 # between two such characters stays inside it.
 TOKEN_PATTERN = r"[\p{L}\p{M}\p{Nd}]+(?:['’.][\p{L}\p{M}\p{Nd}]+)*"
@@ -56,32 +65,38 @@ def drop_russian_stop(token: Column) -> Column:
     return ~token.isin(RUSSIAN_STOP_WORDS)
 
 
+def _map_distinct(tokens: pd.Series, fn) -> pd.Series:
+    """Apply ``fn`` once per distinct value of an Arrow batch; nulls stay null."""
+    table = {t: fn(t) for t in pd.unique(tokens.dropna())}
+    return tokens.map(table).astype(object).where(tokens.notna(), None)
+
+
 @pandas_udf(StringType())
 def porter_stem(tokens: pd.Series) -> pd.Series:
-    return tokens.map(porter.stem, na_action="ignore")
+    return _map_distinct(tokens, porter_word)
 
 
 @pandas_udf(StringType())
 def russian_stem(tokens: pd.Series) -> pd.Series:
-    return tokens.map(russian.stem, na_action="ignore")
+    return _map_distinct(tokens, russian_word)
 
 
 _RU_STOP = frozenset(RUSSIAN_STOP_WORDS)
 
 
 def _chain_after_english_stop(token: str) -> str | None:
-    term = porter.stem(token)
+    term = porter_word(token)
     if len(term) > 2 and term[-2:] in ("'s", "’s"):
         term = term[:-2]
     if term in _RU_STOP:
         return None
-    return russian.stem(term)
+    return russian_word(term)
 
 
 @pandas_udf(StringType())
 def _stem_chain(tokens: pd.Series) -> pd.Series:
     """Porter stem, possessive, Russian stop words (-> null) and Russian stem of each token."""
-    return tokens.map(_chain_after_english_stop, na_action="ignore")
+    return _map_distinct(tokens, _chain_after_english_stop)
 
 
 def analyze(tokens: DataFrame, token_col: str = "token") -> DataFrame:

@@ -31,7 +31,7 @@ class IndexStore:
         if documents is not None and self.documents.latest_version() is None:
             self.documents.write(documents.select(*DOCUMENT_COLUMNS), 0)
         if cursors is not None and self.cursors.latest_version() is None:
-            self.cursors.write(cursors.select("source", "updated_at", "last_id"), 0)
+            self.cursors.write(cursors.select("source", "updated_at", "last_id").coalesce(1), 0)
 
     def read_documents(self) -> DataFrame:
         docs = self.documents.read(schema=DOCUMENT_SCHEMA)
@@ -46,7 +46,8 @@ class IndexStore:
         return self.documents.write(docs.select(*DOCUMENT_COLUMNS))
 
     def write_cursors(self, cursors: DataFrame) -> int:
-        return self.cursors.write(cursors.select("source", "updated_at", "last_id"))
+        # One row per source at most, so a single file.
+        return self.cursors.write(cursors.select("source", "updated_at", "last_id").coalesce(1))
 
 
 def index_documents(movie_index: DataFrame) -> DataFrame:
