@@ -333,15 +333,23 @@ def submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relational_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the five catalogue tables read with their fixed schemas."""
-    from docsync.sources.catalog import CATALOGUE_TABLES
-    parts = [read_table(spark, data_dir, t).groupBy().count().select(
-        F.lit(t).alias("table_name"), F.col("count").cast("bigint").alias("row_count"))
-        for t in CATALOGUE_TABLES]
+    """Rows read from each catalogue table with its fixed schema, counted per key range.
+
+    Each table is read once; its rows are tagged with the key range a split database read
+    would fetch them in (``key_range_predicates``) and the per-range counts add up to the
+    table's row count, so a split read loses and repeats nothing.
+    """
+    from docsync.sources.catalog import CATALOGUE_TABLES, range_label
+    keys = {"film_work": "id", "person": "id", "genre": "id",
+            "person_film_work": "film_work_id", "genre_film_work": "film_work_id"}
+    parts = []
+    for t in CATALOGUE_TABLES:
+        per_range = read_table(spark, data_dir, t).groupBy(range_label(keys[t]).alias("key_range")).count()
+        parts.append(per_range.select(F.lit(t).alias("table_name"), "count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("table_name").agg(F.sum("count").cast("bigint").alias("row_count"))
 
 
 # ---------------------------------------------------------------- text analysis and search

@@ -112,3 +112,11 @@ def key_range_predicates(key: str, splits: int = 16) -> list[str]:
 def split_by_key_ranges(df: DataFrame, key: str, splits: int = 16) -> list[DataFrame]:
     """The same key ranges applied to any DataFrame (used to check split reads)."""
     return [df.where(F.expr(p)) for p in key_range_predicates(key, splits)]
+
+
+def range_label(key: str, splits: int = 16):
+    """The index of the key range (of ``key_range_predicates``) each row falls in."""
+    expr = F.lit(None).cast("int")
+    for i, pred in reversed(list(enumerate(key_range_predicates(key, splits)))):
+        expr = F.when(F.expr(pred), F.lit(i)).otherwise(expr)
+    return expr
