@@ -420,9 +420,15 @@ def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.query_terms(read_table(spark, data_dir, "search_request"))
 
 
+def _title_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title rows of the term table; titles need no people, so none are joined."""
+    docs = docs_ops.build_documents(Catalogue.from_parquet(spark, data_dir), with_people=False)
+    return analysis.term_table(docs.select("id", "title"), fields=("title",))
+
+
 def text_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best title matches per search request by BM25."""
-    return textsearch.text_match(_queries(spark, data_dir), _term_table(spark, data_dir))
+    return textsearch.text_match(_queries(spark, data_dir), _title_terms(spark, data_dir))
 
 
 def multi_field_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,8 +438,9 @@ def multi_field_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 20 Drama title matches per request, by rating."""
-    docs = film_documents(spark, data_dir)
-    return textsearch.search_page(_queries(spark, data_dir), analysis.term_table(docs), docs)
+    docs = docs_ops.build_documents(Catalogue.from_parquet(spark, data_dir), with_people=False)
+    terms = analysis.term_table(docs.select("id", "title"), fields=("title",))
+    return textsearch.search_page(_queries(spark, data_dir), terms, docs)
 
 
 def phrase_match(spark: SparkSession, data_dir: str) -> DataFrame:

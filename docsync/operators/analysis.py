@@ -117,24 +117,27 @@ def distinct_tokens(film_work: DataFrame) -> DataFrame:
     return film_tokens(film_work).select("token").distinct()
 
 
-def field_texts(docs: DataFrame) -> DataFrame:
-    """(id, field, text) for the eight analysed fields of each document; lists give one row
+def field_texts(docs: DataFrame, fields: tuple[str, ...] = TERM_FIELDS) -> DataFrame:
+    """(id, field, text) for the analysed ``fields`` of each document; lists give one row
     per element (null elements and null lists give nothing)."""
-    parts = [docs.select("id", F.lit(f).alias("field"), F.col(f).alias("text")) for f in TEXT_FIELDS]
+    parts = [docs.select("id", F.lit(f).alias("field"), F.col(f).alias("text")) for f in TEXT_FIELDS
+             if f in fields]
     for f in NAME_LIST_FIELDS:
-        parts.append(docs.select("id", F.lit(f).alias("field"), F.explode(f).alias("text")))
+        if f in fields:
+            parts.append(docs.select("id", F.lit(f).alias("field"), F.explode(f).alias("text")))
     for p in PEOPLE_FIELDS:
-        parts.append(docs.select("id", F.lit(f"{p}.name").alias("field"),
-                                 F.explode(F.transform(p, lambda o: o["name"])).alias("text")))
+        if f"{p}.name" in fields:
+            parts.append(docs.select("id", F.lit(f"{p}.name").alias("field"),
+                                     F.explode(F.transform(p, lambda o: o["name"])).alias("text")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.where(F.col("text").isNotNull())
 
 
-def term_table(docs: DataFrame) -> DataFrame:
-    """(field, term, id, tf) over the eight analysed fields of the documents."""
-    tokens = field_texts(docs).select("id", "field", F.explode(token_array(F.col("text"))).alias("token"))
+def term_table(docs: DataFrame, fields: tuple[str, ...] = TERM_FIELDS) -> DataFrame:
+    """(field, term, id, tf) over the analysed fields (by default all eight) of the documents."""
+    tokens = field_texts(docs, fields).select("id", "field", F.explode(token_array(F.col("text"))).alias("token"))
     terms = analyze(tokens)
     return terms.groupBy("field", "term", "id").agg(F.count("*").alias("tf"))
 

@@ -52,6 +52,10 @@ SQL_FILES = {
     "full_reindex": "operators/film_documents.sql",
     "bulk_readback": "operators/film_documents.sql",
     "cursor_resume": "operators/changed_rows.sql",
+    "corpus_tokens": "operators/corpus_tokens.sql",
+    "stopword_filter": "operators/stopword_filter.sql",
+    "strip_possessive": "operators/strip_possessive.sql",
+    "field_defaults": "operators/field_defaults.sql",
     "streaming_latest_changes": "operators/latest_change_per_key.sql",
     "streaming_cursor": "streaming/streaming_cursor.sql",
     "streaming_affected_films": "streaming/streaming_affected_films.sql",
