@@ -483,3 +483,13 @@ def streaming_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, data_dir, "streaming_sync")
     return stream_changes.sync(spark, _log_path(data_dir), lambda: Catalogue.from_parquet(spark, data_dir),
                                store, f"{store.root}/checkpoint")
+
+
+# ---------------------------------------------------------------- repair
+
+def repair_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk lines that repair the index: fresh documents of stale or missing films."""
+    fresh = film_documents(spark, data_dir)
+    targets = checks.repair_targets(read_table(spark, data_dir, "movie_index"), fresh)
+    lines = bulk.encode(fresh.join(targets.select("id"), "id", "left_semi"))
+    return lines.join(targets, "id").select("id", "reason", "action_line", "source_line")

@@ -125,6 +125,30 @@ def advance_cursors(old: DataFrame | None, newest: DataFrame, add_sources: bool
         F.when(take_new, F.col("n_id")).otherwise(F.col("o_id")).alias("last_id"))
 
 
+def merge_cursor_values(old: dict[str, Cursor], newest: dict[str, Cursor | None],
+                        add_sources: bool = True) -> dict[str, Cursor]:
+    """``advance_cursors`` for cursor values already on the driver (one per source)."""
+    out = dict(old)
+    for source, new in newest.items():
+        if new is None or new[0] is None:
+            continue
+        if source not in out:
+            if add_sources:
+                out[source] = new
+            continue
+        cur = out[source]
+        # (t, None) sorts before every (t, id): a null last_id means no row at t was read.
+        if cur[0] is None or (new[0], new[1] is not None, new[1] or "") > (cur[0], cur[1] is not None, cur[1] or ""):
+            out[source] = new
+    return out
+
+
+def cursor_frame(spark, cursors: dict[str, Cursor]) -> DataFrame:
+    """A cursor table from cursor values (at most one row per source)."""
+    rows = [(s, c[0], c[1]) for s, c in sorted(cursors.items())]
+    return spark.createDataFrame(rows, "source string, updated_at timestamp, last_id string")
+
+
 def linked_films(links: DataFrame, entities: DataFrame, link_key: str) -> DataFrame:
     """film_work_id of link rows whose ``link_key`` is an ``entities.id``.
 

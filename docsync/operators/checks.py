@@ -101,3 +101,12 @@ def stale_documents(movie_index: DataFrame, fresh: DataFrame) -> DataFrame:
     differing = F.filter(F.array(*flags), lambda x: x.isNotNull())
     out = both.select(F.col("o_id").alias("id"), differing.alias("fields"))
     return out.where(F.size("fields") > 0)
+
+
+def repair_targets(movie_index: DataFrame, fresh: DataFrame) -> DataFrame:
+    """(id, reason) of the documents to resend: 'stale' when the index copy differs from the
+    fresh one, 'missing' when the film has no index document."""
+    stale = stale_documents(movie_index, fresh).select("id", F.lit("stale").alias("reason"))
+    missing = fresh.select("id").join(movie_index.select("id"), "id", "left_anti").select(
+        "id", F.lit("missing").alias("reason"))
+    return stale.unionByName(missing)

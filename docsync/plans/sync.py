@@ -70,9 +70,8 @@ def affected_in_cycle(catalogue: Catalogue, cursors: dict[str, Cursor],
 
 
 def next_cursors(old: DataFrame | None, bounds: dict[str, Cursor | None], spark) -> DataFrame:
-    rows = [(s, b[0], b[1]) for s, b in bounds.items() if b is not None]
-    newest = spark.createDataFrame(rows, "source string, updated_at timestamp, last_id string")
-    return changes.advance_cursors(old, newest)
+    """The cursor table after a cycle: each source moved to its bound, never back."""
+    return changes.cursor_frame(spark, changes.merge_cursor_values(changes.read_cursors(old), bounds))
 
 
 def run_cycle(store: IndexStore, catalogue: Catalogue, lookback: dt.timedelta | None = None,
@@ -226,8 +225,8 @@ def read_pages(store_root: str, spark, source_tables: dict[str, DataFrame], curs
             last = written.agg(F.max(F.struct("updated_at", "id")).alias("m")).first()["m"]
             if last is None:
                 break
-            newest = spark.createDataFrame([(source, last[0], last[1])], "source string, updated_at timestamp, last_id string")
-            cursors_tbl.write(changes.advance_cursors(current, newest))
+            merged = changes.merge_cursor_values(changes.read_cursors(current), {source: (last[0], last[1])})
+            cursors_tbl.write(changes.cursor_frame(spark, merged).coalesce(1))
             pages += 1
             if stop_after_pages is not None and pages >= stop_after_pages:
                 return pages

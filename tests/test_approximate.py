@@ -77,3 +77,16 @@ def test_bulk_lines_parse_back_on_tables(spark):
     for r in jobs.bulk_ndjson(spark, folder).collect():
         assert json.loads(r.source_line) == docs[r.id]
         assert json.loads(r.action_line)["index"]["_id"] == r.id
+
+
+def test_repair_payload_resends_stale_and_missing(spark):
+    import json
+    folder = data_dir("sf0.001")
+    fresh = {r.id: r.asDict(recursive=True) for r in jobs.film_documents(spark, folder).collect()}
+    stale = {r.id for r in jobs.stale_documents(spark, folder).collect()}
+    missing = {r.id for r in jobs.index_coverage(spark, folder).collect() if r.status == "missing"}
+    got = {r.id: r for r in jobs.repair_payload(spark, folder).collect()}
+    assert set(got) == stale | missing
+    for i, r in got.items():
+        assert r.reason == ("stale" if i in stale else "missing")
+        assert json.loads(r.source_line) == fresh[i]

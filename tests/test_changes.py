@@ -113,3 +113,14 @@ def test_ordered_batches_cover_every_film_once(spark):
     order = sorted(rows, key=lambda r: (r[6] is None, r[6] or dt.datetime.min, r[0]))
     want = {r[0]: i // 100 for i, r in enumerate(order)}
     assert {r.id: r.batch for r in batches} == want
+
+
+def test_merge_cursor_values_never_moves_back():
+    t = golden.d
+    old = {"film_work": (t("2024-01-02"), "b"), "person": (t("2024-01-02"), None)}
+    new = {"film_work": (t("2024-01-01"), "z"), "person": (t("2024-01-02"), "a"), "genre": (t("2024-01-03"), "g"),
+           "other": None}
+    merged = changes.merge_cursor_values(old, new)
+    assert merged == {"film_work": (t("2024-01-02"), "b"), "person": (t("2024-01-02"), "a"),
+                      "genre": (t("2024-01-03"), "g")}
+    assert "genre" not in changes.merge_cursor_values(old, new, add_sources=False)
