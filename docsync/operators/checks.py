@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.operators.documents import DOCUMENT_COLUMNS, ROLES
-from docsync.operators.joins import keyed_join
+from docsync.operators.joins import MAX_BROADCAST_ROWS, hot_keys, keyed_join
 from docsync.sources.catalog import Catalogue
 
 
@@ -51,7 +51,9 @@ def dangling_links(catalogue: Catalogue) -> DataFrame:
         counted = links.groupBy("film_work_id", "target_id", "role").agg(F.count("*").alias("copies"))
         with_film = counted.join(films, F.col("film_work_id") == F.col("__fid"), "left")
         tid = targets.select(F.col("id").alias("__tid"))
-        checked = keyed_join(with_film, tid, "target_id", "__tid", "left")
+        # Hot targets are found on the raw link rows, not on the aggregated ones.
+        hot = hot_keys(links, "target_id") if tid.count() > MAX_BROADCAST_ROWS else []
+        checked = keyed_join(with_film, tid, "target_id", "__tid", "left", hot=hot)
         missing = F.filter(F.array(F.when(F.col("__fid").isNull(), F.lit("film")),
                                    F.when(F.col("__tid").isNull(), F.lit("target"))),
                            lambda x: x.isNotNull())

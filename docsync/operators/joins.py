@@ -21,17 +21,36 @@ HOT_SHARE = 0.01
 SAMPLE_ROWS = 2_000_000
 
 
+# Bytes per row assumed when turning the planner's size estimate into a row estimate.
+_ROW_BYTES = 64
+
+
+def estimated_rows(df: DataFrame) -> int:
+    """A planner estimate of ``df``'s rows (from file sizes); used only to size samples."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = int(size if isinstance(size, int) else size.toString())
+    return max(1, size // _ROW_BYTES)
+
+
 def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE,
              sample_rows: int = SAMPLE_ROWS, seed: int = 17) -> list:
-    """Keys holding at least ``hot_share`` of a sample of ``df``; at most 1/hot_share keys."""
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(key).where(F.col(key).isNotNull())
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=seed)
-    sampled = sample.count()
+    """Keys holding at least ``hot_share`` of a sample of ``df``; at most 1/hot_share keys.
+
+    The sample fraction comes from the planner's size estimate; the threshold is taken
+    against the rows actually sampled, so the bound on the number of keys holds however
+    rough the estimate is.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull())
+
+    def take(fraction: float):
+        sample = keys.sample(fraction=fraction, seed=seed) if fraction < 1.0 else keys
+        return sample, sample.count()
+
+    fraction = min(1.0, sample_rows / estimated_rows(df))
+    sample, sampled = take(fraction)
+    if fraction < 1.0 and sampled < sample_rows // 10:
+        # The estimate was far too high (unknown statistics): size the sample by a count.
+        sample, sampled = take(min(1.0, sample_rows / max(1, keys.count())))
     if sampled == 0:
         return []
     threshold = max(1, int(hot_share * sampled))

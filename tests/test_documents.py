@@ -75,3 +75,12 @@ def test_hot_key_split_join_equals_plain_join(spark):
         assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, split.collect()), key=str)
     hot = keyed_join(left, right, "k", "rk", "left", hot=["hot"], max_broadcast_rows=0)
     assert hot.where(F.col("v") == "H").count() == 200
+
+
+def test_hot_keys_found_from_a_sample(spark):
+    # One key holds 40% of the rows; others are rare.
+    rows = [("hot",)] * 400 + [(f"k{i}",) for i in range(600)] + [(None,)] * 5
+    df = spark.createDataFrame(rows, "k string")
+    from docsync.operators.joins import hot_keys
+    assert hot_keys(df, "k", hot_share=0.05) == ["hot"]
+    assert len(hot_keys(df, "k", hot_share=0.001)) <= 1000
