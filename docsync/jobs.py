@@ -493,3 +493,23 @@ def repair_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = checks.repair_targets(read_table(spark, data_dir, "movie_index"), fresh)
     lines = bulk.encode(fresh.join(targets.select("id"), "id", "left_semi"))
     return lines.join(targets, "id").select("id", "reason", "action_line", "source_line")
+
+
+def film_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-field record of every film, bound by column name."""
+    return docs_ops.film_records(Catalogue.from_parquet(spark, data_dir))
+
+
+def document_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film records projected to the document shape."""
+    return docs_ops.project_documents(film_record(spark, data_dir))
+
+
+def film_person_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films with their people and roles, keeping films with nobody."""
+    return docs_ops.film_person_rows(Catalogue.from_parquet(spark, data_dir))
+
+
+def film_genre_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films with their genres, keeping films with none."""
+    return docs_ops.film_genre_rows(Catalogue.from_parquet(spark, data_dir))

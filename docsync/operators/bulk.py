@@ -59,6 +59,27 @@ def _write_batches(lines: DataFrame, path: str, batch_size: int, partitions: int
      .write.mode("overwrite").option("maxRecordsPerFile", batch_size).text(path))
 
 
+def send(docs: DataFrame, sender, batch_size: int = BATCH_SIZE, index: str = INDEX_NAME) -> None:
+    """Deliver documents to a live endpoint: ``sender(body)`` is called on the executors
+    with one NDJSON bulk body (action and source lines, final newline) per batch of at
+    most ``batch_size`` documents. Each task sends its own partition's batches, so the
+    endpoint sees as many parallel senders as there are tasks.
+    """
+    lines = encode(docs, index).select(F.concat_ws("\n", "action_line", "source_line").alias("pair"))
+
+    def deliver(rows):
+        batch = []
+        for row in rows:
+            batch.append(row["pair"])
+            if len(batch) == batch_size:
+                sender("\n".join(batch) + "\n")
+                batch = []
+        if batch:
+            sender("\n".join(batch) + "\n")
+
+    lines.foreachPartition(deliver)
+
+
 def read_back(spark, path: str) -> DataFrame:
     """Documents parsed back from NDJSON bulk files.
 

@@ -180,3 +180,50 @@ def genre_name_rows(catalogue: Catalogue) -> DataFrame:
     links = genre_links(catalogue)
     linked = films.join(links, films["id"] == links["film_work_id"], "left")
     return linked.select("id", "genre").distinct()
+
+
+RECORD_COLUMNS = [
+    "fw_id", "title", "description", "rating", "type", "created_at", "updated_at",
+    "genres", "actors", "writers", "directors", "actors_names", "writers_names", "directors_names",
+]
+
+
+def film_records(catalogue: Catalogue) -> DataFrame:
+    """The 14-field film record: the film row's columns (id as ``fw_id``) with its
+    genres, people and names, bound by column name."""
+    docs = build_documents(catalogue)
+    films = catalogue.film_work.select(F.col("id").alias("fw_id"), "type", "created_at", "updated_at")
+    joined = films.join(docs, films["fw_id"] == docs["id"])
+    return joined.select(*[F.col("imdb_rating").alias("rating") if c == "rating" else F.col(c)
+                           for c in RECORD_COLUMNS])
+
+
+def project_documents(records: DataFrame) -> DataFrame:
+    """Film records as documents: ``fw_id`` becomes ``id``, ``rating`` becomes
+    ``imdb_rating``, type and the two times are dropped, fields in document order."""
+    renamed = records.withColumnRenamed("fw_id", "id").withColumnRenamed("rating", "imdb_rating")
+    return to_document_schema(renamed)
+
+
+def film_person_rows(catalogue: Catalogue) -> DataFrame:
+    """Films left-joined to their link rows and people: (id, role, person_id, full_name).
+
+    A film without links keeps one row of nulls; a link to a missing person has a null
+    person_id and name. All roles are kept, as stored.
+    """
+    films = catalogue.film_work.select("id")
+    links = catalogue.person_film_work.select("film_work_id", F.col("person_id").alias("link_person_id"), "role")
+    people = catalogue.person.select(F.col("id").alias("pid"), "full_name")
+    linked = keyed_join(links, people, "link_person_id", "pid", "left")
+    out = films.join(linked, films["id"] == linked["film_work_id"], "left")
+    return out.select("id", "role", F.col("pid").alias("person_id"), "full_name")
+
+
+def film_genre_rows(catalogue: Catalogue) -> DataFrame:
+    """Films left-joined to their genre links and genres: (id, genre_id, name)."""
+    films = catalogue.film_work.select("id")
+    links = catalogue.genre_film_work.select("film_work_id", "genre_id")
+    genres = catalogue.genre.select(F.col("id").alias("gid"), "name")
+    linked = keyed_join(links, genres, "genre_id", "gid", "left")
+    out = films.join(linked, films["id"] == linked["film_work_id"], "left")
+    return out.select("id", F.col("gid").alias("genre_id"), "name")

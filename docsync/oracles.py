@@ -56,6 +56,10 @@ SQL_FILES = {
     "stopword_filter": "operators/stopword_filter.sql",
     "strip_possessive": "operators/strip_possessive.sql",
     "field_defaults": "operators/field_defaults.sql",
+    "film_record": "operators/film_record.sql",
+    "document_projection": "operators/film_documents.sql",
+    "film_person_join": "operators/film_person_join.sql",
+    "film_genre_join": "operators/film_genre_join.sql",
     "streaming_latest_changes": "operators/latest_change_per_key.sql",
     "streaming_cursor": "streaming/streaming_cursor.sql",
     "streaming_affected_films": "streaming/streaming_affected_films.sql",

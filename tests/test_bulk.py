@@ -64,3 +64,30 @@ def test_error_report(spark):
     df = spark.createDataFrame(rows, "response_id bigint, sent_at timestamp, http_status int, body string")
     got = {r.error_type: (r.items, r.responses) for r in bulk.error_report(df).collect()}
     assert got == {"mapper_parsing_exception": (2, 1), "version_conflict": (1, 1), "response_failed": (0, 5)}
+
+
+def test_send_delivers_every_document_once_in_bounded_batches(spark, tmp_path):
+    out = str(tmp_path / "sent")
+    os.makedirs(out)
+
+    def sender(body, folder=out):
+        import uuid
+        with open(os.path.join(folder, uuid.uuid4().hex), "w", encoding="utf-8") as f:
+            f.write(body)
+
+    rows = [(f"f{i:04d}", f"T{i}", None, None, "movie", None, None) for i in range(230)]
+    cat = golden.catalogue(spark)
+    films = spark.createDataFrame(rows, "id string, title string, description string, rating double, "
+                                        "type string, created_at timestamp, updated_at timestamp").repartition(3)
+    cat = type(cat)(films, cat.person, cat.genre, cat.person_film_work, cat.genre_film_work)
+    bulk.send(documents.build_documents(cat), sender, batch_size=50)
+    ids = []
+    for name in os.listdir(out):
+        body = open(os.path.join(out, name), encoding="utf-8").read()
+        assert body.endswith("\n")
+        lines = body.split("\n")[:-1]
+        assert 0 < len(lines) // 2 <= 50 and len(lines) % 2 == 0
+        for a, s in zip(lines[0::2], lines[1::2]):
+            assert json.loads(a)["index"]["_id"] == json.loads(s)["id"]
+            ids.append(json.loads(s)["id"])
+    assert sorted(ids) == [r[0] for r in rows]
