@@ -55,9 +55,14 @@ def index_documents(movie_index: DataFrame) -> DataFrame:
     return movie_index.select(*DOCUMENT_COLUMNS)
 
 
-def upsert(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
-    """Replace whole the documents of ``new`` ids, insert the others, keep the rest."""
-    return old.join(new.select(key), key, "left_anti").unionByName(new.select(*old.columns))
+def upsert(old: DataFrame, new: DataFrame, key: str = "id", new_ids: DataFrame | None = None) -> DataFrame:
+    """Replace whole the documents of ``new`` ids, insert the others, keep the rest.
+
+    ``new_ids`` (the ids of ``new``, already materialised) spares recomputing ``new``
+    just to find its keys.
+    """
+    ids = new_ids.select(key) if new_ids is not None else new.select(key)
+    return old.join(ids, key, "left_anti").unionByName(new.select(*old.columns))
 
 
 def upsert_with_state(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -85,9 +85,10 @@ def run_cycle(store: IndexStore, catalogue: Catalogue, lookback: dt.timedelta |
     old_cursor_table = store.read_cursors()
     cursors = changes.read_cursors(old_cursor_table)
     bounds = fix_bounds(catalogue, cursors)
-    affected = affected_in_cycle(catalogue, cursors, bounds, lookback)
-    rebuilt = build_documents(catalogue, films=affected.select("id"))
-    new_docs = upsert(store.read_documents(), rebuilt)
+    # Materialised once: the fan-out feeds three semi joins and the upsert.
+    ids = affected_in_cycle(catalogue, cursors, bounds, lookback).select("id").checkpoint(eager=True)
+    rebuilt = build_documents(catalogue, films=ids)
+    new_docs = upsert(store.read_documents(), rebuilt, new_ids=ids)
     if stop_at == "before_documents":
         raise StopRequested(stop_at)
     if stop_at == "during_documents":
@@ -143,12 +144,12 @@ def run_pass(store: IndexStore, catalogue: Catalogue, source: str,
     changed = table.select("id", "updated_at").where(newer_than(cursors.get(source)) & _not_after(bound))
     links, key = ((catalogue.person_film_work, "person_id") if source == "person"
                   else (catalogue.genre_film_work, "genre_id"))
-    films = changes.films_present(catalogue, changes.linked_films(links, changed, key))
+    films = changes.films_present(catalogue, changes.linked_films(links, changed, key)).checkpoint(eager=True)
     rebuilt = build_documents(catalogue, films=films.select("id"))
     if deliver_dir is not None:
         batches = changes.ordered_batches(catalogue, films.select("id"), batch_size)
         bulk.export_batches(rebuilt.join(batches.select("id", "batch", "updated_at"), "id"), deliver_dir)
-    store.write_documents(upsert(store.read_documents(), rebuilt))
+    store.write_documents(upsert(store.read_documents(), rebuilt, new_ids=films))
     store.write_cursors(next_cursors(old_cursor_table, {source: bound}, spark))
     docs = store.read_documents()
     return docs.join(films.select("id"), "id", "left_semi")
@@ -174,7 +175,7 @@ def run_film_pass(store: IndexStore, catalogue: Catalogue, page_size: int = chan
     for first in range(1, last_page + 1, step):
         group = drained.where(F.col("page").between(first, first + step - 1))
         rebuilt = build_documents(catalogue, films=group.select("id"))
-        store.write_documents(upsert(store.read_documents(), rebuilt))
+        store.write_documents(upsert(store.read_documents(), rebuilt, new_ids=group))
         end = group.agg(F.max(F.struct("updated_at", "id")).alias("m")).first()["m"]
         store.write_cursors(next_cursors(store.read_cursors(), {"film_work": (end[0], end[1])}, spark))
     return store.read_documents().join(drained.select("id"), "id", "left_semi")

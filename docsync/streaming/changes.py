@@ -165,13 +165,14 @@ def sync(spark: SparkSession, log_path: str, load_catalogue, store: IndexStore,
     def handle(batch: DataFrame, batch_id: int) -> None:
         catalogue = load_catalogue()
         ups = batch.dropDuplicates(["change_id"])
-        reached = changelog.affected_per_upsert(ups, catalogue.film_work, catalogue.person_film_work,
-                                                catalogue.genre_film_work).select("id").distinct()
+        reached = (changelog.affected_per_upsert(ups, catalogue.film_work, catalogue.person_film_work,
+                                                 catalogue.genre_film_work).select("id").distinct()
+                   .checkpoint(eager=True))
         version = batch_id + 1
         base = store.documents.latest_version(before=version)
         old = store.documents.read(base) if base is not None else store.read_documents()
         rebuilt = build_documents(catalogue, films=reached)
-        store.documents.write(upsert(old, rebuilt), version)
+        store.documents.write(upsert(old, rebuilt, new_ids=reached), version)
 
     query = run(stream, handle, checkpoint, available_now=available_now, processing_time=processing_time)
     return store.read_documents() if available_now else query
