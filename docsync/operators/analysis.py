@@ -119,20 +119,26 @@ def distinct_tokens(film_work: DataFrame) -> DataFrame:
 
 def field_texts(docs: DataFrame, fields: tuple[str, ...] = TERM_FIELDS) -> DataFrame:
     """(id, field, text) for the analysed ``fields`` of each document; lists give one row
-    per element (null elements and null lists give nothing)."""
-    parts = [docs.select("id", F.lit(f).alias("field"), F.col(f).alias("text")) for f in TEXT_FIELDS
-             if f in fields]
-    for f in NAME_LIST_FIELDS:
-        if f in fields:
-            parts.append(docs.select("id", F.lit(f).alias("field"), F.explode(f).alias("text")))
-    for p in PEOPLE_FIELDS:
-        if f"{p}.name" in fields:
-            parts.append(docs.select("id", F.lit(f"{p}.name").alias("field"),
-                                     F.explode(F.transform(p, lambda o: o["name"])).alias("text")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.where(F.col("text").isNotNull())
+    per element (null elements and null lists give nothing).
+
+    Each document is read once: its fields become one array of (field, text) pairs that
+    is exploded, rather than one scan of the documents per field.
+    """
+    def pair(name: str, text: Column) -> Column:
+        return F.struct(F.lit(name).alias("field"), text.alias("text"))
+
+    def each(name: str, values: Column) -> Column:
+        return F.coalesce(F.transform(values, lambda v: pair(name, v)),
+                          F.array().cast("array<struct<field:string,text:string>>"))
+
+    parts = [F.array(pair(f, F.col(f))) for f in TEXT_FIELDS if f in fields]
+    parts += [each(f, F.col(f)) for f in NAME_LIST_FIELDS if f in fields]
+    parts += [each(f"{p}.name", F.transform(F.col(p), lambda o: o["name"]))
+              for p in PEOPLE_FIELDS if f"{p}.name" in fields]
+    pairs = F.concat(*parts) if len(parts) > 1 else parts[0]
+    exploded = docs.select("id", F.explode(pairs).alias("p"))
+    return exploded.select("id", F.col("p.field").alias("field"), F.col("p.text").alias("text")) \
+        .where(F.col("text").isNotNull())
 
 
 def term_table(docs: DataFrame, fields: tuple[str, ...] = TERM_FIELDS) -> DataFrame:

@@ -159,9 +159,9 @@ def test_text_match_and_multi_field(spark, small):
         best = {}
         for f in fields:
             for d, v in bm25(tf, f, terms).items():
-                if v > 0 and (d not in best or (v, [-ord(c) for c in f]) > (best[d][0], [-ord(c) for c in best[d][1]])):
-                    if d not in best or v > best[d][0] or (v == best[d][0] and f < best[d][1]):
-                        best[d] = (v, f)
+                # Highest score wins; on equal scores the field name first in order.
+                if v > 0 and (d not in best or v > best[d][0] or (v == best[d][0] and f < best[d][1])):
+                    best[d] = (v, f)
         top = sorted(((-v, d, f) for d, (v, f) in best.items()))[:10]
         want = [(i + 1, d, round(-v, 9), f) for i, (v, d, f) in enumerate(top)]
         assert sorted(multi.get(q["query_id"], [])) == want
