@@ -16,7 +16,7 @@ def _elems(x):
     return x if isinstance(x, list) else [x]
 
 
-def judge(payload):
+def expected_reason(payload):
     """A plain-Python statement of the mapping's rules, used as the reference."""
     if payload is None:
         return "malformed"
@@ -85,14 +85,14 @@ def test_verdicts_on_made_up_cases(spark):
     for i, payload, reason in CASES:
         assert got[i][0] == reason, (payload, got[i])
         assert got[i][1] == (reason is None)
-        assert reason == judge(payload)
+        assert reason == expected_reason(payload)
     assert got[12][2] is None and got[1][2] == "a"
 
 
 def test_verdicts_match_plain_python_on_tables(spark):
     for scale in ("sf0.001", "odd"):
         rows = pq.read_table(f"{data_dir(scale)}/doc_submission.parquet").to_pylist()
-        want = {r["submission_id"]: judge(r["payload"]) for r in rows}
+        want = {r["submission_id"]: expected_reason(r["payload"]) for r in rows}
         got = {r.submission_id: r.reason for r in jobs.strict_validation(spark, data_dir(scale)).collect()}
         assert got == want
 
