@@ -78,7 +78,9 @@ def affected_per_upsert(change_log: DataFrame, film_work: DataFrame, person_film
     """(film id, cause, *extra) for every upsert: the films its change requires to rebuild.
 
     Film upserts reach their own id, person and genre upserts every film linked to them
-    (any role). Only ids present in ``film_work`` are kept; deletes reach nothing.
+    (any role). Only ids present in ``film_work`` are kept; deletes reach nothing. Rows
+    may repeat (repeated links); callers count distinct ids or deduplicate after the
+    join, which is far smaller than the link tables.
     """
     extra = extra or []
     ups = change_log.where(F.col("op") == "upsert").select("source", "entity_id", *extra).distinct()
@@ -88,7 +90,7 @@ def affected_per_upsert(change_log: DataFrame, film_work: DataFrame, person_film
     for source, links, key, cause in (("person", person_film_work, "person_id", "person"),
                                       ("genre", genre_film_work, "genre_id", "genre")):
         ents = ups.where(F.col("source") == source)
-        lk = links.select(F.col(key).alias("entity_id"), F.col("film_work_id").alias("id")).distinct()
+        lk = links.select(F.col(key).alias("entity_id"), F.col("film_work_id").alias("id"))
         parts.append(ents.join(lk, "entity_id").select("id", F.lit(cause).alias("cause"), *extra))
     out = parts[0]
     for p in parts[1:]:

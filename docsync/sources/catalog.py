@@ -61,6 +61,15 @@ class Catalogue:
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "Catalogue":
         return cls(*(read_table(spark, data_dir, name) for name in CATALOGUE_TABLES))
 
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, properties: dict | None = None,
+                  splits: int = 16) -> "Catalogue":
+        """The same tables read from a database, each read split into key ranges."""
+        keys = {"film_work": "id", "person": "id", "genre": "id",
+                "person_film_work": "film_work_id", "genre_film_work": "film_work_id"}
+        return cls(*(read_jdbc_table(spark, url, name, keys[name], properties, splits=splits)
+                     for name in CATALOGUE_TABLES))
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in CATALOGUE_TABLES}
 
