@@ -102,7 +102,9 @@ def _stem_chain(tokens: pd.Series) -> pd.Series:
 def analyze(tokens: DataFrame, token_col: str = "token") -> DataFrame:
     """Replace ``token_col`` by ``term`` through the chain; removed tokens leave gaps in pos."""
     kept = tokens.where(drop_english_stop(F.col(token_col)))
-    termed = kept.withColumn("term", _stem_chain(F.col(token_col)))
+    # Non-deterministic for the optimizer only: it stops the null filter below from being
+    # pushed under the projection, which would run the UDF twice.
+    termed = kept.withColumn("term", _stem_chain.asNondeterministic()(F.col(token_col)))
     return termed.where(F.col("term").isNotNull()).drop(token_col)
 
 
