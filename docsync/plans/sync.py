@@ -171,10 +171,13 @@ def run_film_pass(store: IndexStore, catalogue: Catalogue, page_size: int = chan
     table = catalogue.film_work.where(_not_after(bound))
     drained = changes.change_drain(table, cursors.get("film_work"), page_size)
     last_page = drained.agg(F.max("page")).first()[0] or 0
+    # The documents of every film to read are built once; each page then upserts its own.
+    built = build_documents(catalogue, films=drained.select("id")).join(
+        drained.select("id", "page"), "id").checkpoint(eager=True)
     step = max(1, pages_per_commit)
     for first in range(1, last_page + 1, step):
         group = drained.where(F.col("page").between(first, first + step - 1))
-        rebuilt = build_documents(catalogue, films=group.select("id"))
+        rebuilt = built.where(F.col("page").between(first, first + step - 1)).drop("page")
         store.write_documents(upsert(store.read_documents(), rebuilt, new_ids=group))
         end = group.agg(F.max(F.struct("updated_at", "id")).alias("m")).first()["m"]
         store.write_cursors(next_cursors(store.read_cursors(), {"film_work": (end[0], end[1])}, spark))
