@@ -513,3 +513,8 @@ def film_person_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_genre_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films with their genres, keeping films with none."""
     return docs_ops.film_genre_rows(Catalogue.from_parquet(spark, data_dir))
+
+
+def index_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index documents older than their film's last update, and by how much."""
+    return checks.index_lag(read_table(spark, data_dir, "movie_index"), read_table(spark, data_dir, "film_work"))

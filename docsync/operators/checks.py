@@ -112,3 +112,13 @@ def repair_targets(movie_index: DataFrame, fresh: DataFrame) -> DataFrame:
     missing = fresh.select("id").join(movie_index.select("id"), "id", "left_anti").select(
         "id", F.lit("missing").alias("reason"))
     return stale.unionByName(missing)
+
+
+def index_lag(movie_index: DataFrame, film_work: DataFrame) -> DataFrame:
+    """(id, indexed_at, updated_at, behind_seconds) of index documents whose film row was
+    updated after the document was indexed: they are due for a rebuild."""
+    docs = movie_index.select("id", "indexed_at")
+    films = film_work.select("id", "updated_at")
+    behind = (F.unix_micros("updated_at") - F.unix_micros("indexed_at")) / F.lit(1_000_000.0)
+    return (docs.join(films, "id").where(F.col("updated_at") > F.col("indexed_at"))
+            .select("id", "indexed_at", "updated_at", behind.alias("behind_seconds")))

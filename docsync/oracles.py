@@ -60,6 +60,7 @@ SQL_FILES = {
     "document_projection": "operators/film_documents.sql",
     "film_person_join": "operators/film_person_join.sql",
     "film_genre_join": "operators/film_genre_join.sql",
+    "index_lag": "operators/index_lag.sql",
     "streaming_latest_changes": "operators/latest_change_per_key.sql",
     "streaming_cursor": "streaming/streaming_cursor.sql",
     "streaming_affected_films": "streaming/streaming_affected_films.sql",
