@@ -237,12 +237,11 @@ def validation_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sync jobs
 
-def _store(spark: SparkSession, data_dir: str, name: str, seed_index: bool = True) -> IndexStore:
-    """A fresh index store seeded from the index export and the sync state."""
-    store = IndexStore(spark, new_work_dir(spark, name))
-    docs = index_documents(read_table(spark, data_dir, "movie_index")) if seed_index else None
-    store.seed(docs, read_table(spark, data_dir, "sync_state"))
-    return store
+def _store(spark: SparkSession, data_dir: str, name: str) -> IndexStore:
+    """A fresh index store that starts from the index export and the sync state."""
+    return IndexStore(spark, new_work_dir(spark, name),
+                      base_documents=index_documents(read_table(spark, data_dir, "movie_index")),
+                      base_cursors=read_table(spark, data_dir, "sync_state"))
 
 
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,20 @@ CURSOR_SCHEMA = "source string, updated_at timestamp, last_id string"
 
 
 class IndexStore:
-    """Document and cursor snapshots below one root folder."""
+    """Document and cursor snapshots below one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``base_documents`` and ``base_cursors`` (an existing index export and cursor table)
+    stand in until the first snapshot is written, so starting from them copies nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base_documents: DataFrame | None = None,
+                 base_cursors: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.documents = SnapshotTable(spark, f"{self.root}/documents")
         self.cursors = SnapshotTable(spark, f"{self.root}/cursors")
+        self.base_documents = None if base_documents is None else base_documents.select(*DOCUMENT_COLUMNS)
+        self.base_cursors = None if base_cursors is None else base_cursors.select("source", "updated_at", "last_id")
 
     def seed(self, documents: DataFrame | None, cursors: DataFrame | None) -> None:
         """Start the store from an existing index and cursor table (either may be None)."""
@@ -36,11 +43,14 @@ class IndexStore:
     def read_documents(self) -> DataFrame:
         docs = self.documents.read(schema=DOCUMENT_SCHEMA)
         if docs is None:
+            if self.base_documents is not None:
+                return self.base_documents
             return self.spark.createDataFrame([], DOCUMENT_SCHEMA)
         return docs
 
     def read_cursors(self) -> DataFrame | None:
-        return self.cursors.read(schema=CURSOR_SCHEMA)
+        cursors = self.cursors.read(schema=CURSOR_SCHEMA)
+        return self.base_cursors if cursors is None else cursors
 
     def write_documents(self, docs: DataFrame) -> int:
         return self.documents.write(docs.select(*DOCUMENT_COLUMNS))
