@@ -55,6 +55,10 @@ class IndexStore:
     def write_documents(self, docs: DataFrame) -> int:
         return self.documents.write(docs.select(*DOCUMENT_COLUMNS))
 
+    def apply_upsert(self, rebuilt: DataFrame, ids: DataFrame) -> None:
+        """Replace whole the documents of ``ids`` by ``rebuilt`` as a new snapshot."""
+        self.write_documents(upsert(self.read_documents(), rebuilt, new_ids=ids))
+
     def write_cursors(self, cursors: DataFrame) -> int:
         # One row per source at most, so a single file.
         return self.cursors.write(cursors.select("source", "updated_at", "last_id").coalesce(1))
@@ -83,3 +87,57 @@ def upsert_with_state(old: DataFrame, new: DataFrame) -> DataFrame:
              .drop("__had"))
     kept = old.join(new.select("id"), "id", "left_anti").withColumn("state", F.lit("kept"))
     return kept.unionByName(fresh.select(*kept.columns))
+
+
+class BucketedIndexStore(IndexStore):
+    """A document table that an upsert rewrites only where it changes.
+
+    Documents are partitioned into ``buckets`` by a hash of their id. An upsert finds the
+    buckets holding the affected ids (at most ``buckets`` values, collected), reads just
+    those partitions, replaces the affected documents whole, and overwrites only those
+    partitions (dynamic partition overwrite); every other bucket's files stay untouched.
+    A cycle stopped part-way leaves some buckets new and some old; since the cursors have
+    not moved, the next cycle rebuilds the same documents and rewrites the same buckets.
+    Cursors are kept as snapshots, written after the documents.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 256,
+                 base_documents: DataFrame | None = None, base_cursors: DataFrame | None = None):
+        super().__init__(spark, root, base_documents, base_cursors)
+        self.buckets = buckets
+        self.table_path = f"{self.root}/bucketed_documents"
+        self._started = False
+
+    def bucket(self, key: str = "id"):
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
+
+    def _exists(self) -> bool:
+        from docsync.sources.store import MARKER, exists
+        return exists(self.spark, f"{self.table_path}/{MARKER}")
+
+    def read_documents(self) -> DataFrame:
+        if not self._exists():
+            return super().read_documents()
+        return self.spark.read.schema(DOCUMENT_SCHEMA + ", bucket int").parquet(self.table_path) \
+            .select(*DOCUMENT_COLUMNS)
+
+    def write_documents(self, docs: DataFrame) -> int:
+        """Write the whole table (a full rebuild)."""
+        staged = docs.select(*DOCUMENT_COLUMNS, self.bucket().alias("bucket")).checkpoint(eager=True)
+        staged.write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
+        return 0
+
+    def apply_upsert(self, rebuilt: DataFrame, ids: DataFrame) -> None:
+        if not self._exists():
+            self.write_documents(upsert(self.read_documents(), rebuilt, new_ids=ids))
+            return
+        touched = [r[0] for r in ids.select(self.bucket().alias("b")).distinct().collect()]
+        if not touched:
+            return
+        old = (self.spark.read.schema(DOCUMENT_SCHEMA + ", bucket int").parquet(self.table_path)
+               .where(F.col("bucket").isin(touched)).select(*DOCUMENT_COLUMNS))
+        # Materialised first: the job reads and then replaces the same partitions.
+        fresh = (upsert(old, rebuilt, new_ids=ids)
+                 .select(*DOCUMENT_COLUMNS, self.bucket().alias("bucket")).checkpoint(eager=True))
+        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.table_path))

@@ -88,13 +88,12 @@ def run_cycle(store: IndexStore, catalogue: Catalogue, lookback: dt.timedelta |
     # Materialised once: the fan-out feeds three semi joins and the upsert.
     ids = affected_in_cycle(catalogue, cursors, bounds, lookback).select("id").checkpoint(eager=True)
     rebuilt = build_documents(catalogue, films=ids)
-    new_docs = upsert(store.read_documents(), rebuilt, new_ids=ids)
     if stop_at == "before_documents":
         raise StopRequested(stop_at)
     if stop_at == "during_documents":
-        _write_uncommitted(store.documents, new_docs)
+        _write_uncommitted(store.documents, upsert(store.read_documents(), rebuilt, new_ids=ids))
         raise StopRequested(stop_at)
-    store.write_documents(new_docs)
+    store.apply_upsert(rebuilt, ids)
     if stop_at == "after_documents":
         raise StopRequested(stop_at)
     store.write_cursors(next_cursors(old_cursor_table, bounds, spark))
@@ -149,7 +148,7 @@ def run_pass(store: IndexStore, catalogue: Catalogue, source: str,
     if deliver_dir is not None:
         batches = changes.ordered_batches(catalogue, films.select("id"), batch_size)
         bulk.export_batches(rebuilt.join(batches.select("id", "batch", "updated_at"), "id"), deliver_dir)
-    store.write_documents(upsert(store.read_documents(), rebuilt, new_ids=films))
+    store.apply_upsert(rebuilt, films)
     store.write_cursors(next_cursors(old_cursor_table, {source: bound}, spark))
     docs = store.read_documents()
     return docs.join(films.select("id"), "id", "left_semi")
@@ -178,7 +177,7 @@ def run_film_pass(store: IndexStore, catalogue: Catalogue, page_size: int = chan
     for first in range(1, last_page + 1, step):
         group = drained.where(F.col("page").between(first, first + step - 1))
         rebuilt = built.where(F.col("page").between(first, first + step - 1)).drop("page")
-        store.write_documents(upsert(store.read_documents(), rebuilt, new_ids=group))
+        store.apply_upsert(rebuilt, group)
         end = group.agg(F.max(F.struct("updated_at", "id")).alias("m")).first()["m"]
         store.write_cursors(next_cursors(store.read_cursors(), {"film_work": (end[0], end[1])}, spark))
     return store.read_documents().join(drained.select("id"), "id", "left_semi")

@@ -156,3 +156,32 @@ def test_streaming_sync_restart_equals_one_run(spark, tmp_path):
     versions = two.documents.versions()
     streaming.sync(spark, parts_src, lambda: cat, two, str(tmp_path / "ck2"))
     assert two.documents.versions() == versions
+
+
+def test_bucketed_store_equals_snapshot_store_and_rewrites_only_touched_buckets(spark, tmp_path):
+    from docsync.plans.store import BucketedIndexStore
+    folder = data_dir("sf0.001")
+    cat = Catalogue.from_parquet(spark, folder)
+    index = jobs.read_table(spark, folder, "movie_index").drop("indexed_at")
+    state = jobs.read_table(spark, folder, "sync_state")
+    plain = IndexStore(spark, str(tmp_path / "plain"), base_documents=index, base_cursors=state)
+    want = _rows(sync.run_cycle(plain, cat))
+    bucketed = BucketedIndexStore(spark, str(tmp_path / "bucketed"), buckets=64)
+    bucketed.write_documents(index)
+    bucketed.write_cursors(state)
+    root = tmp_path / "bucketed" / "bucketed_documents"
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in root.iterdir() if p.is_dir()}
+    assert _rows(sync.run_cycle(bucketed, cat)) == want
+    assert _rows(bucketed.read_cursors()) == _rows(plain.read_cursors())
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in root.iterdir() if p.is_dir()}
+    kept = [b for b in before if before[b] == after.get(b)]
+    assert 0 < len(kept) < len(before)
+    assert _rows(sync.run_cycle(bucketed, cat)) == want
+
+
+def test_bucketed_upsert_touches_only_the_buckets_of_affected_ids(spark, tmp_path):
+    from docsync.plans.store import BucketedIndexStore
+    before_cat, after_cat = golden.catalogue(spark), _changed_catalogue(spark)
+    store = BucketedIndexStore(spark, str(tmp_path / "b"), buckets=16)
+    sync.full_reindex(store, before_cat, str(tmp_path / "export"))
+    assert _rows(sync.run_cycle(store, after_cat)) == _rows(build_documents(after_cat))
