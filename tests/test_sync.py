@@ -185,3 +185,21 @@ def test_bucketed_upsert_touches_only_the_buckets_of_affected_ids(spark, tmp_pat
     store = BucketedIndexStore(spark, str(tmp_path / "b"), buckets=16)
     sync.full_reindex(store, before_cat, str(tmp_path / "export"))
     assert _rows(sync.run_cycle(store, after_cat)) == _rows(build_documents(after_cat))
+
+
+def test_periodic_cycles_settle_and_zero_lookback_equals_plain_cycle(spark, tmp_path):
+    import datetime as dt
+    folder = data_dir("sf0.001")
+    cat = Catalogue.from_parquet(spark, folder)
+    index = jobs.read_table(spark, folder, "movie_index").drop("indexed_at")
+    # Cursors without an id tie-break, so a zero look-back reads exactly the new rows.
+    state = jobs.read_table(spark, folder, "sync_state").withColumn("last_id", F.lit(None).cast("string"))
+    one = IndexStore(spark, str(tmp_path / "one"), base_documents=index, base_cursors=state)
+    want = _rows(sync.run_cycle(one, cat))
+    loop = IndexStore(spark, str(tmp_path / "loop"), base_documents=index, base_cursors=state)
+    calls = []
+    got = sync.run_periodic(loop, lambda: calls.append(1) or cat, interval_seconds=0, max_cycles=3)
+    assert _rows(got) == want and len(calls) == 3
+    assert _rows(loop.read_cursors()) == _rows(one.read_cursors())
+    zero = IndexStore(spark, str(tmp_path / "zero"), base_documents=index, base_cursors=state)
+    assert _rows(sync.run_cycle(zero, cat, lookback=dt.timedelta(0))) == want
