@@ -102,7 +102,9 @@ def affected_per_upsert(change_log: DataFrame, film_work: DataFrame, person_film
 def approx_affected_per_day(change_log: DataFrame, film_work: DataFrame, person_film_work: DataFrame,
                             genre_film_work: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Per UTC commit day, the approximate number of distinct films its upserts reach."""
-    log = dedup(change_log).withColumn("day", F.to_date("committed_at"))
+    # The UTC day from epoch microseconds, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("committed_at") / F.lit(86_400_000_000)).cast("int"))
+    log = dedup(change_log).withColumn("day", utc_day)
     reached = affected_per_upsert(log, film_work, person_film_work, genre_film_work, ["day"])
     days = log.where(F.col("op") == "upsert").select("day").distinct()
     counts = reached.groupBy("day").agg(F.approx_count_distinct("id", rsd).alias("films"))

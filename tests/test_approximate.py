@@ -90,3 +90,14 @@ def test_repair_payload_resends_stale_and_missing(spark):
     for i, r in got.items():
         assert r.reason == ("stale" if i in stale else "missing")
         assert json.loads(r.source_line) == fresh[i]
+
+
+def test_days_are_utc_whatever_the_session_zone(spark):
+    folder = data_dir("sf0.001")
+    utc = {r.day: r.films for r in jobs.approx_affected_count(spark, folder).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = {r.day: r.films for r in jobs.approx_affected_count(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
