@@ -84,10 +84,19 @@ def russian_stem(tokens: pd.Series) -> pd.Series:
 _RU_STOP = frozenset(RUSSIAN_STOP_WORDS)
 
 
+def _strip_possessive_word(term: str) -> str:
+    return term[:-2] if len(term) > 2 and term[-2:] in ("'s", "’s") else term
+
+
 def _chain_after_english_stop(token: str) -> str | None:
-    term = porter_word(token)
-    if len(term) > 2 and term[-2:] in ("'s", "’s"):
-        term = term[:-2]
+    term = _strip_possessive_word(porter_word(token))
+    if term in _RU_STOP:
+        return None
+    return russian_word(term)
+
+
+def _chain_possessive_first(token: str) -> str | None:
+    term = porter_word(_strip_possessive_word(token))
     if term in _RU_STOP:
         return None
     return russian_word(term)
@@ -99,12 +108,23 @@ def _stem_chain(tokens: pd.Series) -> pd.Series:
     return _map_distinct(tokens, _chain_after_english_stop)
 
 
-def analyze(tokens: DataFrame, token_col: str = "token") -> DataFrame:
-    """Replace ``token_col`` by ``term`` through the chain; removed tokens leave gaps in pos."""
+@pandas_udf(StringType())
+def _stem_chain_possessive_first(tokens: pd.Series) -> pd.Series:
+    """As ``_stem_chain`` with the possessive removed before the Porter stem."""
+    return _map_distinct(tokens, _chain_possessive_first)
+
+
+def analyze(tokens: DataFrame, token_col: str = "token", possessive_first: bool = False) -> DataFrame:
+    """Replace ``token_col`` by ``term`` through the chain; removed tokens leave gaps in pos.
+
+    By default the Porter stem runs before the possessive step, as the index's analyser
+    declares (so ``pilot's`` gives ``pilot'``); ``possessive_first`` swaps the two.
+    """
     kept = tokens.where(drop_english_stop(F.col(token_col)))
+    chain = _stem_chain_possessive_first if possessive_first else _stem_chain
     # Non-deterministic for the optimizer only: it stops the null filter below from being
     # pushed under the projection, which would run the UDF twice.
-    termed = kept.withColumn("term", _stem_chain.asNondeterministic()(F.col(token_col)))
+    termed = kept.withColumn("term", chain.asNondeterministic()(F.col(token_col)))
     return termed.where(F.col("term").isNotNull()).drop(token_col)
 
 
@@ -150,7 +170,7 @@ def term_table(docs: DataFrame, fields: tuple[str, ...] = TERM_FIELDS) -> DataFr
     return terms.groupBy("field", "term", "id").agg(F.count("*").alias("tf"))
 
 
-def query_terms(requests: DataFrame) -> DataFrame:
+def query_terms(requests: DataFrame, possessive_first: bool = False) -> DataFrame:
     """(query_id, pos, term) of every search request, pos counting unfiltered tokens."""
     tokens = tokenize(requests.select("query_id", "query_text"), "query_text", ["query_id"])
-    return analyze(tokens).select("query_id", "pos", "term")
+    return analyze(tokens, possessive_first=possessive_first).select("query_id", "pos", "term")

@@ -226,3 +226,10 @@ def test_approximate_term_jobs(spark, small):
         assert len(top[f]) == min(100, len(ranked))
         for t, v in top[f].items():
             assert v == df[(f, t)] and v >= 0.99 * kth
+
+
+def test_possessive_step_order_is_a_parameter(spark):
+    df = spark.createDataFrame([(1, "pilot's village’s")], "query_id bigint, query_text string")
+    default = [r.term for r in analysis.query_terms(df).orderBy("pos").collect()]
+    swapped = [r.term for r in analysis.query_terms(df, possessive_first=True).orderBy("pos").collect()]
+    assert default == ["pilot'", "village’"] and swapped == ["pilot", "villag"]
