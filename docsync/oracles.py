@@ -62,6 +62,7 @@ SQL_FILES = {
     "film_genre_join": "operators/film_genre_join.sql",
     "index_lag": "operators/index_lag.sql",
     "bulk_error_report": "operators/bulk_error_report.sql",
+    "stale_documents": "operators/stale_documents.sql",
     "streaming_latest_changes": "operators/latest_change_per_key.sql",
     "streaming_cursor": "streaming/streaming_cursor.sql",
     "streaming_affected_films": "streaming/streaming_affected_films.sql",
