@@ -63,6 +63,8 @@ SQL_FILES = {
     "index_lag": "operators/index_lag.sql",
     "bulk_error_report": "operators/bulk_error_report.sql",
     "stale_documents": "operators/stale_documents.sql",
+    "strict_validation": "operators/strict_validation.sql",
+    "validation_reject_summary": "operators/validation_reject_summary.sql",
     "streaming_latest_changes": "operators/latest_change_per_key.sql",
     "streaming_cursor": "streaming/streaming_cursor.sql",
     "streaming_affected_films": "streaming/streaming_affected_films.sql",
