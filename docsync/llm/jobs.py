@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from docsync.llm.decontamination import find_contamination
 from docsync.llm.exact_dedup import exact_duplicates
+from docsync.llm.near_dedup import near_duplicates
 from docsync.llm.secrets import scan_secrets, span_list, train_ratio, training_samples
 from docsync.llm.sharding import assign_shards
 from docsync.llm.staging import table
+from docsync.llm.substring_dedup import drop_repeated_passages
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +43,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many words lie in passages of 35 words or more found elsewhere too."""
+    found = drop_repeated_passages(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of near copies it belongs to."""
+    return near_duplicates(table(spark, data_dir, "documents"))
