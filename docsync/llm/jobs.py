@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from docsync.llm.decontamination import find_contamination
 from docsync.llm.exact_dedup import exact_duplicates
 from docsync.llm.near_dedup import near_duplicates
+from docsync.llm.packing import pack_documents
+from docsync.llm.quality import score_quality
 from docsync.llm.secrets import scan_secrets, span_list, train_ratio, training_samples
 from docsync.llm.sharding import assign_shards
 from docsync.llm.staging import table
 from docsync.llm.substring_dedup import drop_repeated_passages
+from docsync.llm.toxicity import score_toxicity
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +57,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of near copies it belongs to."""
     return near_duplicates(table(spark, data_dir, "documents"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from three quarters of the labelled ones."""
+    labels = table(spark, data_dir, "labels").filter(~_held_out(4, 2))
+    scores = score_toxicity(table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", _held_out(4, 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from four fifths of the labelled ones."""
+    labels = table(spark, data_dir, "labels").filter(~_held_out(5, 0))
+    scores = score_quality(table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", _held_out(5, 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces, packed into training sequences of at most 1024 tokens."""
+    return pack_documents(table(spark, data_dir, "documents"))

@@ -98,3 +98,17 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
 def doc_numbers(first_words: np.ndarray) -> np.ndarray:
     """The row of each word, from each text's first word number."""
     return np.repeat(np.arange(len(first_words) - 1), np.diff(first_words))
+
+
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``words``, but runs of ASCII punctuation stand apart; also tells which tokens are words."""
+    letter = (data >= 128) | ((data >= 48) & (data <= 57)) | (((data | 32) >= 97) & ((data | 32) <= 122))
+    kind = np.where(letter, 2, np.where(data > 32, 1, 0)).astype(np.int8)
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    edge[1:-1] |= kind[1:] != kind[:-1]
+    bounds = np.flatnonzero(edge)
+    starts, ends = bounds[:-1], bounds[1:]
+    full = kind[starts] > 0
+    starts, ends = starts[full], ends[full]
+    return starts, ends, np.searchsorted(starts, offsets), kind[starts] == 2
