@@ -14,6 +14,7 @@ from docsync.llm.secrets import scan_secrets, span_list, train_ratio, training_s
 from docsync.llm.sharding import assign_shards
 from docsync.llm.staging import table
 from docsync.llm.substring_dedup import drop_repeated_passages
+from docsync.llm.suffix_dedup import drop_repeated_strings
 from docsync.llm.toxicity import score_toxicity
 
 
@@ -82,3 +83,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces, packed into training sequences of at most 1024 tokens."""
     return pack_documents(table(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many bytes lie in strings of 200 bytes or more found elsewhere too."""
+    found = drop_repeated_strings(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
