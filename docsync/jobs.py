@@ -8,6 +8,7 @@ write it below the shared folder named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from docsync.operators import documents as docs_ops
 from docsync.plans import maintenance, sync
 from docsync.plans.store import IndexStore, index_documents
 from docsync.session import new_work_dir
-from docsync.sources.catalog import Catalogue, read_table, table_path
+from docsync.sources.catalog import Catalogue, read_table, split_by_key_ranges, table_path
 from docsync.streaming import changes as stream_changes
 
 
@@ -331,24 +332,18 @@ def submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
                                          f"{store.root}/quarantine")
 
 
-def relational_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows read from each catalogue table with its fixed schema, counted per key range.
+def relational_scan(spark: SparkSession, data_dir: str, splits: int = 4) -> DataFrame:
+    """Rows of each catalogue table, read with its fixed schema in key ranges.
 
-    Each table is read once; its rows are tagged with the key range a split database read
-    would fetch them in (``key_range_predicates``) and the per-range counts add up to the
-    table's row count, so a split read loses and repeats nothing.
+    Each range is a read of its own that takes the key column only, as a split database read
+    would be; the ranges' counts add up to the table's rows.
     """
-    from docsync.sources.catalog import CATALOGUE_TABLES, range_label
     keys = {"film_work": "id", "person": "id", "genre": "id",
             "person_film_work": "film_work_id", "genre_film_work": "film_work_id"}
-    parts = []
-    for t in CATALOGUE_TABLES:
-        per_range = read_table(spark, data_dir, t).groupBy(range_label(keys[t]).alias("key_range")).count()
-        parts.append(per_range.select(F.lit(t).alias("table_name"), "count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table_name").agg(F.sum("count").cast("bigint").alias("row_count"))
+    parts = [part.select(F.lit(name).alias("table_name"))
+             for name, key in keys.items()
+             for part in split_by_key_ranges(read_table(spark, data_dir, name).select(key), key, splits)]
+    return reduce(DataFrame.unionAll, parts).groupBy("table_name").agg(F.count("*").alias("row_count"))
 
 
 # ---------------------------------------------------------------- text analysis and search

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
+from docsync.operators.json_text import parsed_json
 from docsync.operators.ordering import global_index
 
 INDEX_NAME = "movies"
@@ -108,7 +109,7 @@ def error_report(responses: DataFrame) -> DataFrame:
     an object: it counts under ``response_failed``. Otherwise each item holding an error
     object under any action key counts once under that error's type.
     """
-    v = F.try_parse_json("body")
+    v = parsed_json(responses, "body")
     parsed = responses.select("response_id", "http_status", v.alias("v"))
     is_obj = F.coalesce(F.call_function("schema_of_variant", F.col("v")).startswith("OBJECT"), F.lit(False))
     ok_status = F.col("http_status").between(200, 299)

@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsync.operators.documents import DOCUMENT_COLUMNS, document_types
+from docsync.operators.json_text import parsed_json
 
 TEXT_FIELDS = ("id", "title", "description")
 LIST_FIELDS = ("genres", "directors_names", "actors_names", "writers_names")
 PEOPLE_FIELDS = ("directors", "actors", "writers")
 PERSON_KEYS = ("id", "name")
 
+# A number in a string; casts would also take Java's suffixes and hexadecimal forms.
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def _type(v: Column) -> Column:
     return F.call_function("schema_of_variant", v)
@@ -48,10 +52,7 @@ def _keys(v: Column) -> Column:
 
 def parse_payloads(submissions: DataFrame) -> DataFrame:
     """Add ``__v``, the payload as VARIANT (null when null or not JSON)."""
-    spark = submissions.sparkSession
-    # Objects with a repeated key are still JSON; the last value wins, as in common parsers.
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return submissions.withColumn("__v", F.try_parse_json("payload"))
+    return submissions.withColumn("__v", parsed_json(submissions, "payload"))
 
 
 def verdict_columns(v: Column, payload: Column) -> list[Column]:
@@ -79,7 +80,7 @@ def verdict_columns(v: Column, payload: Column) -> list[Column]:
     rt = _type(rating)
     rating_num = F.call_function("try_variant_get", rating, F.lit("$"), F.lit("double"))
     rating_ok = (rating.isNull() | (rt == "VOID") | _is_number(rt)
-                 | ((rt == "STRING") & rating_num.isNotNull() & ~F.isnan(rating_num)
+                 | ((rt == "STRING") & F.call_function("try_variant_get", rating, F.lit("$"), F.lit("string")).rlike(NUMBER)
                     & (F.abs(rating_num) != F.lit(float("inf")))))
     wrong = wrong | ~F.coalesce(rating_ok, F.lit(False))
     for f in LIST_FIELDS:

@@ -12,7 +12,6 @@ _ROOT = Path(__file__).parent
 
 # Job name -> SQL file, relative to the package.
 SQL_FILES = {
-    "film_documents": "operators/film_documents.sql",
     "role_names": "operators/role_names.sql",
     "role_objects": "operators/role_objects.sql",
     "genre_names": "operators/genre_names.sql",
@@ -39,36 +38,21 @@ SQL_FILES = {
     "sort_by_title": "operators/sort_by_title.sql",
     "genre_facets": "operators/genre_facets.sql",
     "keyword_filter": "operators/keyword_filter.sql",
-    "incremental_sync": "plans/incremental_sync.sql",
-    "sync_restart": "plans/incremental_sync.sql",
-    "periodic_sync": "plans/incremental_sync.sql",
-    "lookback_sync": "plans/lookback_sync.sql",
-    "person_pass": "plans/person_pass.sql",
-    "genre_pass": "plans/genre_pass.sql",
-    "film_pass": "plans/film_pass.sql",
-    "document_upsert": "plans/document_upsert.sql",
     "apply_deletes": "plans/apply_deletes.sql",
     "relational_scan": "plans/relational_scan.sql",
-    "full_reindex": "operators/film_documents.sql",
-    "bulk_readback": "operators/film_documents.sql",
     "cursor_resume": "operators/changed_rows.sql",
     "corpus_tokens": "operators/corpus_tokens.sql",
     "stopword_filter": "operators/stopword_filter.sql",
     "strip_possessive": "operators/strip_possessive.sql",
-    "field_defaults": "operators/field_defaults.sql",
-    "film_record": "operators/film_record.sql",
-    "document_projection": "operators/film_documents.sql",
     "film_person_join": "operators/film_person_join.sql",
     "film_genre_join": "operators/film_genre_join.sql",
     "index_lag": "operators/index_lag.sql",
     "bulk_error_report": "operators/bulk_error_report.sql",
-    "stale_documents": "operators/stale_documents.sql",
     "strict_validation": "operators/strict_validation.sql",
     "validation_reject_summary": "operators/validation_reject_summary.sql",
     "streaming_latest_changes": "operators/latest_change_per_key.sql",
     "streaming_cursor": "streaming/streaming_cursor.sql",
     "streaming_affected_films": "streaming/streaming_affected_films.sql",
-    "streaming_sync": "streaming/streaming_sync.sql",
 }
 
 

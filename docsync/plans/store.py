@@ -42,11 +42,13 @@ class IndexStore:
 
     def read_documents(self) -> DataFrame:
         docs = self.documents.read(schema=DOCUMENT_SCHEMA)
-        if docs is None:
-            if self.base_documents is not None:
-                return self.base_documents
-            return self.spark.createDataFrame([], DOCUMENT_SCHEMA)
-        return docs
+        return self.starting_documents() if docs is None else docs
+
+    def starting_documents(self) -> DataFrame:
+        """The index before any snapshot."""
+        if self.base_documents is not None:
+            return self.base_documents
+        return self.spark.createDataFrame([], DOCUMENT_SCHEMA)
 
     def read_cursors(self) -> DataFrame | None:
         cursors = self.cursors.read(schema=CURSOR_SCHEMA)
@@ -56,7 +58,12 @@ class IndexStore:
         return self.documents.write(docs.select(*DOCUMENT_COLUMNS))
 
     def apply_upsert(self, rebuilt: DataFrame, ids: DataFrame) -> None:
-        """Replace whole the documents of ``ids`` by ``rebuilt`` as a new snapshot."""
+        """Replace whole the documents of ``ids`` by ``rebuilt`` as a new snapshot.
+
+        Without ids nothing is written.
+        """
+        if ids.isEmpty():
+            return
         self.write_documents(upsert(self.read_documents(), rebuilt, new_ids=ids))
 
     def write_cursors(self, cursors: DataFrame) -> int:

@@ -187,16 +187,17 @@ def full_reindex(store: IndexStore, catalogue: Catalogue, export_dir: str) -> Da
     """Rebuild every document, write the document table and the NDJSON export, then the
     cursors: per source the greatest (updated_at, id), null when no row has a time."""
     spark = store.spark
-    docs = build_documents(catalogue)
-    store.write_documents(docs)
-    bulk.export(store.read_documents(), export_dir)
+    # Cursors first: a row that arrives during the rebuild is then new to the next cycle.
     parts = []
     for s in SOURCES:
         top = (catalogue.table(s).where(F.col("updated_at").isNotNull())
                .agg(F.max(F.struct("updated_at", "id")).alias("m")))
         parts.append(top.select(F.lit(s).alias("source"), F.col("m.updated_at").alias("updated_at"),
                                 F.col("m.id").alias("last_id")))
-    cursors = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    cursors = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint(eager=True)
+    docs = build_documents(catalogue)
+    store.write_documents(docs)
+    bulk.export(store.read_documents(), export_dir)
     store.write_cursors(cursors)
     return store.read_documents()
 

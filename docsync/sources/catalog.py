@@ -6,6 +6,7 @@ lets the parquet scan prune columns and push filters down.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +64,15 @@ class Catalogue:
 
     @classmethod
     def from_jdbc(cls, spark: SparkSession, url: str, properties: dict | None = None,
-                  splits: int = 16) -> "Catalogue":
-        """The same tables read from a database, each read split into key ranges."""
+                  splits: int = 16, database_schema: str | None = None) -> "Catalogue":
+        """The same tables read from a database, each read split into key ranges.
+
+        ``database_schema`` names the schema that holds the tables, if not the default one.
+        """
         keys = {"film_work": "id", "person": "id", "genre": "id",
                 "person_film_work": "film_work_id", "genre_film_work": "film_work_id"}
-        return cls(*(read_jdbc_table(spark, url, name, keys[name], properties, splits=splits)
+        return cls(*(read_jdbc_table(spark, url, name, keys[name], properties, splits=splits,
+                                     database_schema=database_schema)
                      for name in CATALOGUE_TABLES))
 
     def tables(self) -> dict[str, DataFrame]:
@@ -79,31 +84,31 @@ class Catalogue:
 
 def read_jdbc_table(spark: SparkSession, url: str, name: str, key: str = "id",
                     properties: dict | None = None, schema: str | None = None,
-                    splits: int = 16) -> DataFrame:
+                    splits: int = 16, database_schema: str | None = None) -> DataFrame:
     """Read a catalogue table from a database, split into key ranges.
 
-    Keys are text (lower-case UUIDs), so the read is cut with ``predicates`` on the key's
-    leading characters instead of numeric bounds; the ranges cover every string and NULL
+    Keys are UUIDs, so the read is cut with ``predicates`` between whole UUIDs instead of
+    numeric bounds; the ranges cover every string and NULL
     exactly once, so the split read equals an unsplit one.
     """
     predicates = key_range_predicates(key, splits)
     reader = spark.read
     if schema or name in SCHEMAS:
         reader = reader.option("customSchema", schema or SCHEMAS[name])
-    return reader.jdbc(url, name, predicates=predicates, properties=properties or {})
+    table = f"{database_schema}.{name}" if database_schema else name
+    return reader.jdbc(url, table, predicates=predicates, properties=properties or {})
 
 
 def key_range_predicates(key: str, splits: int = 16) -> list[str]:
-    """SQL predicates that partition all values of a text key into ``splits`` ranges.
+    """SQL predicates that partition all values of a UUID key into ``splits`` ranges.
 
-    The bounds are evenly spaced over the hexadecimal alphabet that UUID text starts with;
-    the first range is open below and the last open above, and one more predicate takes
-    NULL keys, so no row is lost or read twice whatever the key holds.
+    Bounds are whole UUIDs, evenly spaced, so they suit text and UUID columns alike. The first
+    range is open below and the last open above, and one more predicate takes NULL keys, so no
+    row is lost or read twice whatever the key holds.
     """
-    alphabet = "0123456789abcdef"
-    splits = max(1, min(splits, len(alphabet)))
-    step = len(alphabet) / splits
-    bounds = [alphabet[int(round(i * step))] for i in range(1, splits)]
+    if splits < 1:
+        raise ValueError("splits must be at least 1")
+    bounds = [str(uuid.UUID(int=(i << 128) // splits)) for i in range(1, splits)]
     preds = []
     lower = None
     for bound in bounds + [None]:
@@ -119,13 +124,6 @@ def key_range_predicates(key: str, splits: int = 16) -> list[str]:
 
 
 def split_by_key_ranges(df: DataFrame, key: str, splits: int = 16) -> list[DataFrame]:
-    """The same key ranges applied to any DataFrame (used to check split reads)."""
+    """The same key ranges applied to any DataFrame ."""
     return [df.where(F.expr(p)) for p in key_range_predicates(key, splits)]
 
-
-def range_label(key: str, splits: int = 16):
-    """The index of the key range (of ``key_range_predicates``) each row falls in."""
-    expr = F.lit(None).cast("int")
-    for i, pred in reversed(list(enumerate(key_range_predicates(key, splits)))):
-        expr = F.when(F.expr(pred), F.lit(i)).otherwise(expr)
-    return expr

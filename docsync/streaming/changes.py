@@ -170,7 +170,7 @@ def sync(spark: SparkSession, log_path: str, load_catalogue, store: IndexStore,
                    .checkpoint(eager=True))
         version = batch_id + 1
         base = store.documents.latest_version(before=version)
-        old = store.documents.read(base) if base is not None else store.read_documents()
+        old = store.documents.read(base) if base is not None else store.starting_documents()
         rebuilt = build_documents(catalogue, films=reached)
         store.documents.write(upsert(old, rebuilt, new_ids=reached), version)
 

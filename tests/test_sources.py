@@ -1,7 +1,9 @@
-from pyspark.sql import functions as F
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from docsync import jobs
-from docsync.sources.catalog import key_range_predicates, range_label, read_table, split_by_key_ranges
+from docsync.sources.catalog import key_range_predicates, read_table, split_by_key_ranges
 from tests.conftest import data_dir
 
 
@@ -9,12 +11,12 @@ def test_key_ranges_cover_every_value_once(spark):
     # Keys of every shape, including ones outside the UUID alphabet.
     keys = ["", "0", "00ab", "7f", "8", "a", "f", "fff", "g", "Z", "~", "é", "ж", None, "9-x", "b" * 40]
     df = spark.createDataFrame([(k,) for k in keys], "id string")
-    parts = split_by_key_ranges(df, "id", 16)
-    seen = [r.id for p in parts for r in p.collect()]
-    assert sorted(seen, key=repr) == sorted(keys, key=repr)
-    labels = df.select(range_label("id").alias("r")).collect()
-    assert all(r.r is not None for r in labels)
-    assert len(key_range_predicates("id", 4)) == 5
+    for splits in (1, 16, 200):
+        parts = split_by_key_ranges(df, "id", splits)
+        assert len(parts) == splits + 1
+        seen = [r.id for r in reduce(DataFrame.unionAll, parts).collect()]
+        assert sorted(seen, key=repr) == sorted(keys, key=repr)
+    assert key_range_predicates("id", 2)[0] == "id < '80000000-0000-0000-0000-000000000000'"
 
 
 def test_relational_scan_counts_whole_tables(spark):

@@ -203,3 +203,21 @@ def test_periodic_cycles_settle_and_zero_lookback_equals_plain_cycle(spark, tmp_
     assert _rows(loop.read_cursors()) == _rows(one.read_cursors())
     zero = IndexStore(spark, str(tmp_path / "zero"), base_documents=index, base_cursors=state)
     assert _rows(sync.run_cycle(zero, cat, lookback=dt.timedelta(0))) == want
+
+
+def test_each_job_leaves_current_or_untouched_documents(spark):
+    """Documents are today's where a job rebuilds them and the export's everywhere else."""
+    folder = data_dir("sf0.001")
+    today = {r.id: r for r in jobs.film_documents(spark, folder).collect()}
+    columns = jobs.film_documents(spark, folder).columns
+    before = {r.id: r for r in spark.read.parquet(f"{folder}/movie_index.parquet").select(*columns).collect()}
+    reached = {r.id for r in jobs.affected_films(spark, folder).select("id").collect()}
+    after = jobs.incremental_sync(spark, folder).select(*columns).collect()
+    assert {r.id for r in after} == set(before) | reached
+    assert all(r == (today if r.id in reached else before)[r.id] for r in after)
+    for job in (jobs.lookback_sync, jobs.film_pass, jobs.person_pass, jobs.genre_pass, jobs.streaming_sync):
+        rows = job(spark, folder).select(*columns).collect()
+        assert rows and len({r.id for r in rows}) == len(rows)
+        assert all(r in (today.get(r.id), before.get(r.id)) for r in rows), job.__name__
+    rebuilt = {r.id: r for r in jobs.full_reindex(spark, folder).select(*columns).collect()}
+    assert rebuilt == today

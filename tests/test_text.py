@@ -233,3 +233,8 @@ def test_possessive_step_order_is_a_parameter(spark):
     default = [r.term for r in analysis.query_terms(df).orderBy("pos").collect()]
     swapped = [r.term for r in analysis.query_terms(df, possessive_first=True).orderBy("pos").collect()]
     assert default == ["pilot'", "village’"] and swapped == ["pilot", "villag"]
+
+
+def test_a_long_run_of_y_is_stemmed():
+    from docsync.functions.porter import stem
+    assert stem("y" * 100_000).startswith("yyy")

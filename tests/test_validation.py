@@ -3,7 +3,7 @@ import json
 import pyarrow.parquet as pq
 
 from docsync import jobs
-from docsync.operators import validation
+from docsync.operators import bulk, validation
 from docsync.plans.store import IndexStore
 from docsync.plans import maintenance
 from tests.conftest import data_dir
@@ -126,3 +126,23 @@ def test_latest_valid_submission_wins(spark):
     ], "submission_id bigint, received_at timestamp, payload string")
     docs = validation.latest_valid_documents(validation.validate(subs)).collect()
     assert [(r.id, r.title) for r in docs] == [("x", "new")]
+
+
+def test_only_whole_json_texts_and_plain_numbers_pass(spark):
+    cases = {'{"id":"a"} trailing': "malformed", '{"id":"a"}{"id":"b"}': "malformed", '{"id":"a"},{"id":"b"}': "malformed",
+             "": "malformed", '{"id":"a","id":"b"}': None, '{"imdb_rating":"8d"}': "wrong_type",
+             '{"imdb_rating":"0x1p3"}': "wrong_type", '{"imdb_rating":" 7.5 "}': None, '{"imdb_rating":"1e1"}': None}
+    rows = spark.createDataFrame(list(enumerate(cases)), "submission_id bigint, payload string")
+    got = {r.submission_id: r.reason for r in validation.verdicts(rows).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
+def test_bulk_errors_do_not_depend_on_earlier_queries(spark):
+    # Responses made up for the test: a repeated key, and text after the body.
+    bodies = ['{"items":[{"index":{"error":{"type":"a","type":"b"}}}]}', '{} more']
+    rows = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "response_id bigint, http_status int, body string")
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    for _ in range(2):
+        got = {(r.error_type, r.items, r.responses) for r in bulk.error_report(rows).collect()}
+        assert got == {("b", 1, 1), ("response_failed", 0, 1)}
+        validation.verdicts(spark.createDataFrame([(1, "{}")], "submission_id bigint, payload string")).collect()
