@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsync.llm import text_arrays as ta
+
+# Texts are read in small blocks here, since the driver has to hold their arrays.
+FIT_BLOCK = 1 << 18
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
                     id_col: str = "doc_id", text_col: str = "text") -> pa.Table:
@@ -15,3 +23,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int,
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(rows))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return texts.join(F.broadcast(picked), "doc_id").orderBy("doc_id").toArrow()
+
+
+def sample_blocks(sample: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The sample's texts in blocks: number of the first row, bytes and offsets."""
+    seen = 0
+    for chunk in sample["text"].chunks:
+        for first, data, offsets in ta.blocks(chunk, FIT_BLOCK):
+            yield seen + first, data, offsets
+        seen += len(chunk)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.llm import text_arrays as ta
-from docsync.llm.labelled import labelled_sample
+from docsync.llm.labelled import labelled_sample, sample_blocks
 from docsync.llm.staging import whole_text
 
 BUCKETS = 1 << 18
@@ -49,15 +49,12 @@ def fit(sample: pa.Table, epochs: int = 4, rate: float = 2.0, l1: float = 0.02,
 
     examples = []
     labels = sample["label"].to_numpy()
-    seen = 0
-    for chunk in sample["text"].chunks:
-        for first, data, offsets in ta.blocks(chunk):
-            row, bucket, value = features(data, offsets)
-            cuts = np.searchsorted(row, np.arange(len(offsets)))
-            for i in range(len(offsets) - 1):
-                at = np.append(bucket[cuts[i]:cuts[i + 1]], BUCKETS)
-                examples.append((at, np.append(value[cuts[i]:cuts[i + 1]], 1.0), labels[seen + first + i]))
-        seen += len(chunk)
+    for first, data, offsets in sample_blocks(sample):
+        row, bucket, value = features(data, offsets)
+        cuts = np.searchsorted(row, np.arange(len(offsets)))
+        for i in range(len(offsets) - 1):
+            at = np.append(bucket[cuts[i]:cuts[i + 1]], BUCKETS)
+            examples.append((at, np.append(value[cuts[i]:cuts[i + 1]], 1.0), labels[first + i]))
     order = np.random.default_rng(7)
     for _ in range(epochs):
         for i in order.permutation(len(examples)):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from docsync.llm import text_arrays as ta
-from docsync.llm.labelled import labelled_sample
+from docsync.llm.labelled import labelled_sample, sample_blocks
 from docsync.llm.staging import whole_text
 
 BLOCK = 64
@@ -41,12 +41,10 @@ def term_counts(data: np.ndarray, offsets: np.ndarray, terms: np.ndarray | None
 
 
 def _sample_counts(sample: pa.Table, terms: np.ndarray | None = None):
-    parts, seen = [], 0
-    for chunk in sample["text"].chunks:
-        for first, data, offsets in ta.blocks(chunk):
-            doc, term, count = term_counts(data, offsets, terms)
-            parts.append((doc + seen + first, term, count))
-        seen += len(chunk)
+    parts = []
+    for first, data, offsets in sample_blocks(sample):
+        doc, term, count = term_counts(data, offsets, terms)
+        parts.append((doc + first, term, count))
     return [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [np.zeros(0, np.uint64)] * 3
 
 
