@@ -4,17 +4,19 @@ A text is the multiset of its word shingles. Every shingle owns a Poisson proces
 in time and weight, cut into weight levels that double in height; a text sees the points
 below its own count of the shingle. The first point to reach each signature component is
 kept, so two texts agree in a component with probability equal to their weighted Jaccard
-similarity. Texts that agree in a whole band meet and have their multisets compared.
+similarity. Texts that agree in a whole band meet; unless their signatures rule it out, their
+multisets are compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -75,11 +77,32 @@ def signatures(doc: np.ndarray, hashes: np.ndarray, counts: np.ndarray, docs: in
     return first.reshape(docs, size)
 
 
+def _sketches(times: np.ndarray) -> np.ndarray:
+    """Two hashed bits of every signature component, packed into whole 64-bit numbers by text."""
+    hashes = ta.mixed(times.view(np.uint64))
+    bits = np.stack([hashes & np.uint64(1), hashes >> np.uint64(1) & np.uint64(1)], axis=2).reshape(len(times), -1)
+    packed = np.packbits(np.pad(bits.astype(bool), ((0, 0), (0, -bits.shape[1] % 64))), axis=1)
+    return np.ascontiguousarray(packed).view(np.int64)
+
+
+def _may_be_similar(components: int, similarity: float) -> Column:
+    """Whether the sketches of two texts leave room for ``similarity``.
+
+    A component that differs changes one of its two bits on average. Pairs are ruled out at
+    six standard deviations above the changes that texts of exactly ``similarity`` show.
+    """
+    apart = 1 - similarity
+    most = components * apart + 6 * math.sqrt(components * (1.5 * apart - apart * apart))
+    changed = F.zip_with("leader_sketch", "sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(changed, F.lit(0), lambda total, n: total + n) <= most
+
+
 def _sign(shingle: int, bands: int, rows: int, similarity: float):
-    """Per text: a hash of its multiset, and its band keys.
+    """Per text: a hash of its multiset, a sketch of its signature, and its band keys.
 
     Similar multisets differ in size by ``similarity`` at most, so each text joins the groups
-    of its own size class and the next, and never meets texts too long or short for it.
+    of its own size class (the first ``bands`` keys) and the next (the others), and never meets
+    texts too long or short for it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +111,11 @@ def _sign(shingle: int, bands: int, rows: int, similarity: float):
                 doc, hashes, counts = _shingles(data, offsets, shingle)
                 content = np.zeros(n, np.uint64)
                 np.add.at(content, doc, ta.mixed(hashes + counts.astype(np.uint64)))
-                times = signatures(doc, hashes, counts, n, bands * rows).view(np.uint64).reshape(n, bands, rows)
+                times = signatures(doc, hashes, counts, n, bands * rows)
+                sketches = _sketches(times)
+                width = sketches.shape[1]
+                sketches = pa.FixedSizeListArray.from_arrays(pa.array(sketches.reshape(-1)), width)
+                times = times.view(np.uint64).reshape(n, bands, rows)
                 keys = np.broadcast_to(np.arange(1, bands + 1, dtype=np.uint64), (n, bands))
                 for row in range(rows):
                     keys = ta.mixed(keys + times[:, :, row])
@@ -99,8 +126,9 @@ def _sign(shingle: int, bands: int, rows: int, similarity: float):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[at:at + n],
                      batch.column("doc_key")[at:at + n],
-                     pa.array(content.view(np.int64)), keys.cast(pa.list_(pa.int64()))],
-                    ["doc_id", "doc_key", "content", "bands"])
+                     pa.array(content.view(np.int64)), sketches.cast(pa.list_(pa.int64())),
+                     keys.cast(pa.list_(pa.int64()))],
+                    ["doc_id", "doc_key", "content", "sketch", "bands"])
     return run
 
 
@@ -134,33 +162,41 @@ def _with_component(texts: DataFrame, joined: DataFrame | None) -> DataFrame:
     return texts.join(joined, "content", "left").withColumn("component", F.coalesce("component", "content"))
 
 
-def _led(met: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
+def _led(met: DataFrame, leaders: int, may_be_similar: Column) -> tuple[DataFrame, DataFrame]:
     """The texts that lead no group, and the pairs of leaders and others to compare.
 
-    One leader is the least text of the group; more are drawn by hash, about ``leaders`` in a
-    larger group and everyone in a smaller one.
+    Only texts of the group's own size class lead; its guests from the class below meet each
+    other at home. One leader is the least such text; more are drawn by hash, about ``leaders``
+    where there are more and everyone where there are fewer.
     """
+    at_home = F.when(F.col("home"), F.col("content"))
+    groups = met.groupBy("band").agg(F.min(at_home).alias("least"), F.count(at_home).alias("n"))
     if leaders == 1:
-        sizes = met.groupBy("band").agg(F.min("content").alias("least"))
-        marked = met.join(sizes, "band").withColumn("leads", F.col("content") == F.col("least"))
+        leads = F.col("content") == F.col("least")
     else:
-        sizes = met.groupBy("band").agg(F.count("*").alias("n"))
-        drawn = F.pmod(F.xxhash64("band", "content"), F.lit(1 << 30)) * F.col("n") < leaders * (1 << 30)
-        marked = met.join(sizes, "band").withColumn("leads", drawn)
-    heads = marked.filter("leads").select("band", F.col("content").alias("leader"), F.col("component").alias("leader_component"))
+        leads = F.pmod(F.xxhash64("band", "content"), F.lit(1 << 30)) * F.col("n") < leaders * (1 << 30)
+    marked = met.join(groups, "band").withColumn("leads", F.col("home") & leads)
+    heads = marked.filter("leads").select("band", *(F.col(c).alias(name) for c, name in (
+        ("content", "leader"), ("component", "leader_component"), ("sketch", "leader_sketch"))))
     pairs = marked.join(heads, "band").filter("component != leader_component and (not leads or leader < content)")
-    return marked.filter("not leads").select("band", "content"), pairs.select("leader", "content").distinct()
+    pairs = pairs.filter(may_be_similar)
+    return marked.filter("not leads").select("band", "content", "home", "sketch"), pairs.select("leader", "content").distinct()
+
+
+def _with_company(met: DataFrame) -> DataFrame:
+    """The rows of groups that hold two texts or more, at least one of them at home."""
+    groups = met.groupBy("band").agg(F.count("*").alias("n"), F.bool_or("home").alias("led")).filter("n > 1 and led")
+    return met.join(groups.select("band"), "band")
 
 
 def _next_round(rest: DataFrame, joined: DataFrame | None) -> DataFrame:
     """Of each band's texts still apart, one for each component, if there are two or more.
 
-    Which text speaks for a component differs from band to band.
+    Which text speaks for a component differs from band to band; texts at home go first.
     """
-    rest = _with_component(rest, joined).groupBy("band", "component").agg(
-        F.min_by("content", F.xxhash64("content", "band")).alias("content"))
-    groups = rest.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    return rest.join(groups, "band")
+    chosen = F.min_by(F.struct("content", "home", "sketch"), F.struct(~F.col("home"), F.xxhash64("content", "band")))
+    rest = _with_component(rest, joined).groupBy("band", "component").agg(chosen.alias("chosen"))
+    return _with_company(rest.select("band", "component", "chosen.*"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
@@ -178,12 +214,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     text = whole_text(F.col(text_col))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col), text).alias("doc_key"), text.alias("text"))
-    schema = texts.drop("text").schema.add("content", LongType()).add("bands", ArrayType(LongType()))
+    schema = texts.drop("text").schema.add("content", LongType())
+    schema = schema.add("sketch", ArrayType(LongType())).add("bands", ArrayType(LongType()))
     signed = staged(texts.mapInArrow(_sign(shingle, bands, rows, similarity), schema), "signatures")
 
-    met = signed.select("content", F.explode("bands").alias("band")).distinct()
-    groups = met.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    met = staged(met.join(groups, "band"), "bands")
+    met = signed.select("content", F.posexplode("bands").alias("at", "band"))
+    met = met.select("content", "band", (F.col("at") < bands).alias("home")).distinct()
+    sketches = signed.groupBy("content").agg(F.first("sketch").alias("sketch"))
+    met = staged(_with_company(met).join(sketches, "content"), "bands")
     # One text for each multiset that has company, spread out for the comparisons.
     wanted = signed.join(met.select("content").distinct(), "content").groupBy("content").agg(F.min("doc_key").alias("doc_key"))
     wanted = texts.join(wanted, "doc_key").select("content", "text")
@@ -192,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = met.withColumn("component", F.col("content"))
     links, joined = [], None
     for leaders in LEADERS:
-        met, pairs = _led(met, leaders)
+        met, pairs = _led(met, leaders, _may_be_similar(bands * rows, similarity))
         links.append(staged(_overlapping(pairs, items, similarity), "links"))
         if not links[-1].isEmpty():
             joined = components(reduce(DataFrame.union, links)).withColumnRenamed("node", "content")
