@@ -512,3 +512,33 @@ def film_genre_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index documents older than their film's last update, and by how much."""
     return checks.index_lag(read_table(spark, data_dir, "movie_index"), read_table(spark, data_dir, "film_work"))
+
+
+def bridge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Films whose links to people or genres changed since the last cycle."""
+    state = read_table(spark, data_dir, "link_state").toDF("source", "updated_at", "last_id")
+    return changes.relinked_films(read_table(spark, data_dir, "link_change"), changes.read_cursors(state),
+                                  read_table(spark, data_dir, "film_work"))
+
+
+def bulk_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents to send again because their last bulk load failed, with the types of failure."""
+    return bulk.retry_plan(read_table(spark, data_dir, "bulk_request"), read_table(spark, data_dir, "bulk_response"))
+
+
+def bulk_delete_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write NDJSON delete actions for index documents whose film was deleted; return them."""
+    deleted = maintenance.deleted_films(read_table(spark, data_dir, "change_log"), read_table(spark, data_dir, "film_work"))
+    ids = read_table(spark, data_dir, "movie_index").select("id").join(deleted, "id", "left_semi")
+    return bulk.export_deletes(ids, new_work_dir(spark, "bulk_delete_export"))
+
+
+def stale_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index after rebuilding only the documents that no longer match the catalogue."""
+    return maintenance.repair_stale(_store(spark, data_dir, "stale_repair"), Catalogue.from_parquet(spark, data_dir))
+
+
+def nested_person_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index documents where one person object has the id and the name that a request asks for."""
+    return textsearch.person_lookup(read_table(spark, data_dir, "search_request"), read_table(spark, data_dir, "person"),
+                                    index_documents(read_table(spark, data_dir, "movie_index")))

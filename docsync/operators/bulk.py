@@ -7,7 +7,7 @@ row so that no file split can separate the two lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsync.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
@@ -16,6 +16,7 @@ from docsync.operators.ordering import global_index
 
 INDEX_NAME = "movies"
 BATCH_SIZE = 100
+RESPONSE_FAILED = "response_failed"
 
 
 def encode(docs: DataFrame, index: str = INDEX_NAME) -> DataFrame:
@@ -102,33 +103,69 @@ def read_back(spark, path: str) -> DataFrame:
     return joined.where(F.col("d.id") == F.col("_id")).select(*[F.col(f"d.{c}").alias(c) for c in DOCUMENT_COLUMNS])
 
 
-def error_report(responses: DataFrame) -> DataFrame:
-    """(error_type, items, responses) over bulk responses.
+def export_deletes(ids: DataFrame, path: str, index: str = INDEX_NAME) -> DataFrame:
+    """Write one NDJSON delete action per row of ``ids``; return (id, action_line).
+
+    Ranges of ids leave no task without lines, so no file is empty.
+    """
+    action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("id").alias("_id")).alias("delete")))
+    lines = ids.select("id", action.alias("action_line"))
+    lines.repartitionByRange("id").select("action_line").write.text(path)
+    return lines
+
+
+def _item_error(actions: Column) -> Column:
+    """The error object under any action key of a response item, as (type, reason); else null."""
+    errors = F.filter(F.transform(F.map_values(actions), lambda a: F.call_function(
+        "try_variant_get", a, F.lit("$.error"), F.lit("variant"))),
+        lambda e: F.coalesce(F.call_function("schema_of_variant", e).startswith("OBJECT"), F.lit(False)))
+    first = F.get(errors, F.lit(0))
+    return F.when(F.size(errors) > 0, F.struct(*[
+        F.call_function("try_variant_get", first, F.lit(f"$.{c}"), F.lit("string")).alias(c) for c in ("type", "reason")]))
+
+
+def judged_responses(responses: DataFrame) -> DataFrame:
+    """(response_id, sent_at, failed, errors) per bulk response.
 
     A response fails whole when its status is not 2xx or its body is null, not JSON or not
-    an object: it counts under ``response_failed``. Otherwise each item holding an error
-    object under any action key counts once under that error's type.
+    an object. Otherwise ``errors`` holds (type, reason) of each item with an error.
     """
-    v = parsed_json(responses, "body")
-    parsed = responses.select("response_id", "http_status", v.alias("v"))
-    is_obj = F.coalesce(F.call_function("schema_of_variant", F.col("v")).startswith("OBJECT"), F.lit(False))
-    ok_status = F.col("http_status").between(200, 299)
-    failed = parsed.where(~(ok_status & is_obj))
-    whole = failed.agg(F.lit("response_failed").alias("error_type"), F.lit(0).cast("bigint").alias("items"),
-                       F.countDistinct("response_id").alias("responses")).where(F.col("responses") > 0)
-    good = parsed.where(ok_status & is_obj)
+    parsed = responses.select("response_id", "sent_at", "http_status", parsed_json(responses, "body").alias("v"))
+    accepted = F.col("http_status").between(200, 299) & F.call_function("schema_of_variant", F.col("v")).startswith("OBJECT")
     items = F.call_function("try_variant_get", F.col("v"), F.lit("$.items"), F.lit("array<map<string,variant>>"))
-    per_item = good.select("response_id", F.explode(items).alias("item"))
-
-    def error_type(actions):
-        errs = F.filter(F.transform(F.map_values(actions), lambda a: F.call_function(
-            "try_variant_get", a, F.lit("$.error"), F.lit("variant"))),
-            lambda e: F.coalesce(F.call_function("schema_of_variant", e).startswith("OBJECT"), F.lit(False)))
-        first = F.element_at(errs, 1)
-        return F.when(F.size(errs) > 0, F.struct(
-            F.call_function("try_variant_get", first, F.lit("$.type"), F.lit("string")).alias("t")))
-
-    typed = per_item.select("response_id", error_type(F.col("item")).alias("e")).where(F.col("e").isNotNull())
-    counted = typed.groupBy(F.col("e.t").alias("error_type")).agg(
-        F.count("*").alias("items"), F.countDistinct("response_id").alias("responses"))
+    errors = F.filter(F.transform(items, _item_error), lambda e: e.isNotNull())
+    return parsed.select("response_id", "sent_at", (~F.coalesce(accepted, F.lit(False))).alias("failed"), errors.alias("errors"))
+
+
+def error_report(responses: DataFrame) -> DataFrame:
+    """(error_type, items, responses) over bulk responses.
+
+    A response that fails whole counts under ``response_failed``; otherwise each item error
+    counts once under its type.
+    """
+    judged = judged_responses(responses)
+    whole = judged.where("failed").agg(
+        F.lit(RESPONSE_FAILED).alias("error_type"), F.lit(0).cast("bigint").alias("items"),
+        F.countDistinct("response_id").alias("responses")).where(F.col("responses") > 0)
+    counted = (judged.where("not failed").select("response_id", F.explode("errors").alias("e"))
+               .groupBy(F.col("e.type").alias("error_type"))
+               .agg(F.count("*").alias("items"), F.countDistinct("response_id").alias("responses")))
     return counted.unionByName(whole)
+
+
+def retry_plan(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """(id, error_types) of the documents whose last delivery failed.
+
+    ``requests`` holds the ``document_ids`` sent under each response_id. A delivery fails with
+    its whole response, or when an item error's reason names the document in square brackets.
+    Each delivery is judged beside its own response, so one aggregate by document finds the last.
+    """
+    sent = requests.join(judged_responses(responses), "response_id").select(
+        "response_id", "sent_at", "failed", "errors", F.explode(F.array_distinct("document_ids")).alias("id"))
+    mark = F.concat(F.lit("["), F.col("id"), F.lit("]"))
+    named = F.filter("errors", lambda e: F.contains(e["reason"], mark))
+    types = F.when(F.col("failed"), F.array(F.lit(RESPONSE_FAILED))).otherwise(
+        F.array_sort(F.array_distinct(F.transform(named, lambda e: e["type"]))))
+    last = (sent.where("id is not null").select("id", "sent_at", "response_id", types.alias("types"))
+            .groupBy("id").agg(F.max_by("types", F.struct("sent_at", "response_id")).alias("error_types")))
+    return last.where(F.size("error_types") > 0)

@@ -242,3 +242,20 @@ def restrict_by_keys(film_work: DataFrame, change_log: DataFrame) -> DataFrame:
     """film_work rows whose id is named by a film_work row of the change log."""
     keys = change_log.where(F.col("source") == "film_work").select(F.col("entity_id").alias("id"))
     return restrict_to_keys(film_work, keys, "id")
+
+
+LINK_TABLES = ("genre_film_work", "person_film_work")
+
+
+def relinked_films(link_change: DataFrame, cursors: dict[str, Cursor], film_work: DataFrame) -> DataFrame:
+    """(id, sources): films with link rows newer than the cursor of their link table.
+
+    ``cursors`` holds (committed_at, last change_id) by link table; a table without one is
+    read whole. Links of films that ``film_work`` lacks are left out.
+    """
+    new = F.lit(False)
+    for source in LINK_TABLES:
+        new = new | ((F.col("source") == source) & newer_than(cursors.get(source), "committed_at", "change_id"))
+    films = link_change.where(new).groupBy(F.col("film_work_id").alias("id")).agg(
+        F.array_sort(F.collect_set("source")).alias("sources"))
+    return films.join(film_work.select("id"), "id", "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsync.operators import validation
+from docsync.operators import checks, validation
 from docsync.operators.changes import Cursor, new_rows
 from docsync.operators.documents import DOCUMENT_COLUMNS, build_documents
 from docsync.plans.store import IndexStore, upsert, upsert_with_state
@@ -33,6 +33,17 @@ def apply_deletes(store: IndexStore, change_log: DataFrame, film_work: DataFrame
     return store.read_documents()
 
 
+def repair_stale(store: IndexStore, catalogue: Catalogue) -> DataFrame:
+    """Rebuild the documents that no longer match the catalogue; return the index with ``repaired``.
+
+    All other documents stay as stored, and no cursor moves.
+    """
+    stale = checks.stale_documents(store.read_documents(), build_documents(catalogue)).select("id").checkpoint(eager=True)
+    store.apply_upsert(build_documents(catalogue, films=stale), stale)
+    marked = stale.withColumn("repaired", F.lit(True))
+    return store.read_documents().join(marked, "id", "left").withColumn("repaired", F.coalesce("repaired", F.lit(False)))
+
+
 def submission_intake(store: IndexStore, submissions: DataFrame, quarantine_dir: str) -> DataFrame:
     """Validate submissions, quarantine the rejects with their reason, upsert the latest
     valid document per id; return the index afterwards."""

@@ -29,6 +29,10 @@ SCHEMAS = {
                    "actors array<struct<id:string,name:string>>, "
                    "writers array<struct<id:string,name:string>>, indexed_at timestamp",
     "bulk_response": "response_id bigint, sent_at timestamp, http_status int, body string",
+    "bulk_request": "response_id bigint, document_ids array<string>",
+    "link_change": "change_id bigint, source string, op string, film_work_id string, "
+                   "target_id string, role string, committed_at timestamp",
+    "link_state": "source string, committed_at timestamp, last_change_id bigint",
     "doc_submission": "submission_id bigint, received_at timestamp, payload string",
     "search_request": "query_id bigint, asked_at timestamp, query_text string",
 }
