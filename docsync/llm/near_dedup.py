@@ -4,13 +4,15 @@ A text is the multiset of its word shingles. Every shingle owns a Poisson proces
 in time and weight, cut into weight levels that double in height; a text sees the points
 below its own count of the shingle. The first point to reach each signature component is
 kept, so two texts agree in a component with probability equal to their weighted Jaccard
-similarity. Texts that agree in a whole band meet and have their multisets compared.
+similarity. Texts that agree in a whole band meet. Each is compared with the least text it
+meets; where that leaves a group in several classes, similar texts are found by their rarest
+shingles, of which any two share one, so no pair is left out and passages that many texts hold
+bring none together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ from docsync.llm.staging import staged, whole_text
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5
-# Texts that every other member of a group is compared with, by round.
-LEADERS = (1, 8, 8)
+# Counters for how common shingles are. Shared counters cost comparisons but change no result.
+COUNTERS = 1 << 20
+KEYS = "item int, content long, component long, size int, rest int"
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,33 +137,61 @@ def _with_component(texts: DataFrame, joined: DataFrame | None) -> DataFrame:
     return texts.join(joined, "content", "left").withColumn("component", F.coalesce("component", "content"))
 
 
-def _led(met: DataFrame, leaders: int) -> tuple[DataFrame, DataFrame]:
-    """The texts that lead no group, and the pairs of leaders and others to compare.
+def _joined(links: DataFrame) -> DataFrame | None:
+    return None if links.isEmpty() else components(links).withColumnRenamed("node", "content")
 
-    One leader is the least text of the group; more are drawn by hash, about ``leaders`` in a
-    larger group and everyone in a smaller one.
+
+def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        counts += np.bincount(batch.column("items").flatten().to_numpy() & (COUNTERS - 1), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def _rarest(counts, similarity: float):
+    """The rarest items of each text, one of which every similar text holds among its own rarest.
+
+    ``rest`` is how many of the text's items are no rarer than this one.
     """
-    if leaders == 1:
-        sizes = met.groupBy("band").agg(F.min("content").alias("least"))
-        marked = met.join(sizes, "band").withColumn("leads", F.col("content") == F.col("least"))
-    else:
-        sizes = met.groupBy("band").agg(F.count("*").alias("n"))
-        drawn = F.pmod(F.xxhash64("band", "content"), F.lit(1 << 30)) * F.col("n") < leaders * (1 << 30)
-        marked = met.join(sizes, "band").withColumn("leads", drawn)
-    heads = marked.filter("leads").select("band", F.col("content").alias("leader"), F.col("component").alias("leader_component"))
-    pairs = marked.join(heads, "band").filter("component != leader_component and (not leads or leader < content)")
-    return marked.filter("not leads").select("band", "content"), pairs.select("leader", "content").distinct()
-
-
-def _next_round(rest: DataFrame, joined: DataFrame | None) -> DataFrame:
-    """Of each band's texts still apart, one for each component, if there are two or more.
-
-    Which text speaks for a component differs from band to band.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("items")
+            items, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+            doc = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((items, counts.value[items & (COUNTERS - 1)], doc))
+            rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(items))
+            first = np.flatnonzero(rest + 1e-6 >= similarity * sizes[doc])
+            doc = doc[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(items[order[first]]), batch.column("content").take(pa.array(doc)),
+                 batch.column("component").take(pa.array(doc)), pa.array(sizes[doc].astype(np.int32)),
+                 pa.array(rest[first].astype(np.int32))], ["item", "content", "component", "size", "rest"])
+    return run
+
+
+def _pairs_apart(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``(leader, content)`` of different components that can be similar enough.
+
+    ``texts`` has columns ``content, component, items``. Of two similar texts, the rarest item
+    they share has enough items behind it in both.
     """
-    rest = _with_component(rest, joined).groupBy("band", "component").agg(
-        F.min_by("content", F.xxhash64("content", "band")).alias("content"))
-    groups = rest.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    return rest.join(groups, "band")
+    context = texts.sparkSession.sparkContext
+    rows = texts.select("items").mapInArrow(_count_items, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+    keys = staged(texts.mapInArrow(_rarest(context.broadcast(counts), similarity), KEYS), "rare-shingles")
+    # Members of an item's largest component are only paired with others, never among themselves.
+    largest = (keys.groupBy("item", "component").agg(F.count("*").alias("n")).groupBy("item")
+               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n"))
+               .filter("n > 1").select("item", "largest"))
+    keys = staged(keys.join(largest, "item"), "rare-shingles")
+    others = keys.filter("component != largest").select(
+        "item", *[F.col(c).alias(f"leader_{c}") for c in ("content", "component", "size", "rest")])
+    enough = (F.least("rest", "leader_rest") * (1 + similarity) + 1e-6 >= similarity * (F.col("size") + F.col("leader_size")))
+    once = F.expr("component = largest or leader_content < content")
+    pairs = others.join(keys, "item").filter(F.expr("component != leader_component") & once & enough)
+    return pairs.select(F.col("leader_content").alias("leader"), "content").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
@@ -170,11 +201,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Two texts are linked when the weighted Jaccard similarity of their shingles (``shingle``
     words split at ASCII white space, A-Z lower-cased) is at least ``similarity``; a class
     holds all that links connect. Texts with equal multisets enter once, so copies cost no
-    comparisons; texts without words are copies of each other. In each group of texts that
-    agree in a band, all are compared with the group's least text. Then one text for each class
-    found so far stays in the group, and these are compared with several leaders, drawn anew in
-    every band and round. Groups of up to eight classes are compared in full; in larger ones a
-    link counts on one of its texts leading one of the groups they share. Null ids form classes by text like others.
+    comparisons; texts without words are copies of each other. All links between texts that
+    agree in a band are found, however large the group. Null ids form classes by text like others.
     """
     text = whole_text(F.col(text_col))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col), text).alias("doc_key"), text.alias("text"))
@@ -189,16 +217,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = texts.join(wanted, "doc_key").select("content", "text")
     items = staged(wanted.mapInArrow(_spread(shingle), "content long, items array<int>"), "shingles")
 
-    met = met.withColumn("component", F.col("content"))
-    links, joined = [], None
-    for leaders in LEADERS:
-        met, pairs = _led(met, leaders)
-        links.append(staged(_overlapping(pairs, items, similarity), "links"))
-        if not links[-1].isEmpty():
-            joined = components(reduce(DataFrame.union, links)).withColumnRenamed("node", "content")
-        met = staged(_next_round(met, joined), "bands")
-        if met.isEmpty():
-            break
+    least = met.groupBy("band").agg(F.min("content").alias("leader"))
+    pairs = met.join(least, "band").filter("leader != content").select("leader", "content").distinct()
+    links = staged(_overlapping(pairs, items, similarity), "links")
+    joined = _joined(links)
+
+    met = _with_component(met, joined)
+    apart = met.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("band")
+    apart = staged(met.join(apart, "band").select("content", "component").distinct().join(items, "content"), "texts-apart")
+    if not apart.isEmpty():
+        more = staged(_overlapping(_pairs_apart(apart, similarity), items, similarity), "links")
+        if not more.isEmpty():
+            joined = _joined(links.union(more))
     members = _with_component(signed.select("doc_id", "content"), joined)
     least = members.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return members.join(least, "component").select("doc_id", "class_id")
