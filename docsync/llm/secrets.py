@@ -19,8 +19,6 @@ ASSIGNED = (r"""((?i)password|passwd|secret|token|api_?key)(?-i)["']?\x20*[:=]\x
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEXADECIMAL = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-# A token that could be random holds a digit near letters; plain long words do not.
-MIXED_TOKEN = r"[0-9][A-Za-z+/_=-]|[A-Za-z+/_=-][0-9]"
 KINDS = ("assign", "access", "hex", "random")
 
 ALPHABET = 128
@@ -98,16 +96,15 @@ def scan_secrets(docs: DataFrame, ratio: list[float], id_col: str = "doc_id", te
 
     ``rank`` numbers ``KINDS``; offsets count code points, the end is exclusive. The first
     three kinds are the fixed patterns (an assigned value needs 6 characters). The last are
-    tokens of 20 characters or more, mixing digits and letters and touching no fixed span,
-    whose mean log-likelihood ratio per character pair is at least ``min_mean_ratio``. A
-    null text has no spans.
+    tokens of 20 characters or more, touching no fixed span, whose mean log-likelihood ratio
+    per character pair is at least ``min_mean_ratio``. A null text has no spans.
     """
     text = whole_text(F.col(text_col))
     table = F.from_json(F.lit("[" + ",".join(f"{x:.6f}" for x in ratio) + "]"), "array<double>")
     assigned = F.filter(_spans(text, ASSIGNED, 0, 2), lambda s: F.char_length(s["text"]) >= 6)
     found = docs.select(F.col(id_col).alias("doc_id"),
                         F.concat(assigned, _spans(text, ACCESS, 1), _spans(text, HEXADECIMAL, 2)).alias("fixed"),
-                        F.filter(_spans(text, TOKEN, 3), lambda s: s["text"].rlike(MIXED_TOKEN)).alias("tokens"))
+                        _spans(text, TOKEN, 3).alias("tokens"))
 
     def looks_random(span: Column) -> Column:
         pairs = _pairs(span["text"])
