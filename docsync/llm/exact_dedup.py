@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsync.llm.staging import lower_ascii, staged, whole_text
+from docsync.llm.staging import lower_ascii, numbered, staged, whole_text
 
 FILTER_BITS = 1 << 24
 
@@ -66,8 +66,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns; one row per group of equal texts."""
-    dropped = exact_duplicates(docs, id_col, text_col).filter("not kept").select(
-        F.col("doc_id").alias("_dropped_id"), F.col("text_sha256").alias("_dropped_text")).distinct()
-    same_text = F.sha2(lower_ascii(whole_text(docs[text_col])), 256) == F.col("_dropped_text")
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped_id")) & same_text, "left_anti")
+    """The documents that stay, with all their columns; exactly one row per group of equal texts."""
+    rows = numbered(docs)
+    dropped = exact_duplicates(rows.withColumn("_key", F.struct(id_col, "_row")), "_key", text_col).filter("not kept")
+    return rows.join(dropped.select("doc_id._row"), "_row", "left_anti").drop("_row")

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from docsync.llm import text_arrays as ta
 from docsync.llm.components import components
-from docsync.llm.staging import staged, whole_text
+from docsync.llm.staging import numbered, staged, whole_text
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5
@@ -235,7 +235,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, whose id is the least of their class."""
-    dropped = (near_duplicates(docs, id_col, text_col).filter(~F.col("doc_id").eqNullSafe(F.col("class_id")))
-               .select(F.col("doc_id").alias("_dropped_id")).distinct())
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped_id")), "left_anti")
+    """The documents, with all their columns, whose id is the least of their class; exactly one row per class."""
+    rows = numbered(docs)
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_row")  # null ids come last
+    dropped = near_duplicates(rows.withColumn("_key", key), "_key", text_col).filter("doc_id != class_id")
+    return rows.join(dropped.select("doc_id._row"), "_row", "left_anti").drop("_row")

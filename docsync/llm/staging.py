@@ -21,6 +21,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents, written once, with a number of its own for each row in ``_row``.
+
+    Ids may be null or repeated; the number tells such rows apart.
+    """
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from docsync.llm import text_arrays as ta
 from docsync.llm.labelled import labelled_sample, sample_blocks
-from docsync.llm.staging import whole_text
+from docsync.llm.staging import numbered, whole_text
 
 BLOCK = 64
 
@@ -150,19 +150,21 @@ def _score(index, k: int):
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id",
-                   text_col: str = "text", examples: int = 8000, neighbours: int = 15) -> DataFrame:
+                   text_col: str = "text", examples: int = 8000, neighbours: int = 15,
+                   key_col: str | None = None) -> DataFrame:
     """One row per document: ``doc_id, score, evidence``.
 
     ``score`` is the share of the label among the nearest of at most ``examples`` labelled rows,
     weighted by cosine and drawn towards the share among examples without any telling term.
     ``evidence`` holds the ids (whole numbers) of the three nearest. Document frequencies are
     counted over all documents. Texts without telling terms, null and empty ones among them,
-    get that share and no evidence; without labels every score is 0.
+    get that share and no evidence; without labels every score is 0. With ``key_col``, that
+    column is returned as ``doc_id``, while labels still go by ``id_col``.
     """
     context = docs.sparkSession.sparkContext
     sample = labelled_sample(docs, labels, label, examples, id_col, text_col)
     terms = telling_terms(sample)
-    texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(F.col(text_col)).alias("text"))
+    texts = docs.select(F.col(key_col or id_col).alias("doc_id"), whole_text(F.col(text_col)).alias("text"))
     counted = (texts.select("text").mapInArrow(_document_counts(context.broadcast(terms)), "term long, n long")
                .groupBy("term").agg(F.sum("n").alias("n")).orderBy("term").toArrow()["n"].to_numpy())
     idf = np.log1p(counted[0] / np.maximum(counted[1:], 1)) if len(counted) else np.ones(len(terms))
@@ -174,6 +176,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, that score below ``threshold``."""
-    toxic = (score_toxicity(docs, labels, id_col=id_col, text_col=text_col).filter(F.col("score") >= threshold)
-             .select(F.col("doc_id").alias("_toxic_id")).distinct())
-    return docs.join(toxic, docs[id_col].eqNullSafe(F.col("_toxic_id")), "left_anti")
+    rows = numbered(docs)
+    scores = score_toxicity(rows, labels, id_col=id_col, text_col=text_col, key_col="_row")
+    toxic = scores.filter(F.col("score") >= threshold).select(F.col("doc_id").alias("_row"))
+    return rows.join(toxic, "_row", "left_anti").drop("_row")
