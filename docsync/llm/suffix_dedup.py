@@ -3,7 +3,8 @@
 A string of the given length is filed under the smallest hash among its short grams, so equal
 strings always meet in one shard. Neighbouring strings mostly share that gram and travel as one
 piece of text. Pieces whose gram occurs once have no repeats and stay behind; in each shard a
-suffix array over the distinct pieces tells which strings occur twice.
+suffix array over the distinct pieces tells which strings occur twice. A gram of very many
+pieces would make a shard too large for memory, so its strings are counted one by one by hash.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from pyspark.sql import functions as F
 
 from docsync.llm import text_arrays as ta
 from docsync.llm.bit_table import has_bit, repeated_bits
-from docsync.llm.staging import whole_text
+from docsync.llm.staging import staged, whole_text
 from docsync.llm.suffix_array import repeated_starts
 
 GRAM = 32
 # Low bits that hold a gram's position while the least hash is sought.
 PLACE = np.uint64((1 << 28) - 1)
 SHARD_BYTES = 4 << 20
+# Pieces are shorter than two strings, so those of a rarer gram fit a shard of this size.
+CROWD = SHARD_BYTES // 400
 PIECES = "anchor long, content long, loops boolean, doc_key long, start long, piece binary, more array<struct<doc_key:long,start:long>>"
 
 
@@ -127,6 +130,37 @@ def _decide(length: int):
     return run
 
 
+def _strings(length: int):
+    """Every string of the given length in the pieces, by hash, with its place."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, offsets in ta.blocks(batch.column("piece")):
+                counts = np.diff(offsets) - length + 1
+                piece = np.repeat(np.arange(len(counts)), counts)
+                shift = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+                begin = offsets[piece] + shift
+                hashes = ta.stretch_hashes(ta.running_sums(ta.BYTE_VALUES[data]), begin, begin + length)
+                places, key, start = (batch.column(c).to_numpy()[at + piece] for c in ("places", "doc_key", "start"))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes.view(np.int64), places, key, start + shift)],
+                                                 ["hash", "places", "doc_key", "first"])
+    return run
+
+
+def _crowded_ranges(pieces: DataFrame, length: int) -> DataFrame:
+    """What ``_decide`` finds, by steps that split one gram's pieces over many tasks."""
+    pieces = staged(pieces, "crowded-pieces")
+    distinct = pieces.groupBy("content").agg(F.sum(F.size("more") + 1).alias("places"),
+                                             F.first(F.struct("doc_key", "start", "piece")).alias("p"))
+    distinct = staged(distinct.select("content", "places", "p.*"), "distinct-pieces")
+    copied = pieces.join(distinct.filter("places > 1").select("content"), "content").select(
+        F.octet_length("piece").alias("size"), F.explode(F.concat(F.array(F.struct("doc_key", "start")), "more")).alias("p"))
+    copied = copied.select("p.doc_key", F.col("p.start").alias("first"), (F.col("p.start") + F.col("size")).alias("last"))
+    strings = staged(distinct.mapInArrow(_strings(length), "hash long, places long, doc_key long, first long"), "strings")
+    repeated = strings.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    single = strings.filter("places = 1").join(repeated, "hash")
+    return copied.unionByName(single.select("doc_key", "first", (F.col("first") + length).alias("last")))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -148,21 +182,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          length: int = 200) -> DataFrame:
+                          length: int = 200, crowd: int = CROWD) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept`` (binary).
 
     A byte is removed when a string of ``length`` bytes over it also starts anywhere else, in the
     same document or another. ``kept`` joins the other bytes, which need not be valid UTF-8.
-    Null and empty texts have no bytes; rows repeated in full are copies like any others.
+    Null and empty texts have no bytes; rows repeated in full are copies like any others. Grams
+    of more than ``crowd`` pieces are decided outside the shards, with the same result.
     """
     text = whole_text(F.col(text_col))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("doc_key"))
-    table = repeated_bits(rows.select("text").mapInArrow(_count_anchors(length), "hash long, n long"))
+    anchors = staged(rows.select("text").mapInArrow(_count_anchors(length), "hash long, n long"), "anchors")
+    crowded = anchors.groupBy(F.col("hash").alias("anchor")).agg(F.sum("n").alias("n")).filter(F.col("n") > crowd).select("anchor")
+    crowded = staged(crowded, "crowded-anchors")
+    table = repeated_bits(anchors)
     table = docs.sparkSession.sparkContext.broadcast(table)
     n_bytes = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     shard = F.pmod(F.col("anchor"), F.lit(math.ceil((n_bytes + 1) / SHARD_BYTES)))
     pieces = rows.select("doc_key", "text").mapInArrow(_send_pieces(length, table), PIECES)
-    found = pieces.groupBy(shard).applyInArrow(_decide(length), "doc_key long, first long, last long")
+    few = crowded.isEmpty()
+    sharded = pieces if few else pieces.join(F.broadcast(crowded), "anchor", "left_anti")
+    found = sharded.groupBy(shard).applyInArrow(_decide(length), "doc_key long, first long, last long")
+    if not few:
+        found = found.unionByName(_crowded_ranges(pieces.join(F.broadcast(crowded), "anchor", "left_semi"), length))
     ranges = found.groupBy("doc_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     schema = rows.select("doc_id").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
     return rows.join(ranges, "doc_key", "left").select("doc_id", "text", "ranges").mapInArrow(_cut, schema.add("kept", "binary"))
