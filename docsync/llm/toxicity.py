@@ -48,7 +48,7 @@ def _sample_counts(sample: pa.Table, terms: np.ndarray | None = None):
     return [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [np.zeros(0, np.uint64)] * 3
 
 
-def telling_terms(sample: pa.Table, most: int = 1000, least_score: float = 5.0) -> np.ndarray:
+def telling_terms(sample: pa.Table, least_score: float = 5.0) -> np.ndarray:
     """Sorted hashes of the terms that labelled examples hold far more often than others.
 
     The score is the distance, in standard deviations, between the labelled share of a term's
@@ -62,8 +62,7 @@ def telling_terms(sample: pa.Table, most: int = 1000, least_score: float = 5.0)
     marked = np.bincount(number, labels[doc], len(terms))
     share = labels.mean()
     score = (marked - held * share) / np.sqrt(held * max(share * (1 - share), 1e-9))
-    best = np.argsort(-score, kind="stable")[:most]
-    return np.sort(terms[best[(score[best] >= least_score) & (held[best] >= 3)]])
+    return terms[(score >= least_score) & (held >= 3)]
 
 
 @dataclass
