@@ -54,16 +54,15 @@ def training_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      sample_docs: int = 2000) -> DataFrame:
     """Labelled strings ``(text, is_random)`` to train the two models on.
 
-    Ordinary strings are the words of at most ``sample_docs`` documents, picked by the hash
-    of their id, outside any fixed pattern. Random strings are digests of the same ids in
-    hexadecimal, base64 and upper-case form.
+    Ordinary strings are the words of all documents outside any fixed pattern. Random strings
+    are digests of at most ``sample_docs`` ids, picked by hash, in hexadecimal, base64 and
+    upper-case form.
     """
     picked = docs.select(F.col(id_col).alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(sample_docs)
-    texts = docs.join(F.broadcast(picked.distinct()), docs[id_col].eqNullSafe(F.col("_id")), "left_semi")
     plain = whole_text(F.col(text_col))
     for pattern in (ASSIGNED, ACCESS, HEXADECIMAL):
         plain = F.regexp_replace(plain, pattern, " ")
-    words = texts.select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("text"))
+    words = docs.select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))).alias("text"))
     digest = F.sha2(F.coalesce(F.col("_id").cast("string"), F.lit("")), 256)
     packed = F.base64(F.unhex(digest))
     random = picked.select(F.explode(F.array(digest, packed, F.upper(packed))).alias("text"))
