@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.llm.decontamination import find_contamination
+from docsync.llm.divergence import audit_sources
 from docsync.llm.exact_dedup import exact_duplicates
+from docsync.llm.mixing import mix_sources, patterned_weights
 from docsync.llm.near_dedup import near_duplicates
 from docsync.llm.packing import pack_documents
 from docsync.llm.quality import score_quality
+from docsync.llm.resampling import resample
 from docsync.llm.secrets import scan_secrets, span_list, train_ratio, training_samples
 from docsync.llm.sharding import assign_shards
 from docsync.llm.staging import table
@@ -89,3 +92,21 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many bytes lie in strings of 200 bytes or more found elsewhere too."""
     found = drop_repeated_strings(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words go into a mix of all sources, weighted 5, 2, 1 in turn."""
+    docs = table(spark, data_dir, "documents")
+    mix = mix_sources(docs, patterned_weights(docs, (5, 2, 1)))
+    taken = F.aggregate("places", F.lit(0).cast("long"), lambda sum_, place: sum_ + place["words"])
+    return mix.select("doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).alias("taken"), "source")
+
+
+def benchmark_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the rank of the tenth that is drawn by it."""
+    return resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words each uses more than others."""
+    return audit_sources(table(spark, data_dir, "documents"))

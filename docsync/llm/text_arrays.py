@@ -72,26 +72,44 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np
         first = last
 
 
+def runs(kept: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of bytes where ``kept`` holds, and each text's first run."""
+    kept = np.append(kept, False)
+    edge = np.zeros(len(kept), bool)
+    edge[offsets] = True
+    starts = np.flatnonzero(kept & (~np.concatenate([[False], kept[:-1]]) | edge))
+    ends = np.flatnonzero(kept[:-1] & (~kept[1:] | edge[1:])) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words in a block, and each text's first word number.
 
     A word is a run of bytes other than space and the control characters 9 to 13.
     """
-    blank = np.ones(len(data) + 1, bool)
-    blank[:-1] = (data == 32) | ((data >= 9) & (data <= 13))
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    before = np.concatenate([[True], blank[:-1]]) | edge
-    starts = np.flatnonzero(~blank & before)
-    after = blank[1:] | edge[1:]
-    ends = np.flatnonzero(~blank[:-1] & after) + 1
-    return starts, ends, np.searchsorted(starts, offsets)
+    return runs((data != 32) & ((data < 9) | (data > 13)), offsets)
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return np.where((data >= 65) & (data <= 90), data + 32, data)
+
+
+def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The stretches ``[start, end)``, which rise and do not overlap, as an Arrow array of bytes."""
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts] += 1
+    inside[ends] -= 1
+    kept = np.cumsum(inside[:-1], dtype=np.int8) > 0
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[kept].tobytes())])
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     """A hash for each word; with ``lower``, A-Z count as a-z."""
     if lower:
-        data = np.where((data >= 65) & (data <= 90), data + 32, data)
+        data = lowered(data)
     return stretch_hashes(running_sums(BYTE_VALUES[data]), starts, ends)
 
 
