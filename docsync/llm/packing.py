@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
+from tokenizers import Tokenizer
 
 from docsync.llm.staging import staged, whole_text
 
@@ -22,19 +23,20 @@ PIECES_PER_GROUP = 50_000
 
 
 def load_vocabulary(path: str) -> dict:
-    """Byte strings and special tokens by id, from a byte-level BPE ``tokenizer.json``.
+    """Ids by byte string and special token, and the file's text, from a byte-level BPE ``tokenizer.json``.
 
     Such a file writes each byte as a printable character: printable Latin-1 characters stand
     for themselves, the other bytes follow from code point 256. Ids rise with merge order.
     """
     with open(path, encoding="utf-8") as file:
-        content = json.load(file)
+        source = file.read()
+    content = json.loads(source)
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return {"ranks": ranks, "special": special}
+    return {"ranks": ranks, "special": special, "source": source}
 
 
 def encoder(vocabulary: dict) -> tiktoken.Encoding:
@@ -45,11 +47,20 @@ def encoder(vocabulary: dict) -> tiktoken.Encoding:
     return vocabulary["encoder"]
 
 
+def token_ids(vocabulary: dict, text: str) -> np.ndarray:
+    """The ids of a text, special tokens included."""
+    try:
+        return encoder(vocabulary).encode_to_numpy(text, allowed_special="all", disallowed_special=())
+    except ValueError:  # its splitter gives up on runs of about a million blanks; this one is slower
+        if "tokenizer" not in vocabulary:
+            vocabulary["tokenizer"] = Tokenizer.from_str(vocabulary["source"])
+        return np.array(vocabulary["tokenizer"].encode(text, add_special_tokens=False).ids)
+
+
 def _cut(vocabulary, capacity: int, end_id: int, with_ids: bool):
     """Pieces of each document's ids; only the first may be shorter than ``capacity``."""
     def rows(doc_id, text: str) -> Iterator[tuple]:
-        ids = encoder(vocabulary.value).encode_to_numpy(text, allowed_special="all", disallowed_special=())
-        ids = np.append(ids, end_id).astype("<u4")
+        ids = np.append(token_ids(vocabulary.value, text), end_id).astype("<u4")
         cuts = np.arange(len(ids) % capacity or capacity, len(ids) + 1, capacity)
         for number, (start, end) in enumerate(zip([0, *cuts[:-1]], cuts, strict=True)):
             part = ids[start:end]
