@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.operators import analysis, bulk, changelog, changes, checks, search, textsearch, topk, validation
+from docsync.operators import analysis, bulk, changelog, changes, checks, search, spelling, textsearch, topk, validation
 from docsync.operators import documents as docs_ops
 from docsync.plans import maintenance, sync
 from docsync.plans.store import IndexStore, index_documents
@@ -542,3 +542,8 @@ def nested_person_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index documents where one person object has the id and the name that a request asks for."""
     return textsearch.person_lookup(read_table(spark, data_dir, "search_request"), read_table(spark, data_dir, "person"),
                                     index_documents(read_table(spark, data_dir, "movie_index")))
+
+
+def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each searched word that no film title contains, the closest title word."""
+    return spelling.unknown_words(read_table(spark, data_dir, "search_request"), read_table(spark, data_dir, "film_work"))

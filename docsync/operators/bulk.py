@@ -125,16 +125,16 @@ def _item_error(actions: Column) -> Column:
 
 
 def judged_responses(responses: DataFrame) -> DataFrame:
-    """(response_id, sent_at, failed, errors) per bulk response.
+    """Each bulk response with ``failed`` and ``errors`` in place of its status and body.
 
     A response fails whole when its status is not 2xx or its body is null, not JSON or not
     an object. Otherwise ``errors`` holds (type, reason) of each item with an error.
     """
-    parsed = responses.select("response_id", "sent_at", "http_status", parsed_json(responses, "body").alias("v"))
+    parsed = responses.withColumn("v", parsed_json(responses, "body"))
     accepted = F.col("http_status").between(200, 299) & F.call_function("schema_of_variant", F.col("v")).startswith("OBJECT")
     items = F.call_function("try_variant_get", F.col("v"), F.lit("$.items"), F.lit("array<map<string,variant>>"))
     errors = F.filter(F.transform(items, _item_error), lambda e: e.isNotNull())
-    return parsed.select("response_id", "sent_at", (~F.coalesce(accepted, F.lit(False))).alias("failed"), errors.alias("errors"))
+    return parsed.withColumns({"failed": ~F.coalesce(accepted, F.lit(False)), "errors": errors}).drop("http_status", "body", "v")
 
 
 def error_report(responses: DataFrame) -> DataFrame:
