@@ -242,7 +242,8 @@ def _store(spark: SparkSession, data_dir: str, name: str) -> IndexStore:
     """A fresh index store that starts from the index export and the sync state."""
     return IndexStore(spark, new_work_dir(spark, name),
                       base_documents=index_documents(read_table(spark, data_dir, "movie_index")),
-                      base_cursors=read_table(spark, data_dir, "sync_state"))
+                      base_cursors=read_table(spark, data_dir, "sync_state"),
+                      base_link_cursors=read_table(spark, data_dir, "link_state"))
 
 
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -547,3 +548,9 @@ def nested_person_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each searched word that no film title contains, the closest title word."""
     return spelling.unknown_words(read_table(spark, data_dir, "search_request"), read_table(spark, data_dir, "film_work"))
+
+
+def complete_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cycle that follows edited rows, link-only edits and deleted films, then moves all cursors."""
+    return sync.run_complete_cycle(_store(spark, data_dir, "complete_sync"), Catalogue.from_parquet(spark, data_dir),
+                                   read_table(spark, data_dir, "change_log"), read_table(spark, data_dir, "link_change"))

@@ -138,7 +138,7 @@ def merge_cursor_values(old: dict[str, Cursor], newest: dict[str, Cursor | None]
             continue
         cur = out[source]
         # (t, None) sorts before every (t, id): a null last_id means no row at t was read.
-        if cur[0] is None or (new[0], new[1] is not None, new[1] or "") > (cur[0], cur[1] is not None, cur[1] or ""):
+        if cur[0] is None or (new[0], new[1] is not None, new[1]) > (cur[0], cur[1] is not None, cur[1]):
             out[source] = new
     return out
 
@@ -247,15 +247,22 @@ def restrict_by_keys(film_work: DataFrame, change_log: DataFrame) -> DataFrame:
 LINK_TABLES = ("genre_film_work", "person_film_work")
 
 
-def relinked_films(link_change: DataFrame, cursors: dict[str, Cursor], film_work: DataFrame) -> DataFrame:
-    """(id, sources): films with link rows newer than the cursor of their link table.
+def new_link_changes(link_change: DataFrame, cursors: dict[str, Cursor]) -> DataFrame:
+    """Link changes newer than the cursor of their link table; a table without one is read whole.
 
-    ``cursors`` holds (committed_at, last change_id) by link table; a table without one is
-    read whole. Links of films that ``film_work`` lacks are left out.
+    ``cursors`` holds (committed_at, last change_id) by link table.
     """
     new = F.lit(False)
     for source in LINK_TABLES:
         new = new | ((F.col("source") == source) & newer_than(cursors.get(source), "committed_at", "change_id"))
-    films = link_change.where(new).groupBy(F.col("film_work_id").alias("id")).agg(
+    return link_change.where(new)
+
+
+def relinked_films(link_change: DataFrame, cursors: dict[str, Cursor], film_work: DataFrame) -> DataFrame:
+    """(id, sources): films with link rows newer than the cursor of their link table.
+
+    Links of films that ``film_work`` lacks are left out.
+    """
+    films = new_link_changes(link_change, cursors).groupBy(F.col("film_work_id").alias("id")).agg(
         F.array_sort(F.collect_set("source")).alias("sources"))
     return films.join(film_work.select("id"), "id", "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docsync.operators import checks, validation
 from docsync.operators.changes import Cursor, new_rows
 from docsync.operators.documents import DOCUMENT_COLUMNS, build_documents
-from docsync.plans.store import IndexStore, upsert, upsert_with_state
+from docsync.plans.store import IndexStore, upsert_with_state
 from docsync.sources.catalog import Catalogue
 
 
@@ -27,9 +27,8 @@ def deleted_films(change_log: DataFrame, film_work: DataFrame) -> DataFrame:
 
 
 def apply_deletes(store: IndexStore, change_log: DataFrame, film_work: DataFrame) -> DataFrame:
-    """Write the index without the documents of deleted films; return it."""
-    kept = store.read_documents().join(deleted_films(change_log, film_work), "id", "left_anti")
-    store.write_documents(kept)
+    """Remove the documents of deleted films from the index; return it."""
+    store.update(deleted=store.read_documents().select("id").join(deleted_films(change_log, film_work), "id", "left_semi"))
     return store.read_documents()
 
 
@@ -39,7 +38,7 @@ def repair_stale(store: IndexStore, catalogue: Catalogue) -> DataFrame:
     All other documents stay as stored, and no cursor moves.
     """
     stale = checks.stale_documents(store.read_documents(), build_documents(catalogue)).select("id").checkpoint(eager=True)
-    store.apply_upsert(build_documents(catalogue, films=stale), stale)
+    store.update(build_documents(catalogue, films=stale))
     marked = stale.withColumn("repaired", F.lit(True))
     return store.read_documents().join(marked, "id", "left").withColumn("repaired", F.coalesce("repaired", F.lit(False)))
 
@@ -50,6 +49,5 @@ def submission_intake(store: IndexStore, submissions: DataFrame, quarantine_dir:
     judged = validation.validate(submissions).checkpoint(eager=True)
     (judged.where(~F.col("valid")).select("submission_id", "payload", "reason")
      .write.mode("overwrite").parquet(quarantine_dir))
-    latest = validation.latest_valid_documents(judged)
-    store.write_documents(upsert(store.read_documents(), latest.select(*DOCUMENT_COLUMNS)))
+    store.update(validation.latest_valid_documents(judged))
     return store.read_documents()

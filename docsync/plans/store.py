@@ -1,9 +1,9 @@
-"""The index kept as document snapshots plus a cursor table, written in that order.
+"""The index: whole snapshots of the documents, the updates since then, and the cursors.
 
-Documents are written first and cursors last. A reader takes the newest complete
-document snapshot and the newest complete cursor snapshot; if a cycle stopped after its
-documents but before its cursors, the next cycle sees the same changes again and, since
-documents are replaced whole, reaches the same state.
+A cycle writes only the documents that it changed, as one update; a reader takes the newest
+whole snapshot and lets later updates replace its documents. Documents are written first and
+cursors last: if a cycle stopped between the two, the next one sees the same changes again
+and, since documents are replaced whole, reaches the same state.
 """
 
 from __future__ import annotations
@@ -15,34 +15,59 @@ from docsync.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from docsync.sources.store import SnapshotTable
 
 CURSOR_SCHEMA = "source string, updated_at timestamp, last_id string"
+LINK_CURSOR_SCHEMA = "source string, committed_at timestamp, last_change_id bigint"
 
 
 class IndexStore:
-    """Document and cursor snapshots below one root folder.
+    """Documents, updates and cursors below one root folder.
 
-    ``base_documents`` and ``base_cursors`` (an existing index export and cursor table)
+    ``base_documents`` and the base cursors (an existing index export and its cursor tables)
     stand in until the first snapshot is written, so starting from them copies nothing.
+    Snapshots and updates share one series of version numbers. An update counts once it is
+    complete and may be written again under its number, which changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, base_documents: DataFrame | None = None,
-                 base_cursors: DataFrame | None = None):
+                 base_cursors: DataFrame | None = None, base_link_cursors: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.documents = SnapshotTable(spark, f"{self.root}/documents")
+        self.updates = SnapshotTable(spark, f"{self.root}/updates")
         self.cursors = SnapshotTable(spark, f"{self.root}/cursors")
+        self.link_cursors = SnapshotTable(spark, f"{self.root}/link_cursors")
         self.base_documents = None if base_documents is None else base_documents.select(*DOCUMENT_COLUMNS)
         self.base_cursors = None if base_cursors is None else base_cursors.select("source", "updated_at", "last_id")
+        self.base_link_cursors = base_link_cursors
 
     def seed(self, documents: DataFrame | None, cursors: DataFrame | None) -> None:
         """Start the store from an existing index and cursor table (either may be None)."""
         if documents is not None and self.documents.latest_version() is None:
             self.documents.write(documents.select(*DOCUMENT_COLUMNS), 0)
         if cursors is not None and self.cursors.latest_version() is None:
-            self.cursors.write(cursors.select("source", "updated_at", "last_id").coalesce(1), 0)
+            self.write_cursors(cursors)
+
+    def next_version(self) -> int:
+        return 1 + max([-1, *self.documents.versions(), *self.updates.versions()])
+
+    def pending_updates(self) -> list[int]:
+        """Versions of the updates that the newest snapshot does not hold yet."""
+        whole = self.documents.latest_version()
+        return [v for v in self.updates.versions() if whole is None or v > whole]
 
     def read_documents(self) -> DataFrame:
         docs = self.documents.read(schema=DOCUMENT_SCHEMA)
-        return self.starting_documents() if docs is None else docs
+        if docs is None:
+            docs = self.starting_documents()
+        versions = self.pending_updates()
+        if not versions:
+            return docs
+        rows = (self.spark.read.schema(DOCUMENT_SCHEMA + ", deleted boolean, v int").option("basePath", self.updates.root)
+                .parquet(*[self.updates.path(v) for v in versions]))
+        if len(versions) > 1:
+            newest = F.max_by(F.struct(*rows.columns), "v").alias("r")
+            rows = rows.groupBy("id").agg(newest).select("r.*")
+        return docs.join(rows.select("id"), "id", "left_anti").unionByName(
+            rows.where("not deleted").select(*DOCUMENT_COLUMNS))
 
     def starting_documents(self) -> DataFrame:
         """The index before any snapshot."""
@@ -50,101 +75,51 @@ class IndexStore:
             return self.base_documents
         return self.spark.createDataFrame([], DOCUMENT_SCHEMA)
 
-    def read_cursors(self) -> DataFrame | None:
-        cursors = self.cursors.read(schema=CURSOR_SCHEMA)
-        return self.base_cursors if cursors is None else cursors
-
     def write_documents(self, docs: DataFrame) -> int:
-        return self.documents.write(docs.select(*DOCUMENT_COLUMNS))
+        """Write the whole index anew."""
+        return self.documents.write(docs.select(*DOCUMENT_COLUMNS), self.next_version())
+
+    def compact(self) -> None:
+        """Write the index with its updates as a new snapshot, which spares later readers the merge."""
+        self.write_documents(self.read_documents())
 
-    def apply_upsert(self, rebuilt: DataFrame, ids: DataFrame) -> None:
-        """Replace whole the documents of ``ids`` by ``rebuilt`` as a new snapshot.
+    def update(self, rebuilt: DataFrame | None = None, deleted: DataFrame | None = None, version: int | None = None) -> int:
+        """Replace whole, or insert, the documents ``rebuilt`` and remove those of the ids ``deleted``.
 
-        Without ids nothing is written.
+        No id may be in both. Only these documents are written.
         """
-        if ids.isEmpty():
-            return
-        self.write_documents(upsert(self.read_documents(), rebuilt, new_ids=ids))
+        rows = self.spark.createDataFrame([], DOCUMENT_SCHEMA) if rebuilt is None else rebuilt.select(*DOCUMENT_COLUMNS)
+        rows = rows.withColumn("deleted", F.lit(False))
+        if deleted is not None:
+            rows = rows.unionByName(deleted.select("id", F.lit(True).alias("deleted")), allowMissingColumns=True)
+        return self.updates.write(rows, self.next_version() if version is None else version)
+
+    def read_cursors(self) -> DataFrame | None:
+        cursors = self.cursors.read(schema=CURSOR_SCHEMA)
+        return self.base_cursors if cursors is None else cursors
 
     def write_cursors(self, cursors: DataFrame) -> int:
         # One row per source at most, so a single file.
         return self.cursors.write(cursors.select("source", "updated_at", "last_id").coalesce(1))
 
+    def read_link_cursors(self) -> DataFrame | None:
+        cursors = self.link_cursors.read(schema=LINK_CURSOR_SCHEMA)
+        return self.base_link_cursors if cursors is None else cursors
+
+    def write_link_cursors(self, cursors: DataFrame) -> int:
+        return self.link_cursors.write(cursors.coalesce(1))
+
 
 def index_documents(movie_index: DataFrame) -> DataFrame:
     """An index export in the document shape (its export time dropped)."""
     return movie_index.select(*DOCUMENT_COLUMNS)
 
 
-def upsert(old: DataFrame, new: DataFrame, key: str = "id", new_ids: DataFrame | None = None) -> DataFrame:
-    """Replace whole the documents of ``new`` ids, insert the others, keep the rest.
-
-    ``new_ids`` (the ids of ``new``, already materialised) spares recomputing ``new``
-    just to find its keys.
-    """
-    ids = new_ids.select(key) if new_ids is not None else new.select(key)
-    return old.join(ids, key, "left_anti").unionByName(new.select(*old.columns))
-
-
 def upsert_with_state(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``upsert`` plus ``state``: replaced, inserted or kept."""
+    """Documents of ``new`` replace those of ``old``, with ``state``: replaced, inserted or kept."""
     old_ids = old.select("id", F.lit(True).alias("__had"))
     fresh = (new.join(old_ids, "id", "left")
              .withColumn("state", F.when(F.col("__had"), F.lit("replaced")).otherwise(F.lit("inserted")))
              .drop("__had"))
     kept = old.join(new.select("id"), "id", "left_anti").withColumn("state", F.lit("kept"))
     return kept.unionByName(fresh.select(*kept.columns))
-
-
-class BucketedIndexStore(IndexStore):
-    """A document table that an upsert rewrites only where it changes.
-
-    Documents are partitioned into ``buckets`` by a hash of their id. An upsert finds the
-    buckets holding the affected ids (at most ``buckets`` values, collected), reads just
-    those partitions, replaces the affected documents whole, and overwrites only those
-    partitions (dynamic partition overwrite); every other bucket's files stay untouched.
-    A cycle stopped part-way leaves some buckets new and some old; since the cursors have
-    not moved, the next cycle rebuilds the same documents and rewrites the same buckets.
-    Cursors are kept as snapshots, written after the documents.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 256,
-                 base_documents: DataFrame | None = None, base_cursors: DataFrame | None = None):
-        super().__init__(spark, root, base_documents, base_cursors)
-        self.buckets = buckets
-        self.table_path = f"{self.root}/bucketed_documents"
-        self._started = False
-
-    def bucket(self, key: str = "id"):
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
-
-    def _exists(self) -> bool:
-        from docsync.sources.store import MARKER, exists
-        return exists(self.spark, f"{self.table_path}/{MARKER}")
-
-    def read_documents(self) -> DataFrame:
-        if not self._exists():
-            return super().read_documents()
-        return self.spark.read.schema(DOCUMENT_SCHEMA + ", bucket int").parquet(self.table_path) \
-            .select(*DOCUMENT_COLUMNS)
-
-    def write_documents(self, docs: DataFrame) -> int:
-        """Write the whole table (a full rebuild)."""
-        staged = docs.select(*DOCUMENT_COLUMNS, self.bucket().alias("bucket")).checkpoint(eager=True)
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(self.table_path)
-        return 0
-
-    def apply_upsert(self, rebuilt: DataFrame, ids: DataFrame) -> None:
-        if not self._exists():
-            self.write_documents(upsert(self.read_documents(), rebuilt, new_ids=ids))
-            return
-        touched = [r[0] for r in ids.select(self.bucket().alias("b")).distinct().collect()]
-        if not touched:
-            return
-        old = (self.spark.read.schema(DOCUMENT_SCHEMA + ", bucket int").parquet(self.table_path)
-               .where(F.col("bucket").isin(touched)).select(*DOCUMENT_COLUMNS))
-        # Materialised first: the job reads and then replaces the same partitions.
-        fresh = (upsert(old, rebuilt, new_ids=ids)
-                 .select(*DOCUMENT_COLUMNS, self.bucket().alias("bucket")).checkpoint(eager=True))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.table_path))

@@ -2,7 +2,7 @@
 
 One cycle is a handful of Spark jobs: a small one that fixes the upper bound of each
 source (so a source that keeps moving cannot push a cursor past what was written), the
-document rebuild of the affected films, the upsert written as a new snapshot, and last
+document rebuild of the affected films, their documents written as one update, and last
 the cursor table. Only cursor values reach the driver.
 """
 
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from docsync.operators import bulk, changes
 from docsync.operators.changes import Cursor, newer_than
 from docsync.operators.documents import build_documents
-from docsync.plans.store import IndexStore, upsert
+from docsync.plans.maintenance import deleted_films
+from docsync.plans.store import LINK_CURSOR_SCHEMA, IndexStore
 from docsync.sources.catalog import SOURCES, Catalogue
 from docsync.sources.store import MARKER, SnapshotTable
 
@@ -26,12 +27,12 @@ class StopRequested(RuntimeError):
     """Raised by the fault hook to stop a cycle at a chosen point."""
 
 
-def _not_after(bound: Cursor | None) -> F.Column:
-    """Rows at or before ``bound`` = (updated_at, id)."""
+def _not_after(bound: Cursor | None, time: str = "updated_at", key: str = "id") -> F.Column:
+    """Rows at or before ``bound`` = (time, key)."""
     if bound is None:
         return F.lit(False)
     t, last = bound
-    return (F.col("updated_at") < F.lit(t)) | ((F.col("updated_at") == F.lit(t)) & (F.col("id") <= F.lit(last)))
+    return (F.col(time) < F.lit(t)) | ((F.col(time) == F.lit(t)) & (F.col(key) <= F.lit(last)))
 
 
 def fix_bounds(catalogue: Catalogue, cursors: dict[str, Cursor]) -> dict[str, Cursor | None]:
@@ -91,36 +92,85 @@ def run_cycle(store: IndexStore, catalogue: Catalogue, lookback: dt.timedelta |
     if stop_at == "before_documents":
         raise StopRequested(stop_at)
     if stop_at == "during_documents":
-        _write_uncommitted(store.documents, upsert(store.read_documents(), rebuilt, new_ids=ids))
+        _remove_marker(store.updates, store.update(rebuilt))
         raise StopRequested(stop_at)
-    store.apply_upsert(rebuilt, ids)
+    if not ids.isEmpty():
+        store.update(rebuilt)
     if stop_at == "after_documents":
         raise StopRequested(stop_at)
     store.write_cursors(next_cursors(old_cursor_table, bounds, spark))
     return store.read_documents()
 
 
-def _write_uncommitted(table: SnapshotTable, df: DataFrame) -> None:
-    """Leave a snapshot as a crash during its write would: files without the commit marker."""
-    latest = table.latest_version()
-    version = 0 if latest is None else latest + 1
-    table.write(df, version)
+def _remove_marker(table: SnapshotTable, version: int) -> None:
+    """Leave a version as a crash during its write would: files without the commit marker."""
     jvm = table.spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{table.path(version)}/{MARKER}")
     marker.getFileSystem(table.spark.sparkContext._jsc.hadoopConfiguration()).delete(marker, False)
 
 
+def link_bounds(link_change: DataFrame, cursors: dict[str, Cursor]) -> dict[str, Cursor]:
+    """The greatest new (committed_at, change_id) of each link table; tables without new rows are absent."""
+    newest = changes.new_link_changes(link_change, cursors).groupBy("source").agg(
+        F.max(F.struct("committed_at", "change_id")).alias("m"))
+    return {r["source"]: tuple(r["m"]) for r in newest.collect()}
+
+
+def run_complete_cycle(store: IndexStore, catalogue: Catalogue, change_log: DataFrame, link_change: DataFrame,
+                       stop_at: str | None = None) -> DataFrame:
+    """One cycle that follows edited rows, link-only edits and deleted films; returns the index afterwards.
+
+    All changes up to bounds fixed at the start are read, then the documents are written, then the
+    cursors of the catalogue tables and of the link tables. ``stop_at`` ("before_documents",
+    "after_documents", "between_cursors") stops the cycle there with ``StopRequested``; as no
+    cursor ever runs ahead of the documents, the next cycle makes up for what is missing.
+    """
+    spark = store.spark
+    old_cursor_table = store.read_cursors()
+    cursors = changes.read_cursors(old_cursor_table)
+    bounds = fix_bounds(catalogue, cursors)
+    old_links = store.read_link_cursors()
+    links = {} if old_links is None else changes.read_cursors(old_links.toDF("source", "updated_at", "last_id"))
+    linked_until = link_bounds(link_change, links)
+
+    seen = F.lit(False)
+    for source, bound in linked_until.items():
+        seen = seen | ((F.col("source") == source) & _not_after(bound, "committed_at", "change_id"))
+    relinked = changes.relinked_films(link_change.where(seen), links, catalogue.film_work)
+    ids = (affected_in_cycle(catalogue, cursors, bounds).select("id").union(relinked.select("id"))
+           .distinct().checkpoint(eager=True))
+    # Only documents that the index still holds need to go, however many films were ever deleted.
+    gone = (store.read_documents().select("id")
+            .join(deleted_films(change_log, catalogue.film_work), "id", "left_semi").checkpoint(eager=True))
+    if stop_at == "before_documents":
+        raise StopRequested(stop_at)
+    if not (ids.isEmpty() and gone.isEmpty()):
+        store.update(build_documents(catalogue, films=ids), deleted=gone)
+    if stop_at == "after_documents":
+        raise StopRequested(stop_at)
+    store.write_cursors(next_cursors(old_cursor_table, bounds, spark))
+    if stop_at == "between_cursors":
+        raise StopRequested(stop_at)
+    moved = changes.merge_cursor_values(links, linked_until)
+    store.write_link_cursors(spark.createDataFrame([(s, *c) for s, c in sorted(moved.items())], LINK_CURSOR_SCHEMA))
+    return store.read_documents()
+
+
 def run_periodic(store: IndexStore, load_catalogue, interval_seconds: float = 30.0,
-                 max_cycles: int | None = None, should_stop=None) -> DataFrame:
+                 max_cycles: int | None = None, should_stop=None, compact_after: int = 100) -> DataFrame:
     """Run cycles with a pause between them until ``should_stop()`` or ``max_cycles``.
 
     ``load_catalogue()`` is called for each cycle, so every cycle sees the tables as they
-    are then. Cursors and documents persist in ``store`` between cycles and restarts.
+    are then. Cursors and documents persist in ``store`` between cycles and restarts. After
+    ``compact_after`` updates the index is written whole, so that readers merge no more than that.
     """
     cycles = 0
     docs = store.read_documents()
     while True:
         docs = run_cycle(store, load_catalogue())
+        if len(store.pending_updates()) >= compact_after:
+            store.compact()
+            docs = store.read_documents()
         cycles += 1
         if (max_cycles is not None and cycles >= max_cycles) or (should_stop and should_stop()):
             return docs
@@ -148,7 +198,8 @@ def run_pass(store: IndexStore, catalogue: Catalogue, source: str,
     if deliver_dir is not None:
         batches = changes.ordered_batches(catalogue, films.select("id"), batch_size)
         bulk.export_batches(rebuilt.join(batches.select("id", "batch", "updated_at"), "id"), deliver_dir)
-    store.apply_upsert(rebuilt, films)
+    if not films.isEmpty():
+        store.update(rebuilt)
     store.write_cursors(next_cursors(old_cursor_table, {source: bound}, spark))
     docs = store.read_documents()
     return docs.join(films.select("id"), "id", "left_semi")
@@ -177,7 +228,7 @@ def run_film_pass(store: IndexStore, catalogue: Catalogue, page_size: int = chan
     for first in range(1, last_page + 1, step):
         group = drained.where(F.col("page").between(first, first + step - 1))
         rebuilt = built.where(F.col("page").between(first, first + step - 1)).drop("page")
-        store.apply_upsert(rebuilt, group)
+        store.update(rebuilt)
         end = group.agg(F.max(F.struct("updated_at", "id")).alias("m")).first()["m"]
         store.write_cursors(next_cursors(store.read_cursors(), {"film_work": (end[0], end[1])}, spark))
     return store.read_documents().join(drained.select("id"), "id", "left_semi")

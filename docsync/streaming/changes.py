@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docsync.operators import changelog
 from docsync.operators.documents import build_documents
-from docsync.plans.store import IndexStore, upsert
+from docsync.plans.store import IndexStore
 from docsync.sources.catalog import SCHEMAS, Catalogue
 from docsync.sources.store import SnapshotTable
 
@@ -156,9 +156,9 @@ def sync(spark: SparkSession, log_path: str, load_catalogue, store: IndexStore,
     """Keep the index current from the streamed change log.
 
     Each micro-batch finds the films its upserts reach, rebuilds their documents from
-    the catalogue as it is then (``load_catalogue()``), and writes the upserted index as
-    snapshot ``batch_id + 1`` on top of the newest snapshot before it, so a replayed
-    batch redoes the same step. Deletes are ignored; late rows count like any other.
+    the catalogue as it is then (``load_catalogue()``), and writes only those, as update
+    ``batch_id + 1``, so a replayed batch writes the same update again. Deletes are ignored;
+    late rows count like any other.
     """
     stream = change_stream(spark, log_path, max_files_per_trigger)
 
@@ -168,11 +168,7 @@ def sync(spark: SparkSession, log_path: str, load_catalogue, store: IndexStore,
         reached = (changelog.affected_per_upsert(ups, catalogue.film_work, catalogue.person_film_work,
                                                  catalogue.genre_film_work).select("id").distinct()
                    .checkpoint(eager=True))
-        version = batch_id + 1
-        base = store.documents.latest_version(before=version)
-        old = store.documents.read(base) if base is not None else store.starting_documents()
-        rebuilt = build_documents(catalogue, films=reached)
-        store.documents.write(upsert(old, rebuilt, new_ids=reached), version)
+        store.update(build_documents(catalogue, films=reached), version=batch_id + 1)
 
     query = run(stream, handle, checkpoint, available_now=available_now, processing_time=processing_time)
     return store.read_documents() if available_now else query

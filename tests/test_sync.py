@@ -153,38 +153,56 @@ def test_streaming_sync_restart_equals_one_run(spark, tmp_path):
         shutil.copy(p, parts_src)
     got = _rows(streaming.sync(spark, parts_src, lambda: cat, two, str(tmp_path / "ck2"), max_files_per_trigger=1))
     assert got == want
-    versions = two.documents.versions()
+    versions = two.updates.versions()
     streaming.sync(spark, parts_src, lambda: cat, two, str(tmp_path / "ck2"))
-    assert two.documents.versions() == versions
+    assert two.updates.versions() == versions
 
 
-def test_bucketed_store_equals_snapshot_store_and_rewrites_only_touched_buckets(spark, tmp_path):
-    from docsync.plans.store import BucketedIndexStore
-    folder = data_dir("sf0.001")
-    cat = Catalogue.from_parquet(spark, folder)
-    index = jobs.read_table(spark, folder, "movie_index").drop("indexed_at")
-    state = jobs.read_table(spark, folder, "sync_state")
-    plain = IndexStore(spark, str(tmp_path / "plain"), base_documents=index, base_cursors=state)
-    want = _rows(sync.run_cycle(plain, cat))
-    bucketed = BucketedIndexStore(spark, str(tmp_path / "bucketed"), buckets=64)
-    bucketed.write_documents(index)
-    bucketed.write_cursors(state)
-    root = tmp_path / "bucketed" / "bucketed_documents"
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in root.iterdir() if p.is_dir()}
-    assert _rows(sync.run_cycle(bucketed, cat)) == want
-    assert _rows(bucketed.read_cursors()) == _rows(plain.read_cursors())
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in root.iterdir() if p.is_dir()}
-    kept = [b for b in before if before[b] == after.get(b)]
-    assert 0 < len(kept) < len(before)
-    assert _rows(sync.run_cycle(bucketed, cat)) == want
-
-
-def test_bucketed_upsert_touches_only_the_buckets_of_affected_ids(spark, tmp_path):
-    from docsync.plans.store import BucketedIndexStore
-    before_cat, after_cat = golden.catalogue(spark), _changed_catalogue(spark)
-    store = BucketedIndexStore(spark, str(tmp_path / "b"), buckets=16)
-    sync.full_reindex(store, before_cat, str(tmp_path / "export"))
-    assert _rows(sync.run_cycle(store, after_cat)) == _rows(build_documents(after_cat))
+def test_a_cycle_writes_only_the_documents_it_changed(spark, tmp_path):
+    before, after = golden.catalogue(spark), _changed_catalogue(spark)
+    store = IndexStore(spark, str(tmp_path / "store"))
+    sync.full_reindex(store, before, str(tmp_path / "export"))
+    sync.run_cycle(store, after)
+    assert store.documents.versions() == [0] and store.updates.versions() == [1]
+    assert sorted(r.id for r in store.updates.read(1).collect()) == ["f1", "f2", "f4", "f5"]
+    store.update(deleted=spark.createDataFrame([("f1",), ("f4",)], "id string"))
+    store.update(build_documents(before).where("id = 'f4'"))
+    want = [r for r in _rows(build_documents(after)) if r[0] not in ("f1", "f4")]
+    want = sorted(want + _rows(build_documents(before).where("id = 'f4'")), key=repr)
+    assert _rows(store.read_documents()) == want
+    store.compact()
+    assert store.pending_updates() == [] and _rows(store.read_documents()) == want
+
+
+LINKS_BEFORE = [("person_film_work", "2024-01-01", 1), ("genre_film_work", "2024-01-01", None)]
+
+
+@pytest.mark.parametrize("stop", ["after_documents", "between_cursors", None])
+def test_complete_cycle_follows_every_kind_of_change(spark, tmp_path, stop):
+    before, after = golden.catalogue(spark), _changed_catalogue(spark)
+    d = golden.d
+    # f3 lost a person without any row being edited; "gone" was deleted, f2 was deleted and came back.
+    old_links = spark.createDataFrame([*golden.PERSON_LINKS, ("f3", "p1", "actor")], SCHEMAS["person_film_work"])
+    before = Catalogue(before.film_work, before.person, before.genre, old_links, before.genre_film_work)
+    links = [(1, "person_film_work", "delete", "f3", "p1", "actor", d("2024-01-01")),
+             (2, "person_film_work", "delete", "f3", "p1", "actor", d("2024-01-01")),
+             (0, "genre_film_work", "delete", "nowhere", "g1", None, d("2024-01-02"))]
+    log = [(1, "film_work", "gone", "delete", d("2024-01-01"), d("2024-01-01")), (2, "film_work", "f2", "delete", d("2024-01-01"), d("2024-01-01")),
+           (3, "person", "f1", "delete", d("2024-01-01"), d("2024-01-01"))]
+    base = build_documents(before)
+    base = base.unionByName(base.where("id = 'f1'").withColumn("id", F.lit("gone"))).unionByName(
+        base.where("id = 'f1'").withColumn("id", F.lit("kept")))
+    store = IndexStore(spark, str(tmp_path / "s"), base, golden.cursors(spark, "2024-01-15"),
+                       spark.createDataFrame([(s, d(t), i) for s, t, i in LINKS_BEFORE], "source string, committed_at timestamp, last_change_id long"))
+    tables = after, spark.createDataFrame(log, SCHEMAS["change_log"]), spark.createDataFrame(links, SCHEMAS["link_change"])
+    if stop:
+        with pytest.raises(sync.StopRequested):
+            sync.run_complete_cycle(store, *tables, stop_at=stop)
+    want = _rows(build_documents(after).unionByName(base.where("id = 'kept'")))
+    for _ in range(1 if stop else 2):
+        assert _rows(sync.run_complete_cycle(store, *tables)) == want
+        assert _rows(store.read_cursors()) == _rows(changes.high_water_mark(after, golden.cursors(spark, "2024-01-15")))
+        assert _rows(store.read_link_cursors()) == [("genre_film_work", d("2024-01-02"), 0), ("person_film_work", d("2024-01-01"), 2)]
 
 
 def test_periodic_cycles_settle_and_zero_lookback_equals_plain_cycle(spark, tmp_path):
