@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsync.llm.staging import lower_ascii, numbered, staged, whole_text
+from docsync.llm.staging import lower_ascii, numbered, staged, whole_text, without
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 FILTER_BITS = 1 << 18
@@ -129,5 +129,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, that share no window with the benchmark."""
     rows = numbered(docs)
-    hit = find_contamination(rows, benchmark, "_row", text_col).filter("n_hit > 0").select(F.col("doc_id").alias("_row"))
-    return rows.join(hit, "_row", "left_anti").drop("_row")
+    hit = find_contamination(rows, benchmark, "_row", text_col).filter("n_hit > 0").select("doc_id")
+    return without(rows, hit)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docsync.llm.staging import lower_ascii, numbered, staged, whole_text
+from docsync.llm.staging import lower_ascii, numbered, staged, whole_text, without
 
 FILTER_BITS = 1 << 24
 
@@ -69,4 +69,4 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The documents that stay, with all their columns; exactly one row per group of equal texts."""
     rows = numbered(docs)
     dropped = exact_duplicates(rows.withColumn("_key", F.struct(id_col, "_row")), "_key", text_col).filter("not kept")
-    return rows.join(dropped.select("doc_id._row"), "_row", "left_anti").drop("_row")
+    return without(rows, dropped.select("doc_id._row"))

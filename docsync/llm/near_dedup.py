@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from docsync.llm import text_arrays as ta
 from docsync.llm.components import components
-from docsync.llm.staging import numbered, staged, whole_text
+from docsync.llm.staging import numbered, staged, whole_text, without
 
 SHINGLE = 5
 BANDS, ROWS = 25, 5
@@ -239,4 +239,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = numbered(docs)
     key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_row")  # null ids come last
     dropped = near_duplicates(rows.withColumn("_key", key), "_key", text_col).filter("doc_id != class_id")
-    return rows.join(dropped.select("doc_id._row"), "_row", "left_anti").drop("_row")
+    return without(rows, dropped.select("doc_id._row"))

@@ -29,6 +29,15 @@ def numbered(docs: DataFrame) -> DataFrame:
     return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
 
 
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` whose number is not in ``dropped`` (one column), without the number.
+
+    The dropped numbers are written first, so their size is known: as long as they are few enough to
+    broadcast, no text is shuffled.
+    """
+    return rows.join(staged(dropped.toDF("_row"), "dropped"), "_row", "left_anti").drop("_row")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from docsync.llm import text_arrays as ta
 from docsync.llm.labelled import labelled_sample, sample_blocks
-from docsync.llm.staging import numbered, whole_text
+from docsync.llm.staging import numbered, whole_text, without
 
 BLOCK = 64
 
@@ -177,5 +177,5 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_co
     """The documents, with all their columns, that score below ``threshold``."""
     rows = numbered(docs)
     scores = score_toxicity(rows, labels, id_col=id_col, text_col=text_col, key_col="_row")
-    toxic = scores.filter(F.col("score") >= threshold).select(F.col("doc_id").alias("_row"))
-    return rows.join(toxic, "_row", "left_anti").drop("_row")
+    toxic = scores.filter(F.col("score") >= threshold).select("doc_id")
+    return without(rows, toxic)
