@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docsync.operators import analysis, bulk, changelog, changes, checks, search, spelling, textsearch, topk, validation
 from docsync.operators import documents as docs_ops
-from docsync.plans import maintenance, sync
+from docsync.plans import delivery, maintenance, sync
 from docsync.plans.store import IndexStore, index_documents
 from docsync.session import new_work_dir
 from docsync.sources.catalog import Catalogue, read_table, split_by_key_ranges, table_path
@@ -554,3 +554,13 @@ def complete_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cycle that follows edited rows, link-only edits and deleted films, then moves all cursors."""
     return sync.run_complete_cycle(_store(spark, data_dir, "complete_sync"), Catalogue.from_parquet(spark, data_dir),
                                    read_table(spark, data_dir, "change_log"), read_table(spark, data_dir, "link_change"))
+
+
+def failed_load_recovery(spark: SparkSession, data_dir: str, sender=bulk.accept_all) -> DataFrame:
+    """Send again, from today's catalogue, the documents whose last bulk load failed; keep all responses.
+
+    By default nothing is contacted and every request counts as accepted; pass a ``sender`` to deliver.
+    """
+    log = delivery.DeliveryLog(spark, new_work_dir(spark, "deliveries"), read_table(spark, data_dir, "bulk_request"),
+                               read_table(spark, data_dir, "bulk_response"))
+    return delivery.resend_failed(log, Catalogue.from_parquet(spark, data_dir), sender)

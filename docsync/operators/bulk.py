@@ -7,16 +7,21 @@ row so that no file split can separate the two lines.
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsync.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
 from docsync.operators.json_text import parsed_json
 from docsync.operators.ordering import global_index
+from docsync.sources.catalog import SCHEMAS
 
 INDEX_NAME = "movies"
 BATCH_SIZE = 100
 RESPONSE_FAILED = "response_failed"
+NO_ANSWER = 0
 
 
 def encode(docs: DataFrame, index: str = INDEX_NAME) -> DataFrame:
@@ -61,25 +66,40 @@ def _write_batches(lines: DataFrame, path: str, batch_size: int, partitions: int
      .write.mode("overwrite").option("maxRecordsPerFile", batch_size).text(path))
 
 
-def send(docs: DataFrame, sender, batch_size: int = BATCH_SIZE, index: str = INDEX_NAME) -> None:
-    """Deliver documents to a live endpoint: ``sender(body)`` is called on the executors
-    with one NDJSON bulk body (action and source lines, final newline) per batch of at
-    most ``batch_size`` documents. Each task sends its own partition's batches, so the
-    endpoint sees as many parallel senders as there are tasks.
+def accept_all(body: str) -> tuple[int, str]:
+    """A sender for dry runs: it contacts nothing and reports success."""
+    return 200, "{}"
+
+
+def _requests(sender):
+    """Send the lines of one request; its response as one row."""
+    def run(lines: pa.Table) -> pa.Table:
+        pairs = zip(lines["action_line"].to_pylist(), lines["source_line"].to_pylist(), strict=True)
+        try:
+            status, body = sender("".join(f"{action}\n{source}\n" for action, source in pairs))
+        except Exception as error:  # whatever went wrong, the other requests go on
+            status, body = NO_ANSWER, repr(error)
+        return pa.table({"response_id": lines["request"][:1], "sent_at": [dt.datetime.now(dt.timezone.utc)],
+                         "http_status": pa.array([status], pa.int32()), "body": pa.array([body], pa.string()),
+                         "document_ids": pa.array([lines["id"].to_pylist()], pa.list_(pa.string()))})
+    return run
+
+
+def deliver(docs: DataFrame, sender, first_request: int = 0, batch_size: int = BATCH_SIZE,
+            index: str = INDEX_NAME) -> tuple[DataFrame, DataFrame]:
+    """Send the documents in bulk requests of at most ``batch_size``; return the lines and the responses.
+
+    ``sender(body)`` runs on the executors, one call for each request, and returns the HTTP status
+    and the body of the answer; if it fails, the request counts as answered with status 0. Nothing
+    is sent before the responses ``(response_id, sent_at, http_status, body, document_ids)`` are
+    computed, and each computation sends again, so write them once. A task that is repeated sends
+    its documents again, which replaces them by the same. Requests are numbered from ``first_request``.
     """
-    lines = encode(docs, index).select(F.concat_ws("\n", "action_line", "source_line").alias("pair"))
-
-    def deliver(rows):
-        batch = []
-        for row in rows:
-            batch.append(row["pair"])
-            if len(batch) == batch_size:
-                sender("\n".join(batch) + "\n")
-                batch = []
-        if batch:
-            sender("\n".join(batch) + "\n")
-
-    lines.foreachPartition(deliver)
+    lines = global_index(encode(docs, index), "n")
+    request = F.lit(first_request) + F.floor((F.col("n") - 1) / batch_size)
+    lines = lines.select("id", "action_line", "source_line", request.cast("long").alias("request"))
+    responses = lines.groupBy("request").applyInArrow(_requests(sender), f"{SCHEMAS['bulk_response']}, document_ids array<string>")
+    return lines, responses
 
 
 def read_back(spark, path: str) -> DataFrame:

@@ -66,7 +66,7 @@ def test_error_report(spark):
     assert got == {"mapper_parsing_exception": (2, 1), "version_conflict": (1, 1), "response_failed": (0, 5)}
 
 
-def test_send_delivers_every_document_once_in_bounded_batches(spark, tmp_path):
+def test_deliver_sends_every_document_once_in_bounded_batches(spark, tmp_path):
     out = str(tmp_path / "sent")
     os.makedirs(out)
 
@@ -74,13 +74,20 @@ def test_send_delivers_every_document_once_in_bounded_batches(spark, tmp_path):
         import uuid
         with open(os.path.join(folder, uuid.uuid4().hex), "w", encoding="utf-8") as f:
             f.write(body)
+        if "f0007" in body:
+            raise TimeoutError("made up for the test")
+        return 200, "{}"
 
     rows = [(f"f{i:04d}", f"T{i}", None, None, "movie", None, None) for i in range(230)]
     cat = golden.catalogue(spark)
     films = spark.createDataFrame(rows, "id string, title string, description string, rating double, "
                                         "type string, created_at timestamp, updated_at timestamp").repartition(3)
     cat = type(cat)(films, cat.person, cat.genre, cat.person_film_work, cat.genre_film_work)
-    bulk.send(documents.build_documents(cat), sender, batch_size=50)
+    lines, responses = bulk.deliver(documents.build_documents(cat), sender, first_request=7, batch_size=50)
+    answers = responses.collect()
+    assert sorted(r.response_id for r in answers) == list(range(7, 12))
+    assert {("f0007" in r.document_ids, r.http_status) for r in answers} == {(True, 0), (False, 200)}
+    assert {(r.id, r.request) for r in lines.collect()} == {(i, r.response_id) for r in answers for i in r.document_ids}
     ids = []
     for name in os.listdir(out):
         body = open(os.path.join(out, name), encoding="utf-8").read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docsync.operators import bulk, changes, textsearch
 from docsync.operators.documents import build_documents
+from docsync.plans.delivery import DeliveryLog, resend_failed
 from docsync.plans.maintenance import repair_stale
 from docsync.plans.store import IndexStore
 from docsync.sources.catalog import SCHEMAS
@@ -86,3 +87,27 @@ def test_person_lookup_needs_id_and_name_in_one_object(spark):
            for r in textsearch.person_lookup(requests, cat.person, docs.unionByName(more)).collect()}
     assert got == {(1, "p1", "f1"): ["actors"], (1, "p3", "f1"): ["actors"], (1, "p1", "x1"): ["actors"],
                    (2, "p2", "f1"): ["directors", "writers"]}
+
+
+def test_resending_goes_on_until_nothing_fails(spark, tmp_path):
+    cat, day = golden.catalogue(spark), golden.d
+    # Requests and responses made up for the test: one request failed whole, one film is gone.
+    requests = spark.createDataFrame([(3, ["f1", "f2", "gone"]), (4, ["f3"])], SCHEMAS["bulk_request"])
+    responses = spark.createDataFrame([(3, day("2024-01-01"), 503, None), (4, day("2024-01-01"), 200, "{}")], SCHEMAS["bulk_response"])
+
+    def refusing(films):
+        def sender(body):
+            named = [f for f in films if f'"_id":"{f}"' in body]
+            errors = [{"index": {"error": {"type": "full", "reason": f"[{f}]: no room"}}} for f in named]
+            return 200, json.dumps({"items": errors} if errors else {})
+        return sender
+
+    def broken(body):
+        raise ConnectionError("made up for the test")
+
+    log = DeliveryLog(spark, str(tmp_path / "log"), requests, responses)
+    want = {r.id: (r.id, r.action_line, r.source_line) for r in bulk.encode(build_documents(cat)).collect()}
+    for sender, sent in ((refusing(["f2"]), ["f1", "f2"]), (broken, ["f2"]), (refusing([]), ["f2"]), (broken, [])):
+        assert sorted(map(tuple, resend_failed(log, cat, sender, batch_size=1).collect())) == [want[f] for f in sent]
+    assert sorted(r.response_id for r in log.table("bulk_response").collect()) == [3, 4, 5, 6, 7, 8]
+    assert {r.response_id: r.document_ids for r in log.table("bulk_request").where("response_id > 6").collect()} == {7: ["f2"], 8: ["f2"]}
