@@ -150,25 +150,40 @@ def read_affected(spark: SparkSession, out_root: str) -> DataFrame:
     return rows.groupBy("id").agg(F.array_sort(F.collect_set("cause")).alias("causes"))
 
 
+def without_repeats(changes: DataFrame, remember: str = "7 days") -> DataFrame:
+    """The streamed log without changes delivered again, in the same batch or a later one.
+
+    Change ids are kept as state for ``remember`` after they arrive. Time of arrival decides, not that
+    of the change, so no late change is taken for an old one.
+    """
+    arrived = changes.withColumn("arrived", F.current_timestamp()).withWatermark("arrived", remember)
+    return arrived.dropDuplicatesWithinWatermark(["change_id"]).drop("arrived")
+
+
 def sync(spark: SparkSession, log_path: str, load_catalogue, store: IndexStore, checkpoint: str,
          max_files_per_trigger: int | None = None, available_now: bool = True,
          processing_time: str | None = None):
-    """Keep the index current from the streamed change log.
+    """Keep the index current from the streamed change log; repeated deliveries rebuild nothing."""
+    stream = without_repeats(change_stream(spark, log_path, max_files_per_trigger))
+    return follow(stream, load_catalogue, store, checkpoint, available_now, processing_time)
+
+
+def follow(changes: DataFrame, load_catalogue, store: IndexStore, checkpoint: str, available_now: bool = True,
+           processing_time: str | None = None):
+    """Keep the index current from a stream of changes (source, entity_id, op, updated_at).
 
     Each micro-batch finds the films its upserts reach, rebuilds their documents from
     the catalogue as it is then (``load_catalogue()``), and writes only those, as update
     ``batch_id + 1``, so a replayed batch writes the same update again. Deletes are ignored;
     late rows count like any other.
     """
-    stream = change_stream(spark, log_path, max_files_per_trigger)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         catalogue = load_catalogue()
-        ups = batch.dropDuplicates(["change_id"])
-        reached = (changelog.affected_per_upsert(ups, catalogue.film_work, catalogue.person_film_work,
+        reached = (changelog.affected_per_upsert(batch, catalogue.film_work, catalogue.person_film_work,
                                                  catalogue.genre_film_work).select("id").distinct()
                    .checkpoint(eager=True))
-        store.update(build_documents(catalogue, films=reached), version=batch_id + 1)
+        if not reached.isEmpty():
+            store.update(build_documents(catalogue, films=reached), version=batch_id + 1)
 
-    query = run(stream, handle, checkpoint, available_now=available_now, processing_time=processing_time)
+    query = run(changes, handle, checkpoint, available_now=available_now, processing_time=processing_time)
     return store.read_documents() if available_now else query

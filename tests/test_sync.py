@@ -158,6 +158,20 @@ def test_streaming_sync_restart_equals_one_run(spark, tmp_path):
     assert two.updates.versions() == versions
 
 
+def test_changes_delivered_again_in_a_later_batch_rebuild_nothing(spark, tmp_path):
+    cat, d = golden.catalogue(spark), golden.d
+    log = [(n, s, e, "upsert", d("2024-01-01"), d("2024-01-01")) for n, (s, e) in enumerate(
+        [("film_work", "f1"), ("film_work", "f1"), ("genre", "g2"), ("film_work", "f3")])]
+    store = IndexStore(spark, str(tmp_path / "store"))
+    # The last delivery repeats earlier changes and brings one that was made long before them.
+    late = (9, "film_work", "f2", "upsert", d("2019-01-01"), d("2019-01-01"))
+    for delivery, updates in ((log, 1), (log[:2] + log, 1), ([log[3], late], 2)):
+        spark.createDataFrame(delivery, SCHEMAS["change_log"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        streaming.sync(spark, str(tmp_path / "log"), lambda: cat, store, str(tmp_path / "ck"))
+        assert len(store.updates.versions()) == updates
+    assert [r.id for r in store.updates.read().collect()] == ["f2"]
+
+
 def test_a_cycle_writes_only_the_documents_it_changed(spark, tmp_path):
     before, after = golden.catalogue(spark), _changed_catalogue(spark)
     store = IndexStore(spark, str(tmp_path / "store"))
