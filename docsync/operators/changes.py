@@ -145,8 +145,11 @@ def merge_cursor_values(old: dict[str, Cursor], newest: dict[str, Cursor | None]
 
 def cursor_frame(spark, cursors: dict[str, Cursor]) -> DataFrame:
     """A cursor table from cursor values (at most one row per source)."""
-    rows = [(s, c[0], c[1]) for s, c in sorted(cursors.items())]
-    return spark.createDataFrame(rows, "source string, updated_at timestamp, last_id string")
+    if not cursors:
+        return spark.createDataFrame([], "source string, updated_at timestamp, last_id string")
+    rows = [F.struct(F.lit(s).alias("source"), F.lit(t).cast("timestamp").alias("updated_at"), F.lit(i).cast("string").alias("last_id"))
+            for s, (t, i) in sorted(cursors.items())]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
 def linked_films(links: DataFrame, entities: DataFrame, link_key: str) -> DataFrame:

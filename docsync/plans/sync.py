@@ -215,25 +215,28 @@ def run_film_pass(store: IndexStore, catalogue: Catalogue, page_size: int = chan
     Returns the documents of all films read.
     """
     spark = store.spark
-    old_cursor_table = store.read_cursors()
-    cursors = changes.read_cursors(old_cursor_table)
+    cursors = changes.read_cursors(store.read_cursors())
     bound = fix_bounds(catalogue, cursors)["film_work"]
-    table = catalogue.film_work.where(_not_after(bound))
-    drained = changes.change_drain(table, cursors.get("film_work"), page_size)
-    last_page = drained.agg(F.max("page")).first()[0] or 0
-    # The documents of every film to read are built once; each page then upserts its own.
-    built = build_documents(catalogue, films=drained.select("id")).join(
-        drained.select("id", "page"), "id").checkpoint(eager=True)
-    step = max(1, pages_per_commit)
-    for first in range(1, last_page + 1, step):
-        group = drained.where(F.col("page").between(first, first + step - 1))
-        rebuilt = built.where(F.col("page").between(first, first + step - 1)).drop("page")
-        store.update(rebuilt)
-        end = group.agg(F.max(F.struct("updated_at", "id")).alias("m")).first()["m"]
-        store.write_cursors(next_cursors(store.read_cursors(), {"film_work": (end[0], end[1])}, spark))
+    group = F.floor((F.col("page") - 1) / max(1, pages_per_commit)).alias("group")
+    drained = changes.change_drain(catalogue.film_work.where(_not_after(bound)), cursors.get("film_work"), page_size)
+    drained = drained.select("id", "updated_at", group)
+    # The documents of every film to read are built once, in the order in which they are committed.
+    built = build_documents(catalogue, films=drained.select("id")).join(drained.select("id", "group"), "id")
+    built = sliced(built.checkpoint(eager=True), "group", f"{store.root}/film_pass/from={store.next_version():09d}")
+    ends = drained.groupBy("group").agg(F.max(F.struct("updated_at", "id")).alias("end")).orderBy("group")
+    for row in ends.collect():  # one row for each commit
+        store.update(built.where(F.col("group") == row["group"]))
+        cursors = changes.merge_cursor_values(cursors, {"film_work": tuple(row["end"])})
+        store.write_cursors(changes.cursor_frame(spark, cursors))
     return store.read_documents().join(drained.select("id"), "id", "left_semi")
 
 
+def sliced(df: DataFrame, key: str, path: str) -> DataFrame:
+    """``df`` written in the order of ``key``, so that a filter on it reads only the files and row groups it needs."""
+    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def full_reindex(store: IndexStore, catalogue: Catalogue, export_dir: str) -> DataFrame:
     """Rebuild every document, write the document table and the NDJSON export, then the
     cursors: per source the greatest (updated_at, id), null when no row has a time."""
@@ -260,31 +263,34 @@ def read_pages(store_root: str, spark, source_tables: dict[str, DataFrame], curs
     Each page is written as its own committed folder named after the cursor version it
     starts from, then the cursor table is written. A stop at any point and a new call
     continue from the saved cursors; a page written but not yet followed by its cursor
-    is rewritten in place, so no row is kept twice. Returns the pages read in this call.
+    is rewritten in place, so no row is kept twice. The source is scanned once for all pages that
+    it holds then, and again for rows that came meanwhile, until there are none. Returns the pages
+    read in this call.
     """
-    cursors_tbl = SnapshotTable(spark, f"{store_root}/cursors")
-    if cursors_tbl.latest_version() is None and cursor_table is not None:
-        cursors_tbl.write(cursor_table.select("source", "updated_at", "last_id"), 0)
+    saved = SnapshotTable(spark, f"{store_root}/cursors")
+    if saved.latest_version() is None and cursor_table is not None:
+        saved.write(cursor_table.select("source", "updated_at", "last_id"), 0)
+    current = saved.read(schema="source string, updated_at timestamp, last_id string")
+    cursors = changes.read_cursors(current)
+    version = -1 if current is None else saved.latest_version()
     pages = 0
     for source, table in source_tables.items():
         while True:
-            version = cursors_tbl.latest_version()
-            current = cursors_tbl.read(version, "source string, updated_at timestamp, last_id string") \
-                if version is not None else None
-            cursor = changes.read_cursors(current).get(source)
-            page = changes.change_page(table, cursor, page_size).select(
-                F.lit(source).alias("source"), "id", "updated_at", "pos")
-            page_dir = f"{store_root}/pages/{source}/after={(version if version is not None else -1) + 1:09d}"
-            page.write.mode("overwrite").parquet(page_dir)
-            written = spark.read.parquet(page_dir)
-            last = written.agg(F.max(F.struct("updated_at", "id")).alias("m")).first()["m"]
-            if last is None:
+            drained = sliced(changes.change_drain(table, cursors.get(source), page_size), "page",
+                             f"{store_root}/staged/{source}/after={version + 1:09d}")
+            last_page = drained.agg(F.max("page")).first()[0]
+            if last_page is None:
                 break
-            merged = changes.merge_cursor_values(changes.read_cursors(current), {source: (last[0], last[1])})
-            cursors_tbl.write(changes.cursor_frame(spark, merged).coalesce(1))
-            pages += 1
-            if stop_after_pages is not None and pages >= stop_after_pages:
-                return pages
+            for number in range(1, last_page + 1):
+                page_dir = f"{store_root}/pages/{source}/after={version + 1:09d}"
+                page = drained.where(F.col("page") == number).select(F.lit(source).alias("source"), "id", "updated_at", "pos")
+                page.coalesce(1).write.mode("overwrite").parquet(page_dir)
+                end = spark.read.parquet(page_dir).agg(F.max(F.struct("updated_at", "id")).alias("m")).first()["m"]
+                cursors = changes.merge_cursor_values(cursors, {source: tuple(end)})
+                version = saved.write(changes.cursor_frame(spark, cursors).coalesce(1))
+                pages += 1
+                if stop_after_pages is not None and pages >= stop_after_pages:
+                    return pages
     return pages
 
 
