@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from docsync.session import new_work_dir
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
     Cuts the lineage and keeps a result that several later steps read from being computed
     again; a lost executor costs only its running tasks.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -26,7 +26,7 @@ def numbered(docs: DataFrame) -> DataFrame:
 
     Ids may be null or repeated; the number tells such rows apart.
     """
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows", "zstd")
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
