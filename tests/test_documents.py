@@ -64,6 +64,20 @@ def test_flat_rows(spark):
                       ("f4", None)}
 
 
+def test_records_hold_the_film_row_and_project_to_documents(spark):
+    cat = golden.catalogue(spark)
+    records = documents.film_records(cat)
+    assert len(records.columns) == 14
+    docs = {r.id: r for r in documents.build_documents(cat).collect()}
+    found = {r.fw_id: r for r in records.collect()}
+    for film in golden.FILMS:
+        record, doc = found.pop(film[0]), docs[film[0]]
+        assert (record.fw_id, record.title, record.description, record.rating, record.type, record.created_at, record.updated_at) == film
+        assert all(record[c] == doc[c] for c in documents.RECORD_COLUMNS[7:])
+    assert not found
+    assert {r.id: r for r in documents.project_documents(records).collect()} == docs
+
+
 def test_hot_key_split_join_equals_plain_join(spark):
     # One key holds most rows; the split join must give exactly the plain join's rows.
     left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)] + [(999, None)],
