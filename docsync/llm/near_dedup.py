@@ -4,15 +4,18 @@ A text is the multiset of its word shingles. Every shingle owns a Poisson proces
 in time and weight, cut into weight levels that double in height; a text sees the points
 below its own count of the shingle. The first point to reach each signature component is
 kept, so two texts agree in a component with probability equal to their weighted Jaccard
-similarity. Texts that agree in a whole band meet. Each is compared with the least text it
-meets; where that leaves a group in several classes, similar texts are found by their rarest
-shingles, of which any two share one, so no pair is left out and passages that many texts hold
-bring none together.
+similarity. Texts that agree in a whole band meet. Each is compared with the text it meets that
+has most company, which stands in the middle of its copies; where that leaves a group in several
+classes, similar texts are found by their rarest shingles, of which any two share one, so no pair
+is left out and passages that many texts hold bring none together. Small sketches of the texts
+rule out most of these pairs before they are formed.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,9 @@ SHINGLE = 5
 BANDS, ROWS = 25, 5
 # Counters for how common shingles are. Shared counters cost comparisons but change no result.
 COUNTERS = 1 << 20
-KEYS = "item int, content long, component long, size int, rest int"
+# 64-bit words of a text's sketch. More words rule out more pairs but change no result.
+SKETCH = [f"sketch_{i}" for i in range(8)]
+KEYS = "item int, content long, component long, size int, rest int, " + ", ".join(f"{c} long" for c in SKETCH)
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,6 +154,17 @@ def _count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
 
+def _sketches(doc: np.ndarray, items: np.ndarray, docs: int) -> np.ndarray:
+    """Per text, the parity of its items in each of some slots, as 64-bit words.
+
+    Where two sketches differ, the texts differ in at least one item of that slot.
+    """
+    slots = 64 * len(SKETCH)
+    slot = (items.view(np.uint32).astype(np.int64) * slots) >> 32
+    odd = np.bincount(doc * slots + slot, minlength=docs * slots) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(docs, len(SKETCH))
+
+
 def _rarest(counts, similarity: float):
     """The rarest items of each text, one of which every similar text holds among its own rarest.
 
@@ -162,11 +178,13 @@ def _rarest(counts, similarity: float):
             order = np.lexsort((items, counts.value[items & (COUNTERS - 1)], doc))
             rest = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(items))
             first = np.flatnonzero(rest + 1e-6 >= similarity * sizes[doc])
+            sketches = _sketches(doc, items, len(sizes))
             doc = doc[first]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(items[order[first]]), batch.column("content").take(pa.array(doc)),
                  batch.column("component").take(pa.array(doc)), pa.array(sizes[doc].astype(np.int32)),
-                 pa.array(rest[first].astype(np.int32))], ["item", "content", "component", "size", "rest"])
+                 pa.array(rest[first].astype(np.int32)), *[pa.array(words[doc]) for words in sketches.T]],
+                ["item", "content", "component", "size", "rest", *SKETCH])
     return run
 
 
@@ -174,7 +192,8 @@ def _pairs_apart(texts: DataFrame, similarity: float) -> DataFrame:
     """All pairs ``(leader, content)`` of different components that can be similar enough.
 
     ``texts`` has columns ``content, component, items``. Of two similar texts, the rarest item
-    they share has enough items behind it in both.
+    they share has enough items behind it in both, and their sketches differ in no more slots
+    than the texts may differ in items.
     """
     context = texts.sparkSession.sparkContext
     rows = texts.select("items").mapInArrow(_count_items, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
@@ -187,8 +206,11 @@ def _pairs_apart(texts: DataFrame, similarity: float) -> DataFrame:
                .filter("n > 1").select("item", "largest"))
     keys = staged(keys.join(largest, "item"), "rare-shingles")
     others = keys.filter("component != largest").select(
-        "item", *[F.col(c).alias(f"leader_{c}") for c in ("content", "component", "size", "rest")])
-    enough = (F.least("rest", "leader_rest") * (1 + similarity) + 1e-6 >= similarity * (F.col("size") + F.col("leader_size")))
+        "item", *[F.col(c).alias(f"leader_{c}") for c in ("content", "component", "size", "rest", *SKETCH)])
+    both = F.col("size") + F.col("leader_size")
+    differ = reduce(operator.add, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"leader_{c}"))) for c in SKETCH])
+    shared = F.least("rest", "leader_rest", (both - differ) / 2)  # at most so many items
+    enough = shared * (1 + similarity) + 1e-6 >= similarity * both
     once = F.expr("component = largest or leader_content < content")
     pairs = others.join(keys, "item").filter(F.expr("component != leader_component") & once & enough)
     return pairs.select(F.col("leader_content").alias("leader"), "content").distinct()
@@ -210,15 +232,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = staged(texts.mapInArrow(_sign(shingle, bands, rows, similarity), schema), "signatures")
 
     met = signed.select("content", F.explode("bands").alias("band")).distinct()
-    groups = met.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    groups = met.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     met = staged(met.join(groups, "band"), "bands")
+    company = staged(met.groupBy("content").agg(F.sum("n").alias("company")), "company")
     # One text for each multiset that has company, spread out for the comparisons.
-    wanted = signed.join(met.select("content").distinct(), "content").groupBy("content").agg(F.min("doc_key").alias("doc_key"))
+    wanted = signed.join(company, "content").groupBy("content").agg(F.min("doc_key").alias("doc_key"))
     wanted = texts.join(wanted, "doc_key").select("content", "text")
     items = staged(wanted.mapInArrow(_spread(shingle), "content long, items array<int>"), "shingles")
 
-    least = met.groupBy("band").agg(F.min("content").alias("leader"))
-    pairs = met.join(least, "band").filter("leader != content").select("leader", "content").distinct()
+    central = met.join(company, "content").groupBy("band").agg(F.max_by("content", F.struct("company", "content")).alias("leader"))
+    pairs = met.join(central, "band").filter("leader != content").select("leader", "content").distinct()
     links = staged(_overlapping(pairs, items, similarity), "links")
     joined = _joined(links)
 
