@@ -128,6 +128,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, that share no window with the benchmark."""
-    rows = numbered(docs)
-    hit = find_contamination(rows, benchmark, "_row", text_col).filter("n_hit > 0").select("doc_id")
-    return without(rows, hit)
+    rows, row = numbered(docs)
+    hit = find_contamination(rows, benchmark, row, text_col).filter("n_hit > 0").select("doc_id")
+    return without(rows, row, hit)

@@ -67,6 +67,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns; exactly one row per group of equal texts."""
-    rows = numbered(docs)
-    dropped = exact_duplicates(rows.withColumn("_key", F.struct(id_col, "_row")), "_key", text_col).filter("not kept")
-    return without(rows, dropped.select("doc_id._row"))
+    rows, row = numbered(docs)
+    key = F.struct(F.col(id_col).alias("id"), F.col(row).alias("row"))
+    dropped = exact_duplicates(rows.withColumn("_key", key), "_key", text_col).filter("not kept")
+    return without(rows, row, dropped.select("doc_id.row"))

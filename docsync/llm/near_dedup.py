@@ -259,7 +259,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, whose id is the least of their class; exactly one row per class."""
-    rows = numbered(docs)
-    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), "_row")  # null ids come last
+    rows, row = numbered(docs)
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col(row).alias("row"))  # null ids come last
     dropped = near_duplicates(rows.withColumn("_key", key), "_key", text_col).filter("doc_id != class_id")
-    return without(rows, dropped.select("doc_id._row"))
+    return without(rows, row, dropped.select("doc_id.row"))

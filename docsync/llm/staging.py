@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,21 +22,40 @@ def staged(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents, written once, with a number of its own for each row in ``_row``.
+def _place_in_file(docs: DataFrame) -> Column:
+    """A number for each row of a Parquet scan: its place in the file, counted from a hash of the path.
 
-    Ids may be null or repeated; the number tells such rows apart.
+    Two rows share a number only if the hashes of two files, 62 bits wide, lie closer than a file has rows.
     """
-    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "rows", "zstd")
+    file = docs.metadataColumn("_metadata")
+    return F.shiftrightunsigned(F.xxhash64(file["file_path"]), 2) + file["row_index"]
 
 
-def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of its own for each row, and the name of that new column.
+
+    Ids may be null or repeated; the number tells such rows apart. Rows read straight from Parquet
+    files are numbered by their place there, which stays the same however often they are read;
+    others are written once, with their numbers.
+    """
+    row = "_row"
+    while row.lower() in (c.lower() for c in docs.columns):
+        row += "_"
+    if docs._jdf.queryExecution().analyzed().children().isEmpty():  # a table as it is, without joins or filters
+        try:
+            return docs.withColumn(row, _place_in_file(docs)), row
+        except AnalysisException:  # no Parquet files
+            pass
+    return staged(docs.withColumn(row, F.monotonically_increasing_id()), "rows", "zstd"), row
+
+
+def without(rows: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
     """The documents of ``numbered`` whose number is not in ``dropped`` (one column), without the number.
 
     The dropped numbers are written first, so their size is known: as long as they are few enough to
     broadcast, no text is shuffled.
     """
-    return rows.join(staged(dropped.toDF("_row"), "dropped"), "_row", "left_anti").drop("_row")
+    return rows.join(staged(dropped.toDF(row), "dropped"), row, "left_anti").drop(row)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

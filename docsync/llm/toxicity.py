@@ -175,7 +175,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, that score below ``threshold``."""
-    rows = numbered(docs)
-    scores = score_toxicity(rows, labels, id_col=id_col, text_col=text_col, key_col="_row")
+    rows, row = numbered(docs)
+    scores = score_toxicity(rows, labels, id_col=id_col, text_col=text_col, key_col=row)
     toxic = scores.filter(F.col("score") >= threshold).select("doc_id")
-    return without(rows, toxic)
+    return without(rows, row, toxic)
