@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsync.operators.documents import DOCUMENT_COLUMNS, document_types
-from docsync.operators.json_text import parsed_json
+from docsync.operators.json_text import numbers_as_strings, parsed_json
 
 TEXT_FIELDS = ("id", "title", "description")
 LIST_FIELDS = ("genres", "directors_names", "actors_names", "writers_names")
@@ -122,7 +122,7 @@ def reject_summary(verdict_rows: DataFrame) -> DataFrame:
 
 
 def _text(e: Column) -> Column:
-    """A scalar variant as text: strings as they are, numbers and booleans as JSON text."""
+    """A scalar variant as text: strings as they are, booleans as JSON text."""
     return F.when(_type(e) == "VOID", F.lit(None).cast("string")).when(
         _type(e) == "STRING", F.call_function("variant_get", e, F.lit("$"), F.lit("string"))
     ).otherwise(F.to_json(e))
@@ -142,9 +142,14 @@ def _people_list(v: Column) -> Column:
 
 
 def coerce_documents(valid: DataFrame) -> DataFrame:
-    """Valid submissions in the document shape, keeping submission_id and received_at."""
-    v = F.col("__v")
-    rating = F.call_function("try_variant_get", _get(v, "$.imdb_rating"), F.lit("$"), F.lit("double"))
+    """Valid submissions in the document shape, keeping submission_id and received_at.
+
+    Numbers in text fields keep the form in which they were sent, so an id sent as ``7.10`` stays ``7.10``.
+    """
+    rating = F.call_function("try_variant_get", _get(F.col("__v"), "$.imdb_rating"), F.lit("$"), F.lit("double"))
+    valid = valid.withColumn("__text", numbers_as_strings(F.col("payload")))
+    valid = valid.withColumn("__text", parsed_json(valid, "__text"))
+    v = F.col("__text")
     cols = {
         "id": _text(_get(v, "$.id")),
         "imdb_rating": rating,

@@ -118,6 +118,25 @@ def test_coercion_and_intake(spark, tmp_path):
     assert [(r.submission_id, r.reason) for r in rejected] == [(2, "wrong_type")]
 
 
+def test_numbers_in_text_fields_keep_their_written_form(spark):
+    long = "12345678901234567890123456789012345678901234"
+    # Made-up submissions: numbers as text, beside strings that hold digits, quotes and backslashes.
+    payloads = ['{"id":7.10,"title":1e2,"description":%s,"imdb_rating":7.10,"genres":[ -0.50, "7.10" ,null,true,1E+3],'
+                '"actors":[{"id":1.50,"name":"N, 5"},null]}' % long,
+                r'{"id":"a","title":"say \"5\", 6: [7.0]","description":"\\","genres":8.0,"writers_names":["\\\"",9.0]}',
+                json.dumps({"id": "long", "title": '1"\\' * 200_000, "genres": [1] * 50_000})]
+    rows = spark.createDataFrame([(i, None, p) for i, p in enumerate(payloads)],
+                                 "submission_id bigint, received_at timestamp, payload string")
+    docs = {r.submission_id: r for r in validation.coerce_documents(validation.validate(rows).where("valid")).collect()}
+    first, second, third = docs[0], docs[1], docs[2]
+    assert (first.id, first.title, first.description, first.imdb_rating) == ("7.10", "1e2", long, 7.1)
+    assert first.genres == ["-0.50", "7.10", None, "true", "1E+3"]
+    assert first.actors[0].asDict() == {"id": "1.50", "name": "N, 5"} and first.actors[1] is None
+    assert (second.title, second.description) == ('say "5", 6: [7.0]', "\\")
+    assert (second.genres, second.writers_names) == (["8.0"], ['\\"', "9.0"])
+    assert third.title == '1"\\' * 200_000 and third.genres == ["1"] * 50_000
+
+
 def test_latest_valid_submission_wins(spark):
     subs = spark.createDataFrame([
         (1, __import__("datetime").datetime(2024, 1, 1), '{"id":"x","title":"old"}'),
