@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
@@ -20,6 +20,8 @@ from docsync.sources.catalog import SCHEMAS
 
 INDEX_NAME = "movies"
 BATCH_SIZE = 100
+FILE_BATCHES = 1000
+ACTION = '{"index":'
 RESPONSE_FAILED = "response_failed"
 NO_ANSWER = 0
 
@@ -32,38 +34,38 @@ def encode(docs: DataFrame, index: str = INDEX_NAME) -> DataFrame:
 
 
 def export(docs: DataFrame, path: str, batch_size: int = BATCH_SIZE, index: str = INDEX_NAME,
-           partitions: int | None = None) -> DataFrame:
-    """Write NDJSON bulk files, one file per batch of at most ``batch_size`` documents.
+           file_batches: int = FILE_BATCHES) -> DataFrame:
+    """Write NDJSON bulk files of whole batches, each of at most ``batch_size`` documents.
 
     Documents are numbered consecutively (per-partition counts, no global sort), so
-    every batch but the last holds exactly ``batch_size`` documents. Range partitioning on
-    the batch number keeps each batch within one task, and ``maxRecordsPerFile`` then
-    closes a file after every whole batch. Returns (id, batch, action_line, source_line).
+    every batch but the last holds exactly ``batch_size`` documents. A file holds up to
+    ``file_batches`` batches. Returns (id, batch, action_line, source_line).
     """
     numbered = global_index(encode(docs, index), "__n")
     batched = numbered.select("id", (F.floor((F.col("__n") - 1) / batch_size)).cast("bigint").alias("batch"),
                               F.col("__n").alias("__order"), "action_line", "source_line")
-    _write_batches(batched, path, batch_size, partitions)
+    _write_batches(batched, path, file_batches)
     return batched.drop("__order")
 
 
-def export_batches(docs: DataFrame, path: str, batch_size: int = BATCH_SIZE, index: str = INDEX_NAME,
-                   partitions: int | None = None) -> DataFrame:
+def export_batches(docs: DataFrame, path: str, index: str = INDEX_NAME, file_batches: int = FILE_BATCHES) -> DataFrame:
     """Write documents that already carry a ``batch`` number (and ``updated_at`` for the
-    order inside a batch), one file per batch. Returns (id, batch, action_line, source_line)."""
+    order inside a batch) as ``export`` does. Returns (id, batch, action_line, source_line)."""
     lines = encode(docs, index).join(docs.select("id", "batch", F.struct(
         F.col("updated_at").isNull(), "updated_at", "id").alias("__order")), "id")
-    _write_batches(lines, path, batch_size, partitions)
+    _write_batches(lines, path, file_batches)
     return lines.select("id", "batch", "action_line", "source_line")
 
 
-def _write_batches(lines: DataFrame, path: str, batch_size: int, partitions: int | None) -> None:
-    """Range partitioning on the batch keeps each batch in one task; sorted by batch,
-    ``maxRecordsPerFile`` closes a file after each whole batch of ``batch_size``."""
-    n = partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = lines.repartitionByRange(n, "batch").sortWithinPartitions("batch", "__order")
-    (laid_out.select(F.concat_ws("\n", "action_line", "source_line").alias("value"))
-     .write.mode("overwrite").option("maxRecordsPerFile", batch_size).text(path))
+def _write_batches(lines: DataFrame, path: str, file_batches: int) -> None:
+    """Each batch becomes one row of text, so no file can split it, however short it is.
+
+    Small partitions are merged after the shuffle, so the number of files follows the size.
+    """
+    pair = F.struct("__order", F.concat_ws("\n", "action_line", "source_line").alias("lines"))
+    batches = lines.groupBy("batch").agg(F.array_sort(F.collect_list(pair)).alias("pairs"))
+    (batches.select(F.array_join("pairs.lines", "\n").alias("value"))
+     .write.mode("overwrite").option("maxRecordsPerFile", file_batches).text(path))
 
 
 def accept_all(body: str) -> tuple[int, str]:
@@ -102,25 +104,18 @@ def deliver(docs: DataFrame, sender, first_request: int = 0, batch_size: int = B
     return lines, responses
 
 
-def read_back(spark, path: str) -> DataFrame:
-    """Documents parsed back from NDJSON bulk files.
+def read_back(spark: SparkSession, path: str) -> DataFrame:
+    """Documents parsed back from the NDJSON files of ``export``.
 
-    Each file is one batch of bounded size, read whole so that every action line stays
-    next to its source line; the source line of each pair is parsed with the document
-    schema and must carry the id its action line names.
+    Records are cut where a line starts an index action, so each holds one action line and
+    its source line, and large files can be read in parts by many tasks. The source line is
+    parsed with the document schema and must carry the id that its action line names.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("f"), "value")
-    lines = files.select("f", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")).alias("pos", "line"))
-    paired = (lines.withColumn("pair", F.floor(F.col("pos") / 2))
-              .withColumn("kind", F.col("pos") % 2))
-    actions = paired.where(F.col("kind") == 0).select(
-        "f", "pair",
-        F.get_json_object("line", "$.index._id").alias("_id"))
-    sources = paired.where(F.col("kind") == 1).select("f", "pair", "line")
-    docs = sources.select(F.from_json("line", DOCUMENT_SCHEMA).alias("d"), "f", "pair")
-    joined = docs.join(actions, ["f", "pair"])
-    return joined.where(F.col("d.id") == F.col("_id")).select(*[F.col(f"d.{c}").alias(c) for c in DOCUMENT_COLUMNS])
+    pair = F.split("value", "\n")
+    action = F.concat(F.lit(ACTION), F.replace(pair[0], F.lit(ACTION), F.lit("")))  # cut off in all but a file's first record
+    docs = spark.read.text(path, lineSep="\n" + ACTION).select(
+        F.get_json_object(action, "$.index._id").alias("_id"), F.from_json(F.get(pair, 1), DOCUMENT_SCHEMA).alias("d"))
+    return docs.where(F.col("d.id") == F.col("_id")).select("d.*")
 
 
 def export_deletes(ids: DataFrame, path: str, index: str = INDEX_NAME) -> DataFrame:

@@ -1,4 +1,5 @@
 import glob
+import itertools
 import json
 import os
 
@@ -27,27 +28,51 @@ def test_export_batches_and_read_back(spark, tmp_path):
                     cat.genre_film_work)
     docs = documents.build_documents(cat)
     out = str(tmp_path / "export")
-    written = bulk.export(docs, out, batch_size=100)
+    written = bulk.export(docs, out, batch_size=100).cache()
+    batch_of = {r.id: r.batch for r in written.collect()}
     sizes = {}
     for r in written.collect():
         sizes[r.batch] = sizes.get(r.batch, 0) + 1
     assert sorted(sizes.values()) == [54, 100, 100]
     files = glob.glob(os.path.join(out, "part-*"))
-    counts = []
+    order = []
     for f in files:
         text = open(f, encoding="utf-8").read()
         if not text:
             continue
         assert text.endswith("\n")
         lines = text.split("\n")[:-1]
-        counts.append(len(lines) // 2)
-        for a, s in zip(lines[0::2], lines[1::2]):
+        for a, s in zip(lines[0::2], lines[1::2], strict=True):
             assert json.loads(a)["index"]["_id"] == json.loads(s)["id"]
-    assert sorted(counts) == [54, 100, 100]
+            order.append((f, batch_of[json.loads(s)["id"]]))
+    # Small batches share a file; each lies in one file, its documents next to each other.
+    assert len({f for f, _ in order}) == 1
+    assert [len(list(g)) for _, g in itertools.groupby(sorted(order))] == [100, 100, 54]
+    assert len(list(itertools.groupby(order))) == 3
     back = bulk.read_back(spark, out)
     assert back.exceptAll(docs).count() == 0 and docs.exceptAll(back).count() == 0
 
 
+def test_bulk_files_are_bounded_and_read_in_parts(spark, tmp_path):
+    titles = ['{"index":', '\n{"index":{"_id":"x"}}', "line\nbreak", "Ночь", "", None] * 50
+    rows = [(f"f{i:04d}", t, [None, "Drama"] if i % 2 else []) for i, t in enumerate(titles)]
+    empty = spark.createDataFrame([], documents.DOCUMENT_SCHEMA)
+    docs = empty.unionByName(spark.createDataFrame(rows, "id string, title string, genres array<string>"), allowMissingColumns=True)
+    out = str(tmp_path / "export")
+    bulk.export(docs, out, batch_size=10, file_batches=4)
+    sizes = [sum(1 for _ in open(f, encoding="utf-8")) // 2 for f in glob.glob(os.path.join(out, "part-*"))]
+    assert sum(sizes) == 300 and max(sizes) == 40 and all(n % 10 == 0 for n in sizes)
+    want = {r.id: r for r in docs.select("id", "title", "genres").collect()}
+    for part in (997, 1 << 20):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", part)
+        try:
+            back = bulk.read_back(spark, out)
+            assert back.count() == len(want)
+            assert {r.id: r for r in back.select("id", "title", "genres").collect()} == want
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_error_report(spark):
     # Made-up bulk responses for the test.
     rows = [
