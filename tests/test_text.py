@@ -1,6 +1,7 @@
 """Text jobs against plain-Python statements of the same rules over small tables."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ import regex
 from docsync import jobs
 from docsync.functions import porter, russian
 from docsync.functions.stopwords import ENGLISH_STOP_WORDS, RUSSIAN_STOP_WORDS
-from docsync.operators import analysis
+from docsync.operators import analysis, textsearch
 from tests.conftest import data_dir
 
 TOKEN = regex.compile(r"[\p{L}\p{M}\p{Nd}]+(?:['’.][\p{L}\p{M}\p{Nd}]+)*")
@@ -167,6 +168,30 @@ def test_text_match_and_multi_field(spark, small):
         assert sorted(multi.get(q["query_id"], [])) == want
 
 
+def test_common_words_bring_up_no_documents_by_themselves(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        words = Counter(["film"] * (i % 7 > 0) + ["night"] * (i % 3 == 0) + ["whale"] * (i % 40 == 0)
+                        + ["comet"] * (i % 150 == 0) + [f"w{rng.randrange(50)}" for _ in range(rng.randrange(1, 6))])
+        rows += [("title", w, f"d{i:03d}", n) for w, n in words.items()]
+    terms = spark.createDataFrame(rows, "field string, term string, id string, tf long")
+    asked = {1: ["film", "whale"], 2: ["film"], 3: ["comet", "film", "night"], 4: ["film", "night", "whale", "whale"], 5: ["none"],
+             6: ["w1", "w2", "film"]}
+    queries = spark.createDataFrame([(q, w) for q, words in asked.items() for w in words], "query_id long, term string")
+    every = defaultdict(list)
+    for r in textsearch.bm25_scores(queries, terms).collect():
+        every[r.query_id].append((-round(r.score, 9), r.id))
+    got = defaultdict(list)
+    for r in textsearch.text_match(queries, terms).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((-round(r.score, 9), r.id))
+    assert {q: [s for s, _ in rows] for q, rows in got.items()} == {q: [s for s, _ in sorted(rows)[:10]] for q, rows in every.items()}
+    assert all(set(rows) <= set(every[q]) for q, rows in got.items())
+    scored = {r["query_id"]: r["count"] for r in textsearch.best_scores(queries, terms, 10).groupBy("query_id").count().collect()}
+    assert scored[1] == 15 < len(every[1])  # the documents with a whale
+    assert scored[3] == 200 < len(every[3])  # those with a night, which include all with a comet
+
+
 def test_phrase_and_nested(spark, small):
     folder, docs, queries, tf = small
     got = {(r.query_id, r.id): r.matches for r in jobs.phrase_match(spark, folder).collect()}
