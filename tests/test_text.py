@@ -263,3 +263,30 @@ def test_possessive_step_order_is_a_parameter(spark):
 def test_a_long_run_of_y_is_stemmed():
     from docsync.functions.porter import stem
     assert stem("y" * 100_000).startswith("yyy")
+
+
+def joined_rows(df):
+    """The most rows that any join of the query made, after running it."""
+    df.collect()
+    most, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+            continue
+        if name.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+            continue
+        if "Join" in name:
+            most = max(most, plan.metrics().apply("numOutputRows").value())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return most
+
+
+def test_a_common_first_name_costs_no_look_at_every_film(spark):
+    films = spark.range(400).selectExpr("cast(id as string) id", "array(struct(concat('p', id) id, concat('Anna Xu', id) name)) actors")
+    queries = spark.createDataFrame([(q, w) for q in range(50) for w in ("anna", "xu7" if q else "xu8")], "query_id bigint, term string")
+    found = textsearch.nested_match(queries, films)
+    assert sorted((r.query_id, r.id, r.person_id) for r in found.collect()) == [(0, "8", "p8")] + [(q, "7", "p7") for q in range(1, 50)]
+    assert joined_rows(found) <= 400
