@@ -290,3 +290,17 @@ def test_a_common_first_name_costs_no_look_at_every_film(spark):
     found = textsearch.nested_match(queries, films)
     assert sorted((r.query_id, r.id, r.person_id) for r in found.collect()) == [(0, "8", "p8")] + [(q, "7", "p7") for q in range(1, 50)]
     assert joined_rows(found) <= 400
+
+
+def test_equal_phrases_are_looked_up_once(spark):
+    films = spark.range(200).selectExpr("cast(id as string) id", "if(id < 3, 'a comet night comet night tower', 'night tower comet') description")
+    texts = ["comet night", "Comet  night!", "comet night tower", "comet the night", "night", "comet comet"]
+    queries = analysis.query_terms(spark.createDataFrame([(i, texts[i % 4]) for i in range(80)] + [(90, texts[4]), (91, texts[5])],
+                                                         "query_id bigint, query_text string"))
+    found = textsearch.phrase_match(queries, films)
+    got = defaultdict(dict)
+    for r in found.collect():
+        got[r.query_id][r.id] = r.matches
+    assert got[0] == got[1] == {"0": 2, "1": 2, "2": 2} and got[2] == {"0": 1, "1": 1, "2": 1}
+    assert 3 not in got and 91 not in got and len(got[90]) == 200 and got[90]["0"] == 2
+    assert joined_rows(found) <= 1000
