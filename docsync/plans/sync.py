@@ -20,7 +20,7 @@ from docsync.operators.documents import build_documents
 from docsync.plans.maintenance import deleted_films
 from docsync.plans.store import LINK_CURSOR_SCHEMA, IndexStore
 from docsync.sources.catalog import SOURCES, Catalogue
-from docsync.sources.store import MARKER, SnapshotTable
+from docsync.sources.store import MARKER, SnapshotTable, exists
 
 
 class StopRequested(RuntimeError):
@@ -237,6 +237,19 @@ def sliced(df: DataFrame, key: str, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def cursor_series(rows: DataFrame, cursors: dict[str, Cursor], source: str) -> DataFrame:
+    """(version, source, updated_at, last_id): the cursor table after each version of ``rows``.
+
+    ``source`` moves to the last row of the version, the other cursors stay.
+    """
+    def entry(name: str, time: F.Column, key: F.Column) -> F.Column:
+        return F.struct(F.lit(name).alias("source"), time.cast("timestamp").alias("updated_at"), key.cast("string").alias("last_id"))
+
+    ends = rows.groupBy("version").agg(F.max(F.struct("updated_at", "id")).alias("end"))
+    table = [entry(s, F.lit(t), F.lit(i)) for s, (t, i) in sorted(cursors.items()) if s != source]
+    return ends.select("version", F.inline(F.array(*table, entry(source, F.col("end.updated_at"), F.col("end.id")))))
+
+
 def full_reindex(store: IndexStore, catalogue: Catalogue, export_dir: str) -> DataFrame:
     """Rebuild every document, write the document table and the NDJSON export, then the
     cursors: per source the greatest (updated_at, id), null when no row has a time."""
@@ -260,41 +273,44 @@ def read_pages(store_root: str, spark, source_tables: dict[str, DataFrame], curs
                page_size: int = changes.PAGE_SIZE, stop_after_pages: int | None = None) -> int:
     """Read every new row of each source page by page, saving the cursor after each page.
 
-    Each page is written as its own committed folder named after the cursor version it
-    starts from, then the cursor table is written. A stop at any point and a new call
-    continue from the saved cursors; a page written but not yet followed by its cursor
-    is rewritten in place, so no row is kept twice. The source is scanned once for all pages that
-    it holds then, and again for rows that came meanwhile, until there are none. Returns the pages
-    read in this call.
+    The new rows of a source are cut into pages and written in one job, out of sight. Then each page is
+    published, and after it the cursor table of the same number. A stop at any point and a new call
+    continue from the saved cursors; a page without its cursor table does not count, so no row is kept
+    twice. Each source is read again for rows that came meanwhile, until there are none. Returns
+    the pages read in this call.
     """
     saved = SnapshotTable(spark, f"{store_root}/cursors")
     if saved.latest_version() is None and cursor_table is not None:
         saved.write(cursor_table.select("source", "updated_at", "last_id"), 0)
-    current = saved.read(schema="source string, updated_at timestamp, last_id string")
-    cursors = changes.read_cursors(current)
-    version = -1 if current is None else saved.latest_version()
+    cursors = changes.read_cursors(saved.read(schema="source string, updated_at timestamp, last_id string"))
+    stores = {s: SnapshotTable(spark, f"{store_root}/pages/source={s}") for s in source_tables}
+    version = max(1, saved.free_version(), *[s.free_version() for s in stores.values()])
     pages = 0
     for source, table in source_tables.items():
         while True:
-            drained = sliced(changes.change_drain(table, cursors.get(source), page_size), "page",
-                             f"{store_root}/staged/{source}/after={version + 1:09d}")
-            last_page = drained.agg(F.max("page")).first()[0]
-            if last_page is None:
+            drained = changes.change_drain(table, cursors.get(source), page_size)
+            drained = drained.select("id", "updated_at", "pos", (F.col("page") + (version - 1)).alias("version")).checkpoint(eager=True)
+            newest = drained.agg(F.max("version"), F.max(F.struct("updated_at", "id"))).first()
+            if newest[0] is None:
                 break
-            for number in range(1, last_page + 1):
-                page_dir = f"{store_root}/pages/{source}/after={version + 1:09d}"
-                page = drained.where(F.col("page") == number).select(F.lit(source).alias("source"), "id", "updated_at", "pos")
-                page.coalesce(1).write.mode("overwrite").parquet(page_dir)
-                end = spark.read.parquet(page_dir).agg(F.max(F.struct("updated_at", "id")).alias("m")).first()["m"]
-                cursors = changes.merge_cursor_values(cursors, {source: tuple(end)})
-                version = saved.write(changes.cursor_frame(spark, cursors).coalesce(1))
+            rows = stores[source].stage(drained, "version")
+            ends = saved.stage(cursor_series(drained, cursors, source), "version")
+            for number in range(version, newest[0] + 1):
+                stores[source].publish(rows, number)
+                saved.publish(ends, number)
                 pages += 1
                 if stop_after_pages is not None and pages >= stop_after_pages:
                     return pages
+            version = newest[0] + 1
+            cursors = changes.merge_cursor_values(cursors, {source: tuple(newest[1])})
     return pages
 
 
 def pages_read(spark, store_root: str) -> DataFrame:
     """(source, id, updated_at) of every row read by ``read_pages``."""
-    schema = "source string, id string, updated_at timestamp, pos int"
-    return spark.read.schema(schema).parquet(f"{store_root}/pages/*/*").select("source", "id", "updated_at")
+    schema = "id string, updated_at timestamp, source string, v int"
+    if not exists(spark, f"{store_root}/pages"):
+        return spark.createDataFrame([], schema).select("source", "id", "updated_at")
+    saved = spark.createDataFrame([(v,) for v in SnapshotTable(spark, f"{store_root}/cursors").versions()], "v int")
+    rows = spark.read.schema(schema).option("basePath", f"{store_root}/pages").parquet(f"{store_root}/pages/source=*/v=*")
+    return rows.join(saved, "v", "left_semi").select("source", "id", "updated_at")

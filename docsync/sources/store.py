@@ -8,7 +8,10 @@ newest complete one. Writers never change an existing complete snapshot.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MARKER = "_SUCCESS"
 
@@ -72,3 +75,32 @@ class SnapshotTable:
             version = 0 if latest is None else latest + 1
         df.write.mode("overwrite").format(self.fmt).save(self.path(version))
         return version
+
+    def free_version(self) -> int:
+        """A number above those of all snapshots, unfinished ones included."""
+        fs, hpath = _fs(self.spark, self.root)
+        names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+        return 1 + max([-1, *(int(n[2:]) for n in names if n.startswith("v="))])
+
+    def stage(self, df: DataFrame, version_col: str) -> str:
+        """Write the rows of many snapshots in one job and return their folder.
+
+        ``version_col`` holds the number of each row's snapshot, from ``free_version`` on. Nobody reads these snapshots until
+        ``publish`` puts them in their place, one by one.
+        """
+        folder = f"{self.root}-staged/{uuid.uuid4().hex}"
+        rows = df.withColumn("v", F.lpad(F.col(version_col).cast("string"), 9, "0"))
+        rows = rows if version_col == "v" else rows.drop(version_col)
+        fs, root = _fs(self.spark, self.root)
+        fs.mkdirs(root)
+        rows.repartition("v").sortWithinPartitions("v").write.partitionBy("v").format(self.fmt).save(folder)
+        return folder
+
+    def publish(self, folder: str, version: int) -> None:
+        """Make one staged snapshot readable; this only renames its folder and starts no Spark job."""
+        fs, target = _fs(self.spark, self.path(version))
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        source = path(f"{folder}/v={version:09d}")
+        fs.create(path(source, MARKER)).close()
+        if not fs.rename(source, target):
+            raise RuntimeError(f"cannot publish {source.toString()} as {target.toString()}")

@@ -83,6 +83,34 @@ def test_pages_resume_after_any_stop(spark, tmp_path):
         assert _rows(final) == _rows(changes.high_water_mark(cat, state))
 
 
+def test_pages_are_saved_without_a_spark_job_for_each(spark, tmp_path):
+    cat = golden.catalogue(spark)
+    films = spark.range(300).selectExpr("format_string('n%03d', id) id", "timestamp'2024-05-01' + make_interval(0, 0, 0, 0, 0, id div 7) updated_at")
+    status = spark.sparkContext.statusTracker()
+
+    def jobs_run(tag, work):
+        spark.sparkContext.setJobGroup(tag, tag)
+        got = work()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return got, len(status.getJobIdsForGroup(tag))
+
+    pages, many = jobs_run(f"pages {tmp_path}", lambda: sync.read_pages(str(tmp_path / "p"), spark, {"film_work": films}, None, page_size=2))
+    assert pages == 150 and many < 60
+    assert _rows(sync.pages_read(spark, str(tmp_path / "p")).select("id")) == _rows(films.select("id"))
+    assert len(sync.SnapshotTable(spark, str(tmp_path / "p/cursors")).versions()) == 150
+
+
+def test_a_page_without_its_cursor_is_read_again(spark, tmp_path):
+    cat, root = golden.catalogue(spark), str(tmp_path / "p")
+    sync.read_pages(root, spark, {"film_work": cat.film_work}, None, page_size=1, stop_after_pages=1)
+    # As after a stop between the two: the next page is there, its cursor table is not.
+    orphan = sync.SnapshotTable(spark, f"{root}/pages/source=film_work")
+    orphan.write(spark.createDataFrame([("f9", golden.d("2024-01-01"), 1)], "id string, updated_at timestamp, pos int"))
+    sync.read_pages(root, spark, {"film_work": cat.film_work}, None, page_size=1)
+    want = cat.film_work.where("updated_at is not null").select(F.lit("film_work"), "id", "updated_at")
+    assert _rows(sync.pages_read(spark, root)) == _rows(want)
+
+
 def test_film_pass_and_person_pass(spark, tmp_path):
     cat = _changed_catalogue(spark)
     store = IndexStore(spark, str(tmp_path / "s"))
