@@ -214,29 +214,24 @@ def run_film_pass(store: IndexStore, catalogue: Catalogue, page_size: int = chan
     last row of that group, so a stop loses nothing and a restart continues after it.
     Returns the documents of all films read.
     """
-    spark = store.spark
     cursors = changes.read_cursors(store.read_cursors())
     bound = fix_bounds(catalogue, cursors)["film_work"]
-    group = F.floor((F.col("page") - 1) / max(1, pages_per_commit)).alias("group")
+    first = max(store.next_version(), store.updates.free_version(), store.cursors.free_version())
     drained = changes.change_drain(catalogue.film_work.where(_not_after(bound)), cursors.get("film_work"), page_size)
-    drained = drained.select("id", "updated_at", group)
-    # The documents of every film to read are built once, in the order in which they are committed.
-    built = build_documents(catalogue, films=drained.select("id")).join(drained.select("id", "group"), "id")
-    built = sliced(built.checkpoint(eager=True), "group", f"{store.root}/film_pass/from={store.next_version():09d}")
-    ends = drained.groupBy("group").agg(F.max(F.struct("updated_at", "id")).alias("end")).orderBy("group")
-    for row in ends.collect():  # one row for each commit
-        store.update(built.where(F.col("group") == row["group"]))
-        cursors = changes.merge_cursor_values(cursors, {"film_work": tuple(row["end"])})
-        store.write_cursors(changes.cursor_frame(spark, cursors))
+    version = (F.floor((F.col("page") - 1) / max(1, pages_per_commit)) + first).alias("version")
+    drained = drained.select("id", "updated_at", version).checkpoint(eager=True)
+    last = drained.agg(F.max("version")).first()[0]
+    if last is not None:
+        # The documents of all pages are built in one job; each commit then only publishes its own.
+        built = build_documents(catalogue, films=drained.select("id")).join(drained.select("id", "version"), "id")
+        documents = store.updates.stage(built.withColumn("deleted", F.lit(False)), "version")
+        ends = store.cursors.stage(cursor_series(drained, cursors, "film_work"), "version")
+        for number in range(first, last + 1):
+            store.updates.publish(documents, number)
+            store.cursors.publish(ends, number)
     return store.read_documents().join(drained.select("id"), "id", "left_semi")
 
 
-def sliced(df: DataFrame, key: str, path: str) -> DataFrame:
-    """``df`` written in the order of ``key``, so that a filter on it reads only the files and row groups it needs."""
-    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def cursor_series(rows: DataFrame, cursors: dict[str, Cursor], source: str) -> DataFrame:
     """(version, source, updated_at, last_id): the cursor table after each version of ``rows``.
 

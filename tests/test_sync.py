@@ -99,6 +99,13 @@ def test_pages_are_saved_without_a_spark_job_for_each(spark, tmp_path):
     assert _rows(sync.pages_read(spark, str(tmp_path / "p")).select("id")) == _rows(films.select("id"))
     assert len(sync.SnapshotTable(spark, str(tmp_path / "p/cursors")).versions()) == 150
 
+    rows = films.selectExpr("id", "'t' title", "'d' description", "1D rating", "'movie' type", "updated_at created_at", "updated_at")
+    store = IndexStore(spark, str(tmp_path / "s"))
+    renewed = Catalogue(rows, cat.person, cat.genre, cat.person_film_work, cat.genre_film_work)
+    docs, many = jobs_run(f"pass {tmp_path}", lambda: sync.run_film_pass(store, renewed, page_size=3))
+    assert len(store.updates.versions()) == len(store.cursors.versions()) == 100 and many < 60
+    assert docs.count() == 300 and changes.read_cursors(store.read_cursors())["film_work"][1] == "n299"
+
 
 def test_a_page_without_its_cursor_is_read_again(spark, tmp_path):
     cat, root = golden.catalogue(spark), str(tmp_path / "p")
