@@ -304,3 +304,37 @@ def test_equal_phrases_are_looked_up_once(spark):
     assert got[0] == got[1] == {"0": 2, "1": 2, "2": 2} and got[2] == {"0": 1, "1": 1, "2": 1}
     assert 3 not in got and 91 not in got and len(got[90]) == 200 and got[90]["0"] == 2
     assert joined_rows(found) <= 1000
+
+
+def test_best_documents_by_sets_of_words(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(9)]
+    titles = {f"f{i:03d}": rng.choices(vocabulary, k=rng.choice([1, 2, 3, 4, 12])) for i in range(300)}
+    rating = {i: rng.choice([None, 5.0, 7.0, 9.0]) for i in titles}
+    asked = {q: rng.choices(vocabulary[:8] + ["none"], k=rng.choice([1, 2, 3, 6, 20])) for q in range(60)}
+    terms = spark.createDataFrame([("title", w, i, n) for i, ws in titles.items() for w, n in Counter(ws).items()],
+                                  "field string, term string, id string, tf long")
+    docs = spark.createDataFrame([(i, ["Drama"] if int(i[1:]) % 3 else ["War"], r) for i, r in rating.items()],
+                                 "id string, genres array<string>, imdb_rating double")
+    queries = spark.createDataFrame([(q, w) for q, ws in asked.items() for w in ws], "query_id bigint, term string")
+    tf = {("title", w, i): n for i, ws in titles.items() for w, n in Counter(ws).items()}
+    best, page = defaultdict(list), defaultdict(list)
+    for r in textsearch.text_match(queries, terms, k=5).orderBy("query_id", "rank").collect():
+        best[r.query_id].append((round(r.score, 9), r.id))
+    for r in textsearch.search_page(queries, terms, docs, k=7).orderBy("query_id", "rank").collect():
+        page[r.query_id].append(r.id)
+    for q, ws in asked.items():
+        scores = {i: round(s, 9) for i, s in bm25(tf, "title", ws).items() if s > 0}
+        assert [s for s, _ in best[q]] == sorted(scores.values(), reverse=True)[:5]
+        assert all(scores[i] == s for s, i in best[q])
+        drama = [i for i in scores if int(i[1:]) % 3]
+        want = sorted(drama, key=lambda i: (rating[i] is None, -(rating[i] or 0), -scores[i], i))[:7]
+        assert [(rating[i], scores[i]) for i in page[q]] == [(rating[i], scores[i]) for i in want]
+
+
+def test_common_title_words_are_ranked_once_for_all_queries(spark):
+    terms = spark.range(500).selectExpr("'title' field", "explode(array('night', concat('x', id))) term", "cast(id as string) id", "1L tf")
+    docs = spark.range(500).selectExpr("cast(id as string) id", "array('Drama') genres", "id / 50 imdb_rating")
+    queries = spark.createDataFrame([(q, w) for q in range(200) for w in ("night", f"x{q}")], "query_id bigint, term string")
+    for found in (textsearch.text_match(queries, terms), textsearch.search_page(queries, terms, docs)):
+        assert joined_rows(found) < 10_000  # 200 queries x 500 titles with a night are 100,000
