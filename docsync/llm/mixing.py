@@ -132,8 +132,8 @@ def mixed_texts(docs: DataFrame, weights: DataFrame, text_col: str = "text", **o
 
     Takes the options of ``mix_sources``; sort by ``position`` where the order matters.
     """
-    rows = numbered(docs.select(F.col(options.pop("id_col", "doc_id")).alias("doc_id"), F.col(text_col).alias("text"),
-                                F.col(options.pop("source_col", "source")).alias("source")))
-    mix = mix_sources(rows, weights, id_col="_row", **options).select(F.col("doc_id").alias("_row"), F.explode("places").alias("p"))
+    rows, row = numbered(docs.select(F.col(options.pop("id_col", "doc_id")).alias("doc_id"), F.col(text_col).alias("text"),
+                                     F.col(options.pop("source_col", "source")).alias("source")))
+    mix = mix_sources(rows, weights, id_col=row, **options).select(F.col("doc_id").alias(row), F.explode("places").alias("p"))
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("p.first_word").cast("int") + 1, F.col("p.words").cast("int"))
-    return rows.join(mix, "_row").select("p.position", "doc_id", F.array_join(words, " ").alias("text"))
+    return rows.join(mix, row).select("p.position", "doc_id", F.array_join(words, " ").alias("text"))
