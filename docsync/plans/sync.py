@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from docsync.operators import bulk, changes
 from docsync.operators.changes import Cursor, newer_than
-from docsync.operators.documents import build_documents
+from docsync.operators.documents import DOCUMENT_SCHEMA, build_documents
 from docsync.plans.maintenance import deleted_films
 from docsync.plans.store import LINK_CURSOR_SCHEMA, IndexStore
 from docsync.sources.catalog import SOURCES, Catalogue
@@ -194,12 +194,12 @@ def run_pass(store: IndexStore, catalogue: Catalogue, source: str,
     links, key = ((catalogue.person_film_work, "person_id") if source == "person"
                   else (catalogue.genre_film_work, "genre_id"))
     films = changes.films_present(catalogue, changes.linked_films(links, changed, key)).checkpoint(eager=True)
-    rebuilt = build_documents(catalogue, films=films.select("id"))
+    version = store.update(build_documents(catalogue, films=films.select("id"))) if not films.isEmpty() else None
     if deliver_dir is not None:
+        # What was just written is delivered, so the documents are built once.
+        written = store.starting_documents().limit(0) if version is None else store.updates.read(version, DOCUMENT_SCHEMA)
         batches = changes.ordered_batches(catalogue, films.select("id"), batch_size)
-        bulk.export_batches(rebuilt.join(batches.select("id", "batch", "updated_at"), "id"), deliver_dir)
-    if not films.isEmpty():
-        store.update(rebuilt)
+        bulk.export_batches(written.join(batches.select("id", "batch", "updated_at"), "id"), deliver_dir)
     store.write_cursors(next_cursors(old_cursor_table, {source: bound}, spark))
     docs = store.read_documents()
     return docs.join(films.select("id"), "id", "left_semi")

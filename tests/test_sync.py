@@ -288,3 +288,20 @@ def test_each_job_leaves_current_or_untouched_documents(spark):
         assert all(r in (today.get(r.id), before.get(r.id)) for r in rows), job.__name__
     rebuilt = {r.id: r for r in jobs.full_reindex(spark, folder).select(*columns).collect()}
     assert rebuilt == today
+
+
+def test_genre_pass_builds_each_document_once(spark, tmp_path, monkeypatch):
+    built, real = spark.sparkContext.accumulator(0), sync.build_documents
+
+    def counted(*args, **options):
+        def count(batches):
+            for batch in batches:
+                built.add(batch.num_rows)
+                yield batch
+        docs = real(*args, **options)
+        return docs.mapInArrow(count, docs.schema)
+
+    monkeypatch.setattr(sync, "build_documents", counted)
+    store = IndexStore(spark, str(tmp_path / "s"))
+    films = sync.run_pass(store, golden.catalogue(spark), "genre", deliver_dir=str(tmp_path / "delivered"))
+    assert built.value == films.count() > 0
