@@ -89,6 +89,11 @@ def _as_set(c):
 
 def stale_documents(movie_index: DataFrame, fresh: DataFrame) -> DataFrame:
     """Index documents that differ from the freshly built ones, with the differing fields."""
+    return renewed_documents(movie_index, fresh).select("id", "fields")
+
+
+def renewed_documents(movie_index: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The fresh documents that differ from those of the index, with the differing ``fields``."""
     fields = [c for c in DOCUMENT_COLUMNS if c != "id"]
     arrays = {"genres", "directors_names", "actors_names", "writers_names", "directors", "actors", "writers"}
     old = movie_index.select(*[F.col(c).alias(f"o_{c}") for c in DOCUMENT_COLUMNS])
@@ -101,7 +106,7 @@ def stale_documents(movie_index: DataFrame, fresh: DataFrame) -> DataFrame:
             o, n = _as_set(o), _as_set(n)
         flags.append(F.when(~o.eqNullSafe(n), F.lit(f)))
     differing = F.filter(F.array(*flags), lambda x: x.isNotNull())
-    out = both.select(F.col("o_id").alias("id"), differing.alias("fields"))
+    out = both.select(*[F.col(f"n_{c}").alias(c) for c in DOCUMENT_COLUMNS], differing.alias("fields"))
     return out.where(F.size("fields") > 0)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docsync.operators import checks, validation
 from docsync.operators.changes import Cursor, new_rows
-from docsync.operators.documents import DOCUMENT_COLUMNS, build_documents
+from docsync.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, build_documents
 from docsync.plans.store import IndexStore, upsert_with_state
 from docsync.sources.catalog import Catalogue
 
@@ -37,8 +37,9 @@ def repair_stale(store: IndexStore, catalogue: Catalogue) -> DataFrame:
 
     All other documents stay as stored, and no cursor moves.
     """
-    stale = checks.stale_documents(store.read_documents(), build_documents(catalogue)).select("id").checkpoint(eager=True)
-    store.update(build_documents(catalogue, films=stale))
+    # The comparison has the fresh documents already, so they are written from there.
+    version = store.update(checks.renewed_documents(store.read_documents(), build_documents(catalogue)))
+    stale = store.updates.read(version, DOCUMENT_SCHEMA).select("id")
     marked = stale.withColumn("repaired", F.lit(True))
     return store.read_documents().join(marked, "id", "left").withColumn("repaired", F.coalesce("repaired", F.lit(False)))
 

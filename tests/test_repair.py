@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docsync.operators import bulk, changes, textsearch
 from docsync.operators.documents import build_documents
+from docsync.plans import maintenance
 from docsync.plans.delivery import DeliveryLog, resend_failed
 from docsync.plans.maintenance import repair_stale
 from docsync.plans.store import IndexStore
@@ -111,3 +112,13 @@ def test_resending_goes_on_until_nothing_fails(spark, tmp_path):
         assert sorted(map(tuple, resend_failed(log, cat, sender, batch_size=1).collect())) == [want[f] for f in sent]
     assert sorted(r.response_id for r in log.table("bulk_response").collect()) == [3, 4, 5, 6, 7, 8]
     assert {r.response_id: r.document_ids for r in log.table("bulk_request").where("response_id > 6").collect()} == {7: ["f2"], 8: ["f2"]}
+
+
+def test_stale_repair_builds_the_documents_once(spark, tmp_path, monkeypatch):
+    calls, real, cat = [], maintenance.build_documents, golden.catalogue(spark)
+    monkeypatch.setattr(maintenance, "build_documents", lambda *a, **o: calls.append(a) or real(*a, **o))
+    index = real(cat).withColumn("title", F.when(F.col("id") == "f1", F.lit("Old")).otherwise(F.col("title")))
+    got = maintenance.repair_stale(IndexStore(spark, str(tmp_path / "s"), base_documents=index), cat)
+    assert len(calls) == 1
+    assert [r.id for r in got.where("repaired").collect()] == ["f1"]
+    assert sorted(map(repr, got.drop("repaired").collect())) == sorted(map(repr, real(cat).collect()))
