@@ -168,6 +168,33 @@ def test_text_match_and_multi_field(spark, small):
         assert sorted(multi.get(q["query_id"], [])) == want
 
 
+def test_only_the_best_documents_of_a_block_leave_it(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = []
+    for i in range(300):
+        for field in ("title", "description"):
+            words = Counter(rng.choice(["film", "film", "night", "whale", "storm"]) for _ in range(rng.randint(1, 9)))
+            rows += [(field, w, f"d{i:03}", n) for w, n in words.items()]
+    terms = spark.createDataFrame(rows, "field string, term string, id string, tf long")
+    asked = [(q, p, w) for q in range(12) for p, w in enumerate(rng.choices(["film", "night", "whale", "absent"], k=3))]
+    queries = spark.createDataFrame(asked, "query_id long, pos int, term string")
+    every = textsearch.best_field(textsearch.bm25_scores(queries, terms)).collect()
+    want = {}
+    for q in {r.query_id for r in every}:
+        best = sorted((-round(r.score, 9), r.id, r.field) for r in every if r.query_id == q)[:4]
+        want |= {(q, i + 1): b for i, b in enumerate(best)}
+
+    monkeypatch.setattr(textsearch, "BLOCK_DOCUMENTS", 100)
+    monkeypatch.setattr(textsearch, "BLOCK_QUERIES", 5)
+    left = []
+    ranking = textsearch.best_field
+    monkeypatch.setattr(textsearch, "best_field", lambda found: left.append(found.count()) or ranking(found))
+    got = textsearch.multi_field_match(queries, terms, k=4).collect()
+    assert {(r.query_id, r["rank"]): (-round(r.score, 9), r.id, r.field) for r in got} == want
+    # At most four documents for each query, field and block of documents, although most documents hold a word asked for.
+    assert left[0] <= 12 * 2 * 4 * 4 < len(every)
+
+
 def test_common_words_bring_up_no_documents_by_themselves(spark):
     rng = random.Random(5)
     rows = []
