@@ -82,7 +82,20 @@ def affected_per_upsert(change_log: DataFrame, film_work: DataFrame, person_film
     may repeat (repeated links); callers count distinct ids or deduplicate after the
     join, which is far smaller than the link tables.
     """
-    extra = extra or []
+    out = _reached(change_log, person_film_work, genre_film_work, extra or [])
+    films = film_work.select(F.col("id").alias("__fid"))
+    return out.join(films, F.col("id") == F.col("__fid"), "left_semi")
+
+
+def films_to_rebuild(change_log: DataFrame, film_work: DataFrame, person_film_work: DataFrame,
+                     genre_film_work: DataFrame) -> DataFrame:
+    """(id): every film that an upsert requires to rebuild, as often as ``film_work`` holds it."""
+    reached = _reached(change_log, person_film_work, genre_film_work, []).select(F.col("id").alias("__fid"))
+    return film_work.select("id").join(reached, F.col("id") == F.col("__fid"), "left_semi")
+
+
+def _reached(change_log: DataFrame, person_film_work: DataFrame, genre_film_work: DataFrame, extra: list[str]) -> DataFrame:
+    """(film id, cause, *extra) for every upsert, films that no longer exist included."""
     ups = change_log.where(F.col("op") == "upsert").select("source", "entity_id", *extra).distinct()
     direct = ups.where(F.col("source") == "film_work").select(
         F.col("entity_id").alias("id"), F.lit("film").alias("cause"), *extra)
@@ -95,8 +108,7 @@ def affected_per_upsert(change_log: DataFrame, film_work: DataFrame, person_film
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    films = film_work.select(F.col("id").alias("__fid"))
-    return out.join(films, F.col("id") == F.col("__fid"), "left_semi")
+    return out
 
 
 def approx_affected_per_day(change_log: DataFrame, film_work: DataFrame, person_film_work: DataFrame,

@@ -178,10 +178,13 @@ def follow(changes: DataFrame, load_catalogue, store: IndexStore, checkpoint: st
     late rows count like any other.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # A stream that remembers change ids ends with a batch without rows: the links are not read for it.
+        changed = batch.select("source", "entity_id", "op").distinct().checkpoint(eager=True)
+        if changed.isEmpty():
+            return
         catalogue = load_catalogue()
-        reached = (changelog.affected_per_upsert(batch, catalogue.film_work, catalogue.person_film_work,
-                                                 catalogue.genre_film_work).select("id").distinct()
-                   .checkpoint(eager=True))
+        reached = changelog.films_to_rebuild(changed, catalogue.film_work, catalogue.person_film_work,
+                                             catalogue.genre_film_work).distinct().checkpoint(eager=True)
         if not reached.isEmpty():
             store.update(build_documents(catalogue, films=reached), version=batch_id + 1)
 

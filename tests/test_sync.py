@@ -305,3 +305,11 @@ def test_genre_pass_builds_each_document_once(spark, tmp_path, monkeypatch):
     store = IndexStore(spark, str(tmp_path / "s"))
     films = sync.run_pass(store, golden.catalogue(spark), "genre", deliver_dir=str(tmp_path / "delivered"))
     assert built.value == films.count() > 0
+
+
+def test_stream_reads_the_catalogue_only_for_batches_with_changes(spark, tmp_path):
+    folder, loads = data_dir("sf0.001"), []
+    store = IndexStore(spark, str(tmp_path / "index"))
+    docs = streaming.sync(spark, f"{folder}/change_log.parquet",
+                         lambda: loads.append(1) or Catalogue.from_parquet(spark, folder), store, str(tmp_path / "checkpoint"))
+    assert docs.count() > 0 and len(loads) == 1
