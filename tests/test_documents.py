@@ -98,3 +98,26 @@ def test_hot_keys_found_from_a_sample(spark):
     from docsync.operators.joins import hot_keys
     assert hot_keys(df, "k", hot_share=0.05) == ["hot"]
     assert len(hot_keys(df, "k", hot_share=0.001)) <= 1000
+
+
+def test_likely_rows_hold_every_wanted_key_and_few_others(spark):
+    from docsync.operators.joins import likely_in
+    df = spark.range(20000).selectExpr("if(id = 7, null, concat('k', id % 10000)) k")
+    wanted = spark.createDataFrame([(f"k{i}",) for i in range(0, 10000, 100)] + [(None,)], "id string")
+    found = likely_in(df, wanted, "k")
+    got = [r.k for r in found.collect()]
+    assert None not in got and all(got.count(f"k{i}") == 2 for i in range(0, 10000, 100))
+    assert len(got) < 300
+    # Only the bits are shuffled, not the rows.
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_keys_of_a_restricted_table_are_looked_up_in_the_stored_one(spark, monkeypatch):
+    from docsync.operators import joins
+    stored = spark.createDataFrame([("hot", i) for i in range(50)] + [("a", 1), (None, 2)], "k string, v int")
+    right = spark.createDataFrame([("hot", "h"), ("b", "y")], "rk string, name string")
+    asked = []
+    monkeypatch.setattr(joins, "hot_keys", lambda df, key: asked.append(df) or ["hot"])
+    got = joins.keyed_join(stored.where("v < 3"), right, "k", "rk", "left", max_broadcast_rows=0, hot_in=stored).collect()
+    assert asked == [stored]
+    assert sorted((r.k or "", r.v, r.name or "") for r in got) == [("", 2, ""), ("a", 1, ""), ("hot", 0, "h"), ("hot", 1, "h"), ("hot", 2, "h")]
