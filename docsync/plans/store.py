@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.operators.documents import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA
+from docsync.operators.joins import without_keys
 from docsync.sources.store import SnapshotTable
 
 CURSOR_SCHEMA = "source string, updated_at timestamp, last_id string"
@@ -66,7 +67,7 @@ class IndexStore:
         if len(versions) > 1:
             newest = F.max_by(F.struct(*rows.columns), "v").alias("r")
             rows = rows.groupBy("id").agg(newest).select("r.*")
-        return docs.join(rows.select("id"), "id", "left_anti").unionByName(
+        return without_keys(docs, rows).unionByName(
             rows.where("not deleted").select(*DOCUMENT_COLUMNS))
 
     def starting_documents(self) -> DataFrame:
@@ -121,5 +122,5 @@ def upsert_with_state(old: DataFrame, new: DataFrame) -> DataFrame:
     fresh = (new.join(old_ids, "id", "left")
              .withColumn("state", F.when(F.col("__had"), F.lit("replaced")).otherwise(F.lit("inserted")))
              .drop("__had"))
-    kept = old.join(new.select("id"), "id", "left_anti").withColumn("state", F.lit("kept"))
+    kept = without_keys(old, new).withColumn("state", F.lit("kept"))
     return kept.unionByName(fresh.select(*kept.columns))

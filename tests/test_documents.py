@@ -121,3 +121,13 @@ def test_hot_keys_of_a_restricted_table_are_looked_up_in_the_stored_one(spark, m
     got = joins.keyed_join(stored.where("v < 3"), right, "k", "rk", "left", max_broadcast_rows=0, hot_in=stored).collect()
     assert asked == [stored]
     assert sorted((r.k or "", r.v, r.name or "") for r in got) == [("", 2, ""), ("a", 1, ""), ("hot", 0, "h"), ("hot", 1, "h"), ("hot", 2, "h")]
+
+
+def test_rows_without_keys_equal_an_anti_join(spark, monkeypatch):
+    from docsync.operators import joins
+    df = spark.range(3000).selectExpr("if(id % 500 = 7, null, concat('k', id % 2000)) id", "id v")
+    keys = spark.range(0, 4000, 3).selectExpr("if(id = 3, null, concat('k', id)) id")
+    want = sorted(r.v for r in df.join(keys, "id", "left_anti").collect())
+    for bits in (1 << 26, 1 << 10, 64):  # with few bits most rows are undecided at first
+        monkeypatch.setattr(joins, "KEY_BITS", bits)
+        assert sorted(r.v for r in joins.without_keys(df, keys).collect()) == want
