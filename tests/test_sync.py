@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docsync import jobs
 from docsync.operators import changes, changelog
-from docsync.operators.documents import build_documents
+from docsync.operators.documents import build_documents, role_links
 from docsync.plans import sync
 from docsync.plans.store import IndexStore
 from docsync.sources.catalog import SCHEMAS, Catalogue
@@ -308,8 +308,19 @@ def test_genre_pass_builds_each_document_once(spark, tmp_path, monkeypatch):
 
 
 def test_stream_reads_the_catalogue_only_for_batches_with_changes(spark, tmp_path):
-    folder, loads = data_dir("sf0.001"), []
+    cat, loads, day = golden.catalogue(spark), [], golden.d("2024-01-05")
+    log = [(1, "person", "p2", "upsert", day, day), (1, "person", "p2", "upsert", day, day), (2, "film_work", "f3", "upsert", day, day),
+           (3, "film_work", "f2", "delete", day, day)]
+    spark.createDataFrame(log, SCHEMAS["change_log"]).coalesce(1).write.parquet(str(tmp_path / "log"))
     store = IndexStore(spark, str(tmp_path / "index"))
-    docs = streaming.sync(spark, f"{folder}/change_log.parquet",
-                         lambda: loads.append(1) or Catalogue.from_parquet(spark, folder), store, str(tmp_path / "checkpoint"))
-    assert docs.count() > 0 and len(loads) == 1
+    docs = streaming.sync(spark, str(tmp_path / "log"), lambda: loads.append(1) or cat, store, str(tmp_path / "checkpoint"))
+    assert sorted(r.id for r in docs.collect()) == ["f1", "f3", "f4"]
+    assert len(loads) == 1
+
+
+def test_links_of_other_films_are_dropped_before_people_are_joined(spark):
+    cat = golden.catalogue(spark)
+    links = role_links(cat, spark.createDataFrame([("f4",)], "id string"))
+    assert [(r.film_work_id, r.role, r.person_id) for r in links.collect()] == [("f4", "writer", None)]
+    # By the broadcast bits of the wanted films, so that the stored links are not shuffled for it.
+    assert "getbit" in links._jdf.queryExecution().executedPlan().toString()
