@@ -62,13 +62,24 @@ class IndexStore:
         versions = self.pending_updates()
         if not versions:
             return docs
+        rows = self._merged(versions)
+        return without_keys(docs, rows).unionByName(
+            rows.where("not deleted").select(*DOCUMENT_COLUMNS))
+
+    def read_updated(self, versions: list[int]) -> DataFrame:
+        """The documents that these updates replaced or inserted, without reading the rest of the index."""
+        if not versions:
+            return self.spark.createDataFrame([], DOCUMENT_SCHEMA)
+        return self._merged(versions).where("not deleted").select(*DOCUMENT_COLUMNS)
+
+    def _merged(self, versions: list[int]) -> DataFrame:
+        """The rows of some updates, of each id only the newest."""
         rows = (self.spark.read.schema(DOCUMENT_SCHEMA + ", deleted boolean, v int").option("basePath", self.updates.root)
                 .parquet(*[self.updates.path(v) for v in versions]))
         if len(versions) > 1:
             newest = F.max_by(F.struct(*rows.columns), "v").alias("r")
             rows = rows.groupBy("id").agg(newest).select("r.*")
-        return without_keys(docs, rows).unionByName(
-            rows.where("not deleted").select(*DOCUMENT_COLUMNS))
+        return rows
 
     def starting_documents(self) -> DataFrame:
         """The index before any snapshot."""

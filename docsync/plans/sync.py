@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from docsync.operators import bulk, changes
 from docsync.operators.changes import Cursor, newer_than
-from docsync.operators.documents import DOCUMENT_SCHEMA, build_documents
+from docsync.operators.documents import build_documents
 from docsync.plans.maintenance import deleted_films
 from docsync.plans.store import LINK_CURSOR_SCHEMA, IndexStore
 from docsync.sources.catalog import SOURCES, Catalogue
@@ -193,16 +193,15 @@ def run_pass(store: IndexStore, catalogue: Catalogue, source: str,
     changed = table.select("id", "updated_at").where(newer_than(cursors.get(source)) & _not_after(bound))
     links, key = ((catalogue.person_film_work, "person_id") if source == "person"
                   else (catalogue.genre_film_work, "genre_id"))
-    films = changes.films_present(catalogue, changes.linked_films(links, changed, key)).checkpoint(eager=True)
-    version = store.update(build_documents(catalogue, films=films.select("id"))) if not films.isEmpty() else None
+    # Ids of missing films may be among these; building the documents drops them.
+    films = changes.linked_films(links, changed, key).select(F.col("film_work_id").alias("id")).distinct().checkpoint(eager=True)
+    written = store.read_updated([] if films.isEmpty() else [store.update(build_documents(catalogue, films=films))])
     if deliver_dir is not None:
         # What was just written is delivered, so the documents are built once.
-        written = store.starting_documents().limit(0) if version is None else store.updates.read(version, DOCUMENT_SCHEMA)
-        batches = changes.ordered_batches(catalogue, films.select("id"), batch_size)
+        batches = changes.ordered_batches(catalogue, films, batch_size)
         bulk.export_batches(written.join(batches.select("id", "batch", "updated_at"), "id"), deliver_dir)
     store.write_cursors(next_cursors(old_cursor_table, {source: bound}, spark))
-    docs = store.read_documents()
-    return docs.join(films.select("id"), "id", "left_semi")
+    return written
 
 
 def run_film_pass(store: IndexStore, catalogue: Catalogue, page_size: int = changes.PAGE_SIZE,
@@ -229,7 +228,7 @@ def run_film_pass(store: IndexStore, catalogue: Catalogue, page_size: int = chan
         for number in range(first, last + 1):
             store.updates.publish(documents, number)
             store.cursors.publish(ends, number)
-    return store.read_documents().join(drained.select("id"), "id", "left_semi")
+    return store.read_updated([] if last is None else list(range(first, last + 1)))
 
 
 def cursor_series(rows: DataFrame, cursors: dict[str, Cursor], source: str) -> DataFrame:

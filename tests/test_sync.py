@@ -324,3 +324,25 @@ def test_links_of_other_films_are_dropped_before_people_are_joined(spark):
     assert [(r.film_work_id, r.role, r.person_id) for r in links.collect()] == [("f4", "writer", None)]
     # By the broadcast bits of the wanted films, so that the stored links are not shuffled for it.
     assert "getbit" in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_passes_return_what_they_wrote_without_reading_the_index(spark, tmp_path):
+    cat, read = _changed_catalogue(spark), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    before = build_documents(golden.catalogue(spark))
+    store = IndexStore(spark, str(tmp_path / "s"), base_documents=before.mapInArrow(count, before.schema),
+                       base_cursors=golden.cursors(spark, "2024-01-15"))
+    today = build_documents(cat)
+    for run, ids in ((lambda: sync.run_pass(store, cat, "person"), ["f1"]), (lambda: sync.run_pass(store, cat, "genre"), ["f1", "f4"]),
+                     (lambda: sync.run_film_pass(store, cat, page_size=1), ["f2", "f5"])):
+        assert _rows(run()) == _rows(today.where(F.col("id").isin(ids)))
+    assert read.value == 0
+    assert _rows(store.read_documents()) == _rows(today) and read.value > 0
+    # Nothing is new any more, so nothing is written or returned.
+    updates = store.updates.versions()
+    assert sync.run_pass(store, cat, "person").isEmpty() and store.updates.versions() == updates
